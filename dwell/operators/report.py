@@ -124,3 +124,20 @@ __all__ = [
     "interval_stats", "longest_opening", "latest_reading", "latest_battery", "latest_state",
     "open_intervals",
 ]
+
+
+def unusual_openings(completed_iv: DataFrame, min_openings: int = 10, sigmas: float = 3.0) -> DataFrame:
+    """Completed openings longer than the device mean plus ``sigmas`` standard deviations.
+
+    Devices need ``min_openings`` completed openings; the deviation is the
+    population one. Per-device moments aggregate map-side and join back as
+    a table of one row per device.
+    """
+    stats = (completed_iv.groupBy("mac")
+             .agg(F.count(F.lit(1)).alias("_n"), F.avg("duration_s").alias("_mean"),
+                  F.stddev_pop("duration_s").alias("_std"))
+             .where(F.col("_n") >= min_openings))
+    joined = completed_iv.join(stats, "mac")
+    return (joined.where(F.col("duration_s") > F.col("_mean") + F.lit(sigmas) * F.col("_std"))
+            .select("id", "mac", "opened_at", "duration_s",
+                    ((F.col("duration_s") - F.col("_mean")) / F.col("_std")).alias("z")))
