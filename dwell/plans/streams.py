@@ -31,6 +31,17 @@ def _land_detections(spark: SparkSession, tables_dir: str, root: str, end_marker
     return read_stream(spark, folder, with_end_flag(schemas.DETECTIONS), files_per_batch=2)
 
 
+def run_to_end(start) -> object:
+    """Start a query with an ``availableNow`` trigger and wait until it stops.
+
+    The trigger processes every landed file and then the batch that the
+    final watermark releases, so windows and buffered state are emitted.
+    """
+    query = start()
+    query.awaitTermination()
+    return query
+
+
 def dropped_by_watermark(query) -> int:
     """Rows the query's stateful operators dropped as later than the watermark."""
     total = 0
@@ -66,9 +77,9 @@ def live_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _run_intervals(spark: SparkSession, tables_dir: str, root: str) -> str:
     stream = _land_detections(spark, tables_dir, root, end_marker=True)
     path = f"{root}/intervals"
-    query = (live.live_intervals(stream, DELAY).writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start(path))
-    query.awaitTermination()
+    query = run_to_end(lambda: live.live_intervals(stream, DELAY).writeStream.format("parquet")
+                       .outputMode("append").option("checkpointLocation", f"{root}/checkpoint")
+                       .trigger(availableNow=True).start(path))
     spark.createDataFrame([(dropped_by_watermark(query),)], "dropped_late bigint") \
         .write.mode("overwrite").parquet(f"{root}/late_rows")
     return path
@@ -111,9 +122,8 @@ def stream_daily_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_output_dir(spark, "stream_daily_counts")
     stream = _land_detections(spark, tables_dir, root, end_marker=True)
     path = f"{root}/daily"
-    query = (live.daily_counts(stream, DELAY).writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start(path))
-    query.awaitTermination()
+    run_to_end(lambda: live.daily_counts(stream, DELAY).writeStream.format("parquet").outputMode("append")
+               .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start(path))
     return spark.read.parquet(path)
 
 
@@ -122,9 +132,8 @@ def stream_sessions_job(spark: SparkSession, tables_dir: str, gap_s: int = 60) -
     root = new_output_dir(spark, "stream_sessions")
     stream = _land_detections(spark, tables_dir, root, end_marker=True)
     path = f"{root}/sessions"
-    query = (live.sessions(stream, gap_s, DELAY).writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start(path))
-    query.awaitTermination()
+    run_to_end(lambda: live.sessions(stream, gap_s, DELAY).writeStream.format("parquet").outputMode("append")
+               .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start(path))
     return spark.read.parquet(path)
 
 

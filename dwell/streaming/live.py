@@ -33,7 +33,8 @@ PAIR_STATE = ("buf_id array<bigint>, buf_us array<bigint>, buf_state array<int>,
 
 def live_status(stream: DataFrame) -> DataFrame:
     """Per device, its newest reading so far; run in update mode."""
-    rows = drop_end_marker(stream) if "_end_of_input" in stream.columns else stream
+    rows = (stream.where(F.col("_end_of_input").isNull()).drop("_end_of_input")
+            if "_end_of_input" in stream.columns else stream)
     newest = (rows.groupBy(F.upper("mac").alias("mac"))
               .agg(F.max_by(F.struct("state", "battery", "created_at", "id"),
                             F.struct("created_at", "id")).alias("r")))

@@ -68,6 +68,12 @@ def event_time(df: DataFrame, time_col: str = "created_at", delay: str = "6 days
             .withWatermark("event_ts", delay))
 
 
-def drop_end_marker(df: DataFrame) -> DataFrame:
-    """Remove the end-of-input row after the watermark has seen it."""
-    return df.where(F.col(END_FLAG).isNull()).drop(END_FLAG)
+def drop_end_marker(df: DataFrame, time_col: str = "event_ts") -> DataFrame:
+    """Remove the end-of-input row after the watermark has seen it.
+
+    The predicate mentions the event-time column on purpose: Catalyst pushes
+    filters that do not reference it below the watermark, where the marker
+    would be removed before it could move the watermark.
+    """
+    keep = ~F.coalesce(F.col(END_FLAG), F.col(time_col).isNull())
+    return df.where(keep).drop(END_FLAG)
