@@ -58,18 +58,19 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     keys = list(keys)
     sliced = assign_slices(df, keys, slice_order, target_rows)
     inner = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    sliced = sliced.withColumn("_inner_prev", F.lag(value).over(inner))
-    # Last value of each slice, ordered like the rows.
-    order_struct = F.struct(*order)
-    summary = (sliced.groupBy(*keys, SLICE)
-               .agg(F.max_by(value, order_struct).alias("_slice_last")))
+    windowed = (sliced.withColumn("_inner_prev", F.lag(value).over(inner))
+                .withColumn("_first", F.row_number().over(inner) == 1)
+                .withColumn("_value", value))
+    # Last value of each slice, ordered like the rows; computed from the
+    # windowed rows so it reuses their shuffle.
+    summary = (windowed.groupBy(*keys, SLICE)
+               .agg(F.max_by("_value", F.struct(*order)).alias("_slice_last")))
     carry = summary.select(
         *keys, SLICE,
         F.lag("_slice_last").over(Window.partitionBy(*keys).orderBy(SLICE)).alias("_carry_prev"))
-    first_in_slice = F.row_number().over(inner) == 1
-    out = sliced.withColumn("_first", first_in_slice).join(carry, keys + [SLICE], "left")
+    out = windowed.join(carry, keys + [SLICE], "left")
     out = out.withColumn(name, F.when(F.col("_first"), F.col("_carry_prev")).otherwise(F.col("_inner_prev")))
-    return out.drop("_inner_prev", "_carry_prev", "_first", SLICE)
+    return out.drop("_inner_prev", "_carry_prev", "_first", "_value", SLICE)
 
 
 def running_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column,
@@ -82,15 +83,15 @@ def running_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     sliced = assign_slices(df, keys, slice_order, target_rows)
     inner = (Window.partitionBy(*keys, SLICE).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, -1))
-    sliced = sliced.withColumn("_inner", fn(value).over(inner))
-    summary = sliced.groupBy(*keys, SLICE).agg(fn(value).alias("_slice_agg"))
+    windowed = sliced.withColumn("_inner", fn(value).over(inner)).withColumn("_value", value)
+    summary = windowed.groupBy(*keys, SLICE).agg(fn("_value").alias("_slice_agg"))
     carry = summary.select(
         *keys, SLICE,
         fn("_slice_agg").over(Window.partitionBy(*keys).orderBy(SLICE)
                               .rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    out = sliced.join(carry, keys + [SLICE], "left")
+    out = windowed.join(carry, keys + [SLICE], "left")
     out = out.withColumn(name, least_or_greatest(F.col("_inner"), F.col("_carry")))
-    return out.drop("_inner", "_carry", SLICE)
+    return out.drop("_inner", "_carry", "_value", SLICE)
 
 
 def next_match(df: DataFrame, keys: Sequence[str], order_desc: Sequence[Column],
@@ -108,12 +109,13 @@ def next_match(df: DataFrame, keys: Sequence[str], order_desc: Sequence[Column],
     sliced = assign_slices(df, keys, slice_order, target_rows)
     inner = (Window.partitionBy(*keys, SLICE).orderBy(*order_desc)
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    sliced = sliced.withColumn("_inner", F.min(target).over(inner))
-    summary = sliced.groupBy(*keys, SLICE).agg(F.min(target).alias("_slice_min"))
+    windowed = sliced.withColumn("_inner", F.min(target).over(inner))
+    # The least target of a slice is the least running value in it.
+    summary = windowed.groupBy(*keys, SLICE).agg(F.min("_inner").alias("_slice_min"))
     carry = summary.select(
         *keys, SLICE,
         F.min("_slice_min").over(Window.partitionBy(*keys).orderBy(F.desc(SLICE))
                                  .rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
-    out = sliced.join(carry, keys + [SLICE], "left")
+    out = windowed.join(carry, keys + [SLICE], "left")
     out = out.withColumn(name, F.least(F.col("_inner"), F.col("_carry")))
     return out.drop("_inner", "_carry", SLICE)
