@@ -86,3 +86,20 @@ def test_replay_offsets_are_seconds_between_elements(spark):
     events = json.loads(doc.body)["eventos"]
     assert [(e["estatus"], e["segundosExtra"]) for e in events] == [(True, 0), (2, 75)]
     assert doc.received_at == t0 and doc.n_events == 2
+
+
+def test_large_wake_path_equals_fold(spark):
+    edges = read_edges(spark, tables_dir("odd"))
+    cols = ["mac", "wake_id", "raw_edges", F.to_json("accepted").alias("accepted"), "edges_after"]
+    folded = rows_of(sig.wake_cycles(edges).select(*cols))
+    followed = rows_of(sig.wake_cycles(edges, fold_limit=5, target_rows=7).select(*cols))
+    assert_same_rows(followed, folded)
+
+
+def test_large_wake_path_on_hand_cases(spark):
+    edges = _edges(spark, [(0, 1), (500, 0), (700, 1), (900, 1), (2600, 1), (2800, 0)])
+    out = sig.wake_cycles(edges, fold_limit=1, target_rows=2).first()
+    assert [(e.src_seq, e.t_ms) for e in out.accepted] == [(0, 0), (1, 500), (3, 900), (5, 2800)]
+    capped = _edges(spark, [(0, 0)] + [(1000 * i, i % 2) for i in range(1, 26)])
+    out = sig.wake_cycles(capped, fold_limit=1, target_rows=3).first()
+    assert len(out.accepted) == 20 and out.accepted[-1].t_ms == 19000 and out.edges_after == 6
