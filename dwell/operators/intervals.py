@@ -88,3 +88,13 @@ def pair_within(detections: DataFrame, period_col: str, period_expr,
             .select("id", "mac", period_col,
                     F.col("created_at").alias("opened_at"), "closed_at",
                     duration_s("created_at", "closed_at").alias("duration_s")))
+
+
+def opens(df: DataFrame, state_col: str = "state") -> DataFrame:
+    """Readings that open (state 1)."""
+    return df.where(F.col(state_col) == OPEN)
+
+
+def closes(df: DataFrame, state_col: str = "state") -> DataFrame:
+    """Readings that close (state 0); other codes neither open nor close."""
+    return df.where(F.col(state_col) == CLOSED)

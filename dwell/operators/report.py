@@ -141,3 +141,30 @@ def unusual_openings(completed_iv: DataFrame, min_openings: int = 10, sigmas: fl
     return (joined.where(F.col("duration_s") > F.col("_mean") + F.lit(sigmas) * F.col("_std"))
             .select("id", "mac", "opened_at", "duration_s",
                     ((F.col("duration_s") - F.col("_mean")) / F.col("_std")).alias("z")))
+
+
+def device_report_joined(detections: DataFrame, start, end, target_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
+    """The device report assembled from its parts with left joins.
+
+    Interval totals, then the latest battery, latest state and longest
+    opening joined on the device, as separate per-device tables. It returns
+    the same rows as :func:`device_report`, which computes all parts in one
+    aggregation; this form is kept for readers who want the parts.
+    """
+    iv = pair_intervals(detections, start, end, target_rows=target_rows)
+    stats = interval_stats(iv)
+    longest = longest_opening(iv)
+    newest = latest_reading(detections, start, end).select("mac", "battery", "state")
+    joined = (stats.join(newest, "mac", "left").join(longest, "mac", "left"))
+    return joined.select(
+        "mac", "open_seconds",
+        hms("open_seconds").alias("open_hms"),
+        hms("avg_open_s").alias("avg_open_hms"),
+        "open_count",
+        F.col("battery").alias("latest_battery"),
+        state_label("state").alias("latest_state"),
+        hms("duration_s").alias("longest_open_hms"),
+        format_ts("opened_at").alias("longest_opened_at"),
+        format_ts("first_opened_at").alias("first_opened_at"),
+        format_ts("last_opened_at").alias("last_opened_at"),
+    ).orderBy("mac")

@@ -166,6 +166,7 @@ def test_golden_uploads(spark):
 
 
 def test_upload_events_reads_fields_as_sent(spark):
+    # A made-up body for the test.
     body = json.dumps({"eventos": [{"mac": "ab", "bateria": "69", "estatus": True, "rssi": -50}, 5, None]})
     df = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), body)], schemas.UPLOADS)
     rows = [tuple(r) for r in ing.upload_events(df).orderBy("pos").collect()]
@@ -177,6 +178,7 @@ def test_upload_events_reads_fields_as_sent(spark):
 
 
 def test_load_uploads_flags_unusable_bodies(spark):
+    # Made-up bodies, some deliberately malformed, for the test.
     bodies = ['{"eventos":[1]}', '{"eventos":[]}', '{"eventos":{}}', '{"events":[1]}', '{"eventos":[1', "[1]",
               '{"eventos":null}', ' {\n "eventos" : [ {}, {} ] }']
     df = spark.createDataFrame([(i, dt.datetime(2024, 1, 1), b) for i, b in enumerate(bodies)], schemas.UPLOADS)

@@ -17,7 +17,7 @@ DAY = "2024-01-08 "
 
 
 def _golden(spark):
-    # Readings per device as time/state/battery, ids in the order written.
+    # Made-up readings for the test: per device as time/state/battery, ids in the order written.
     cases = {
         "aa:00:00:00:00:0a": ["10:00:00/1/90", "10:00:30/0/89", "10:10:00/1/88", "10:12:01/0/87", "10:50:00/1/86"],
         "AA:00:00:00:00:0B": ["10:01:00/1/50", "10:02:00/1/50", "10:03:00/0/49"],
@@ -76,3 +76,19 @@ def test_slicing_does_not_change_pairs(spark):
     whole = rows_of(pair_intervals(det, "2026-11-01 00:00:00", "2026-12-31 23:59:59"))
     sliced = rows_of(pair_intervals(det, "2026-11-01 00:00:00", "2026-12-31 23:59:59", target_rows=500))
     assert_same_rows(sliced, whole)
+
+
+def test_joined_form_equals_fused_report(spark):
+    from dwell.sources.tables import read_detections
+    det = read_detections(spark, tables_dir("odd"))
+    fused = rows_of(rep.device_report(det, "2026-12-01 00:00:00", "2026-12-08 00:00:00"))
+    joined = rows_of(rep.device_report_joined(det, "2026-12-01 00:00:00", "2026-12-08 00:00:00"))
+    assert_same_rows(joined, fused)
+
+
+def test_first_n_keeps_the_first_rows_per_key(spark):
+    from pyspark.sql import functions as F
+    from dwell.operators.topn import first_n
+    df = spark.range(100).select((F.col("id") % 3).alias("k"), F.col("id").alias("v"))
+    got = sorted((r.k, r.v) for r in first_n(df, ["k"], ["v"], 2).collect())
+    assert got == [(0, 0), (0, 3), (1, 1), (1, 4), (2, 2), (2, 5)]
