@@ -30,10 +30,11 @@ def build_session(master: str | None = None, app_name: str = "dwell", **conf: st
 def shared_root(spark: SparkSession) -> str:
     """The shared folder jobs write their tables under.
 
-    This is the cluster's ``spark.checkpoint.dir``; when that is unset the
-    session's warehouse folder is used instead.
+    This is the cluster's ``spark.checkpoint.dir`` (or the folder set with
+    ``SparkContext.setCheckpointDir``); when neither is set the session's
+    warehouse folder is used instead.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
