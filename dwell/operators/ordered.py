@@ -48,15 +48,23 @@ def assign_slices(df: DataFrame, keys: Sequence[str], order: Column,
     return sliced.withColumn(SLICE, slice_id).drop("_slice_lo", "_slice_width")
 
 
+def _sliced(df: DataFrame, keys: list[str], slice_order: Column, target_rows: int) -> tuple[DataFrame, bool]:
+    """Slices of ``df``: its own ``_slice`` column if it has one, else new ones."""
+    if SLICE in df.columns:
+        return df, True
+    return assign_slices(df, keys, slice_order, target_rows), False
+
+
 def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column,
                    name: str, slice_order: Column, target_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
     """Add ``name``: ``value`` on the previous row of the key in ``order``.
 
     ``slice_order`` is a numeric column that orders like the first element of
-    ``order``. The first row of a key gets null.
+    ``order``. The first row of a key gets null. An input that already has
+    ``_slice`` (from :func:`assign_slices`) keeps its slices and the column.
     """
     keys = list(keys)
-    sliced = assign_slices(df, keys, slice_order, target_rows)
+    sliced, keep = _sliced(df, keys, slice_order, target_rows)
     inner = Window.partitionBy(*keys, SLICE).orderBy(*order)
     windowed = (sliced.withColumn("_inner_prev", F.lag(value).over(inner))
                 .withColumn("_first", F.row_number().over(inner) == 1)
@@ -70,7 +78,8 @@ def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
         F.lag("_slice_last").over(Window.partitionBy(*keys).orderBy(SLICE)).alias("_carry_prev"))
     out = windowed.join(carry, keys + [SLICE], "left")
     out = out.withColumn(name, F.when(F.col("_first"), F.col("_carry_prev")).otherwise(F.col("_inner_prev")))
-    return out.drop("_inner_prev", "_carry_prev", "_first", "_value", SLICE)
+    out = out.drop("_inner_prev", "_carry_prev", "_first", "_value")
+    return out if keep else out.drop(SLICE)
 
 
 def running_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column,
@@ -80,7 +89,7 @@ def running_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     keys = list(keys)
     fn = {"max": F.max, "min": F.min}[agg]
     least_or_greatest = {"max": F.greatest, "min": F.least}[agg]
-    sliced = assign_slices(df, keys, slice_order, target_rows)
+    sliced, keep = _sliced(df, keys, slice_order, target_rows)
     inner = (Window.partitionBy(*keys, SLICE).orderBy(*order)
              .rowsBetween(Window.unboundedPreceding, -1))
     windowed = sliced.withColumn("_inner", fn(value).over(inner)).withColumn("_value", value)
@@ -91,7 +100,8 @@ def running_before(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                               .rowsBetween(Window.unboundedPreceding, -1)).alias("_carry"))
     out = windowed.join(carry, keys + [SLICE], "left")
     out = out.withColumn(name, least_or_greatest(F.col("_inner"), F.col("_carry")))
-    return out.drop("_inner", "_carry", "_value", SLICE)
+    out = out.drop("_inner", "_carry", "_value")
+    return out if keep else out.drop(SLICE)
 
 
 def next_match(df: DataFrame, keys: Sequence[str], order_desc: Sequence[Column],

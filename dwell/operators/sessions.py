@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwell.functions.time import duration_s, epoch_seconds
-from dwell.operators.ordered import DEFAULT_SLICE_ROWS, previous_value, running_before
+from dwell.operators.ordered import DEFAULT_SLICE_ROWS, assign_slices, previous_value, running_before
 
 GAP_S = 60
 
@@ -21,6 +21,8 @@ def wake_sessions(detections: DataFrame, gap_s: int = GAP_S, target_rows: int =
     """
     rows = detections.select(F.upper("mac").alias("mac"), "id", "created_at", "state")
     order = [F.col("created_at"), F.col("id")]
+    # Both scans share one slicing of the devices.
+    rows = assign_slices(rows, ["mac"], epoch_seconds("created_at"), target_rows)
     with_prev = previous_value(rows, ["mac"], order, F.col("created_at"), "_prev",
                                slice_order=epoch_seconds("created_at"), target_rows=target_rows)
     starts = with_prev.withColumn(
@@ -28,7 +30,7 @@ def wake_sessions(detections: DataFrame, gap_s: int = GAP_S, target_rows: int =
     with_start = running_before(starts, ["mac"], order, F.col("_start"), "max", "_open_before",
                                 slice_order=epoch_seconds("created_at"), target_rows=target_rows)
     session = F.coalesce("_start", "_open_before")
-    return (with_start.groupBy("mac", session.alias("session_start"))
+    return (with_start.drop("_slice").groupBy("mac", session.alias("session_start"))
             .agg(F.max("created_at").alias("session_end"),
                  F.count(F.lit(1)).alias("readings"),
                  F.count_if(F.col("state") == 1).alias("opens")))
