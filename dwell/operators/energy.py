@@ -36,3 +36,23 @@ def battery_runtime(daily: DataFrame, capacity_mah: float = CAPACITY_MAH) -> Dat
     """Days one charge lasts per device, from its mean daily charge."""
     agg = daily.groupBy("mac").agg(F.count(F.lit(1)).alias("days"), F.avg("mah").alias("mean_mah"))
     return agg.withColumn("runtime_days", F.lit(float(capacity_mah)) / F.col("mean_mah"))
+
+
+def slow_wakes(detections: DataFrame, budget_s: int = 12, wake_s: int = WAKE_S) -> DataFrame:
+    """Per device and day: wakes that overran the active-time budget.
+
+    A reading's ``uptime_s`` is how long the radio was on before the upload;
+    the energy estimate assumes ``wake_s`` per reading and good conditions
+    keep it under ``budget_s``. Long wakes (a weak network, retries) drain
+    the battery; ``extra_active_s`` is their time beyond ``wake_s``.
+    """
+    rows = detections.select(F.upper("mac").alias("mac"), F.to_date("created_at").alias("day"), "uptime_s")
+    slow = F.col("uptime_s") > F.lit(budget_s)
+    agg = rows.groupBy("mac", "day").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_if(slow).alias("slow"),
+        F.max("uptime_s").alias("longest_s"),
+        F.sum(F.when(slow, F.col("uptime_s") - F.lit(wake_s)).otherwise(F.lit(0))).cast("long").alias("extra_active_s"))
+    return agg.where(F.col("slow") > 0).select("mac", "day", "readings", "slow",
+                                               (F.col("slow") / F.col("readings")).alias("slow_share"),
+                                               "longest_s", "extra_active_s")

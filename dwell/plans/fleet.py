@@ -190,3 +190,8 @@ def device_status_merge_job(spark: SparkSession, tables_dir: str, batches: int =
             fleet.merge_status(current, part).write.mode("overwrite").parquet(path)
             current = spark.read.parquet(path)
     return fleet.status_columns(current)
+
+
+def slow_wakes_job(spark: SparkSession, tables_dir: str, budget_s: int = 12) -> DataFrame:
+    """Per device and day, wakes longer than the active-time budget and their extra seconds."""
+    return energy.slow_wakes(read_detections(spark, tables_dir), budget_s)
