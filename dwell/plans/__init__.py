@@ -13,7 +13,7 @@ from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    """The reference SQL text that states what job ``name`` returns."""
+    """The SQL text that states what job ``name`` returns."""
     return resources.files("dwell.plans").joinpath("sql", f"{name}.sql").read_text()
 
 

@@ -1,4 +1,4 @@
-"""Device report: hand-checked cases, forced slicing and the reference SQL."""
+"""Device report: hand-checked cases, forced slicing and its SQL statement."""
 
 from __future__ import annotations
 
