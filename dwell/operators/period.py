@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-Bound = "str | dt.datetime"
 
 
 def as_timestamp(value: str | dt.datetime | None, name: str) -> Column:

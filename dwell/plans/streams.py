@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from dwell import schemas
 from dwell.plans.ingest import STORED_COLUMNS, IngestTables
 from dwell.session import new_output_dir
@@ -135,6 +134,3 @@ def stream_sessions_job(spark: SparkSession, tables_dir: str, gap_s: int = 60) -
     run_to_end(lambda: live.sessions(stream, gap_s, DELAY).writeStream.format("parquet").outputMode("append")
                .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start(path))
     return spark.read.parquet(path)
-
-
-
