@@ -8,6 +8,8 @@ emit their last windows; on a live feed new data does that.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dwell import schemas
@@ -18,7 +20,7 @@ from dwell.streaming import debounce, live, sinks
 from dwell.streaming.ingest import start_ingest
 from dwell.streaming.sources import land_end_marker, land_in_order, read_stream, with_end_flag
 
-LANDED_FILES = 8
+LANDED_FILES = 4
 DELAY = "6 days"
 
 
@@ -30,6 +32,24 @@ def _land_detections(spark: SparkSession, tables_dir: str, root: str, end_marker
     return read_stream(spark, folder, with_end_flag(schemas.DETECTIONS), files_per_batch=2)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None = None):
+    """Start stateful queries with ``partitions`` state partitions.
+
+    A stateful query keeps the shuffle partition count it first started
+    with in its checkpoint. The default is the cluster's parallelism (its
+    total cores), so each core holds one state partition instead of the
+    session's generic shuffle setting; the setting is restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(partitions or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_to_end(start) -> object:
     """Start a query with an ``availableNow`` trigger and wait until it stops.
 
@@ -66,9 +86,10 @@ def live_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_output_dir(spark, "live_status")
     stream = _land_detections(spark, tables_dir, root, end_marker=False)
     path = f"{root}/status"
-    query = (live.live_status(stream).writeStream.outputMode("update")
-             .foreachBatch(lambda batch, epoch: sinks.upsert_batch(batch, epoch, path))
-             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    with state_partitions(spark):
+        query = (live.live_status(stream).writeStream.outputMode("update")
+                 .foreachBatch(lambda batch, epoch: sinks.upsert_batch(batch, epoch, path))
+                 .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     return sinks.read_keyed(spark, path, ["mac"])
 
@@ -76,9 +97,10 @@ def live_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _run_intervals(spark: SparkSession, tables_dir: str, root: str) -> str:
     stream = _land_detections(spark, tables_dir, root, end_marker=True)
     path = f"{root}/intervals"
-    query = run_to_end(lambda: live.live_intervals(stream, DELAY).writeStream.format("parquet")
-                       .outputMode("append").option("checkpointLocation", f"{root}/checkpoint")
-                       .trigger(availableNow=True).start(path))
+    with state_partitions(spark):
+        query = run_to_end(lambda: live.live_intervals(stream, DELAY).writeStream.format("parquet")
+                           .outputMode("append").option("checkpointLocation", f"{root}/checkpoint")
+                           .trigger(availableNow=True).start(path))
     spark.createDataFrame([(dropped_by_watermark(query),)], "dropped_late bigint") \
         .write.mode("overwrite").parquet(f"{root}/late_rows")
     return path
@@ -96,10 +118,11 @@ def live_open_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     intervals = _run_intervals(spark, tables_dir, root)
     schema = spark.read.parquet(intervals).schema
     path = f"{root}/totals"
-    query = (live.open_totals(spark.readStream.schema(schema).parquet(intervals))
-             .writeStream.outputMode("update")
-             .foreachBatch(lambda batch, epoch: sinks.upsert_batch(batch, epoch, path))
-             .option("checkpointLocation", f"{root}/totals_checkpoint").trigger(availableNow=True).start())
+    with state_partitions(spark):
+        query = (live.open_totals(spark.readStream.schema(schema).parquet(intervals))
+                 .writeStream.outputMode("update")
+                 .foreachBatch(lambda batch, epoch: sinks.upsert_batch(batch, epoch, path))
+                 .option("checkpointLocation", f"{root}/totals_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     return sinks.read_keyed(spark, path, ["mac"])
 
@@ -110,8 +133,10 @@ def live_debounce_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     land_in_order(read_edges(spark, tables_dir), f"{root}/landing", "seq", 4)
     stream = read_stream(spark, f"{root}/landing", schemas.EDGES, files_per_batch=1)
     path = f"{root}/accepted"
-    query = (debounce.live_debounce(stream, idle_timeout_ms=None).writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start(path))
+    with state_partitions(spark):
+        query = (debounce.live_debounce(stream, idle_timeout_ms=None).writeStream.format("parquet")
+                 .outputMode("append").option("checkpointLocation", f"{root}/checkpoint")
+                 .trigger(availableNow=True).start(path))
     query.awaitTermination()
     return spark.read.parquet(path)
 
@@ -121,8 +146,9 @@ def stream_daily_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_output_dir(spark, "stream_daily_counts")
     stream = _land_detections(spark, tables_dir, root, end_marker=True)
     path = f"{root}/daily"
-    run_to_end(lambda: live.daily_counts(stream, DELAY).writeStream.format("parquet").outputMode("append")
-               .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start(path))
+    with state_partitions(spark):
+        run_to_end(lambda: live.daily_counts(stream, DELAY).writeStream.format("parquet").outputMode("append")
+                   .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start(path))
     return spark.read.parquet(path)
 
 
@@ -131,6 +157,7 @@ def stream_sessions_job(spark: SparkSession, tables_dir: str, gap_s: int = 60) -
     root = new_output_dir(spark, "stream_sessions")
     stream = _land_detections(spark, tables_dir, root, end_marker=True)
     path = f"{root}/sessions"
-    run_to_end(lambda: live.sessions(stream, gap_s, DELAY).writeStream.format("parquet").outputMode("append")
-               .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start(path))
+    with state_partitions(spark):
+        run_to_end(lambda: live.sessions(stream, gap_s, DELAY).writeStream.format("parquet").outputMode("append")
+                   .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start(path))
     return spark.read.parquet(path)
