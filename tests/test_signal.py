@@ -103,3 +103,21 @@ def test_large_wake_path_on_hand_cases(spark):
     capped = _edges(spark, [(0, 0)] + [(1000 * i, i % 2) for i in range(1, 26)])
     out = sig.wake_cycles(capped, fold_limit=1, target_rows=3).first()
     assert len(out.accepted) == 20 and out.accepted[-1].t_ms == 19000 and out.edges_after == 6
+
+
+def test_sent_wake_cycles_have_nothing_left_to_send(spark):
+    import glob
+    import os
+    from dwell.plans.signal import edges_to_uploads_job
+    from dwell.session import shared_root
+    d = tables_dir("sf0.01")
+    docs = edges_to_uploads_job(spark, d)
+    sent = {(r.mac, r.wake_id) for r in docs.collect()}
+    assert sent
+    folders = sorted(glob.glob(shared_root(spark).replace("file:", "") + "/dwell/edges_to_uploads/*/cursors"))
+    newest = max(folders, key=os.path.getmtime)
+    advanced = spark.read.parquet(newest)
+    left = sig.unsent_of(sig.wake_cycles(read_edges(spark, d)), advanced).collect()
+    assert not [r for r in left if (r.mac, r.wake_id) in sent]
+    landing = spark.read.text(newest.replace("/cursors", "/landing")).count()
+    assert landing == len(sent)
