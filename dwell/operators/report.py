@@ -67,9 +67,13 @@ def format_report(agg: DataFrame) -> DataFrame:
 
 
 def device_report(detections: DataFrame, start, end,
-                  target_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
-    """The flagship report over ``start <= created_at <= end``, ordered by MAC."""
-    rows = (device_key(in_period(detections, start, end))
+                  target_rows: int = DEFAULT_SLICE_ROWS, date_col: str | None = None) -> DataFrame:
+    """The flagship report over ``start <= created_at <= end``, ordered by MAC.
+
+    ``date_col`` names the date column a stored table is partitioned by, so
+    the period also prunes partitions.
+    """
+    rows = (device_key(in_period(detections, start, end, date_col=date_col))
             .select("id", "mac", "created_at", "state", "battery"))
     paired = attach_closes(rows, target_rows=target_rows)
     return format_report(report_aggregates(paired)).orderBy("mac")

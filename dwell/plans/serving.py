@@ -40,6 +40,14 @@ def store_detections_job(spark: SparkSession, tables_dir: str,
     return store.read_stored_detections(spark, path, first_date, last_date)
 
 
+def report_from_store_job(spark: SparkSession, tables_dir: str, start=WEEK_START, end=WEEK_END) -> DataFrame:
+    """The device report read from the date-partitioned store, pruned to the period's dates."""
+    path = f"{new_output_dir(spark, 'report_from_store')}/detections"
+    store.append_detections(read_detections(spark, tables_dir), path)
+    stored = store.read_stored_detections(spark, path)
+    return rep.device_report(stored, start, end, date_col=store.EVENT_DATE)
+
+
 def replay_uploads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored detections packed back into one upload document per device and day."""
     return replay_uploads(read_detections(spark, tables_dir))

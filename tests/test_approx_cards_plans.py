@@ -94,3 +94,10 @@ def test_batch_plans_stay_in_the_jvm(spark, job):
     df.collect()
     plan = _plan(df)
     assert "EvalPython" not in plan and "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+
+
+def test_report_from_store_prunes_partitions(spark):
+    df = serving.report_from_store_job(spark, tables_dir("sf0.001"))
+    df.collect()
+    plan = _plan(df)
+    assert "PartitionFilters: [isnotnull(event_date" in plan
