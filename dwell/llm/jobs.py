@@ -9,6 +9,7 @@ from dwell.llm.benchmark_overlap import find_benchmark_text
 from dwell.llm.quality import score_quality
 from dwell.llm.repeated_strings import drop_repeated_strings
 from dwell.llm.repeated_windows import drop_repeated_windows
+from dwell.llm.similar_documents import group_similar
 from dwell.llm.toxicity import score_toxicity
 
 
@@ -49,3 +50,8 @@ def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = _table(spark, tables_dir, "labels").filter(~held_out).select("doc_id", "toxic")
     scored = score_toxicity(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def similar_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with the component of near duplicates they belong to: five-word shingles, similarity 0.75 or more."""
+    return group_similar(_table(spark, tables_dir, "documents"), width=5, percent=75)
