@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwell.llm.benchmark_overlap import find_benchmark_text
+from dwell.llm.main_text import extract_main_text
 from dwell.llm.quality import score_quality
 from dwell.llm.repeated_strings import drop_repeated_strings
 from dwell.llm.repeated_windows import drop_repeated_windows
 from dwell.llm.similar_documents import group_similar
+from dwell.llm.source_mix import plan_mix
+from dwell.llm.token_files import read_tokens, write_tokens
 from dwell.llm.toxicity import score_toxicity
+from dwell.llm.web_archive import read_archive, write_archive
+from dwell.session import new_output_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -55,3 +62,32 @@ def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with the component of near duplicates they belong to: five-word shingles, similarity 0.75 or more."""
     return group_similar(_table(spark, tables_dir, "documents"), width=5, percent=75)
+
+
+def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents with the words that a mix of all sources by target weight takes from each."""
+    return plan_mix(_table(spark, tables_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def web_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages and read every record back: payload size, digest, and which page a copy refers to."""
+    folder = new_output_dir(spark, "web_archive")
+    index = write_archive(_table(spark, tables_dir, "pages"), folder)
+    return read_archive(index, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def token_files_job(spark: SparkSession, tables_dir: str, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
+    """Write the token ids of all documents to files and read them back, as places, counts and checksums."""
+    return store_tokens(_table(spark, tables_dir, "documents"), tokenizer)
+
+
+def store_tokens(docs: DataFrame, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
+    folder = new_output_dir(docs.sparkSession, "token_files")
+    write_tokens(docs, folder, os.path.join(os.environ["TOKENIZER_DIR"], tokenizer), end_id=1)
+    return read_tokens(docs.sparkSession, folder).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def main_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, and its length in characters."""
+    found = extract_main_text(_table(spark, tables_dir, "pages"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
