@@ -43,7 +43,7 @@ INSIDE = {"article", "main"}
 INSIDE_NAME = re.compile(r"(?:^|[\s_-])(?:article|content|entry|post|story|main)(?=$|[\s_-])", re.I)
 
 # Gains in nats: how much more likely content than boilerplate is, given each trait.
-GAIN_INSIDE, LOSS_OUTSIDE, GAIN_HEADING, LOSS_LINKS, START = 4.0, 12.0, 1.0, 5.0, -1.5
+GAIN_INSIDE, LOSS_OUTSIDE, GAIN_HEADING, LOSS_LINKS, START = 4.0, 12.0, 1.0, 5.0, -1.0
 NEIGHBOURS, SAME_ELEMENT = 0.5, 1.0
 
 

@@ -33,7 +33,7 @@ RULES = (
     ("exclamations", ("n_shouts", "n_words"), 0.02, 0.10),
 )
 #: The most often that a rule may call a good text bad. Without it, a frequent defect would pass as a trait of good texts.
-MAX_FALSE_ALARMS = 0.02
+MAX_FALSE_ALARMS = 0.005
 #: Share of good texts expected before any vote; a text on which no rule votes keeps it.
 SHARE_GOOD = 0.8
 LONG_WORDS, SHORT_WORDS, USUAL_WORDS = 14.0, 2.5, (3.5, 10.0)

@@ -15,17 +15,19 @@ def suffix_order(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
         key = (key << np.uint64(8)) | np.roll(text, -step)
     order = np.argsort(key)
     first = values = key[order]
-    known = PACKED
+    rank, places, known = np.empty(n, dtype=np.uint64), np.arange(n), PACKED
     while True:
-        heads = np.ones(n, dtype=bool)
-        heads[1:] = values[1:] != values[:-1]
-        if known >= depth or heads.all():
+        # The rank of a suffix is the place where those equal to it so far begin.
+        heads = np.ones(len(places) + 1, dtype=bool)
+        heads[1:-1] = values[1:] != values[:-1]
+        rank[order[places]] = np.maximum.accumulate(np.where(heads[:-1], places, 0))
+        places = places[~(heads[:-1] & heads[1:])]
+        if known >= depth or not len(places):
             return order.astype(np.int32), first
-        rank = np.empty(n, dtype=np.uint64)
-        rank[order] = np.cumsum(heads)
-        key = (rank << np.uint64(32)) | np.roll(rank, -known)
-        order = np.argsort(key)
-        values = key[order]
+        tied = order[places]
+        key = (rank[tied] << np.uint64(32)) | rank[(tied + known) % n]
+        turn = np.argsort(key)
+        order[places], values = tied[turn], key[turn]
         known *= 2
 
 
