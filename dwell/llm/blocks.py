@@ -80,6 +80,17 @@ def answers(table: pa.Table, marks: np.ndarray, bounds: np.ndarray) -> pa.Table:
     })
 
 
+def in_other_block(table: pa.Table) -> pa.Table:
+    """Marks the hashes of one range that two blocks or more have asked about."""
+    hashes, _, bounds = gathered(table)
+    order = np.argsort(hashes)
+    equal = np.zeros(len(hashes) + 1, dtype=bool)
+    equal[1:-1] = hashes[order[1:]] == hashes[order[:-1]]
+    marks = np.zeros(len(hashes), dtype=bool)
+    marks[order] = equal[1:] | equal[:-1]
+    return answers(table, marks, bounds)
+
+
 def marked(hashes: np.ndarray, replies: pa.Table, n_ranges: int) -> np.ndarray:
     """The answers of all ranges, aligned with the sorted ``hashes`` of a block."""
     sizes = np.diff(range_bounds(hashes, n_ranges))

@@ -55,7 +55,7 @@ def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = _table(spark, tables_dir, "labels").filter(~held_out).select("doc_id", "toxic")
-    scored = score_toxicity(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
+    scored = score_toxicity(docs, labels)
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
 
 

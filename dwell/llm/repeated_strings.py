@@ -87,16 +87,6 @@ def _ask_keys(length: int, n_ranges: int):
     return ask
 
 
-def _in_other_block(table: pa.Table) -> pa.Table:
-    hashes, _, bounds = blocks.gathered(table)
-    order = np.argsort(hashes)
-    equal = np.zeros(len(hashes) + 1, dtype=bool)
-    equal[1:-1] = hashes[order[1:]] == hashes[order[:-1]]
-    marks = np.zeros(len(hashes), dtype=bool)
-    marks[order] = equal[1:] | equal[:-1]
-    return blocks.answers(table, marks, bounds)
-
-
 def _send_snippets(length: int, n_ranges: int, n_tasks: int):
     def send(table: pa.Table, replies: pa.Table) -> pa.Table:
         parts = [(data, _Runs(data, offsets, length, True)) for data, offsets in _parts(table)]
@@ -222,7 +212,7 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     dealt, n = blocks.text_blocks(docs, id_col, text_col)
     asked = dealt.groupBy("block").applyInArrow(_ask_keys(length, n), blocks.REQUEST)
-    recurring = asked.groupBy("bucket").applyInArrow(_in_other_block, blocks.ANSWER)
+    recurring = asked.groupBy("bucket").applyInArrow(blocks.in_other_block, blocks.ANSWER)
     send = _send_snippets(length, n, SORTS_PER_BLOCK * n)
     sent = dealt.groupBy("block").cogroup(recurring.groupBy("block")).applyInArrow(send, SNIPPETS)
     repeats = sent.groupBy("bucket").applyInArrow(_compare(length), REPEATS)

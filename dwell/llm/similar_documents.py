@@ -1,9 +1,9 @@
 """Exact Jaccard join of documents on word shingles, size-aware.
 
 A document is the set of its five-word shingles. Equal sets form one class and
-only classes are compared. All shingles have one global order, frequent ones
-last, so two sets with a Jaccard similarity of 0.75 must share shingles within
-the first quarter of each. What a set is looked up by depends on its size:
+only classes are compared. All shingles have one global order, those of a single
+document first, so two sets with a Jaccard similarity of 0.75 must share shingles
+within the first quarter of each, and a document that shares less has no keys. What a set is looked up by depends on its size:
 
 * small sets are light: every pair of shingles from that quarter is a key, so
   unlike sets rarely meet;
@@ -28,11 +28,9 @@ from dwell.session import ensure_checkpoint_dir
 
 #: A key of an inverted list costs as much as this many keys made of two shingles.
 LIST_COST = 4
-#: A shingle in at least so many blocks comes last in the order.
-FREQUENT_BLOCKS = 6
 BLOCK_BYTES = 2 << 20
-#: Frequencies are asked for shingles whose hash is in this lowest part, where the first quarters end.
-ASKED_SHARE = 0.4
+#: Whether others have a shingle is asked where its hash is in this lowest part, which holds the first quarter of most sets.
+ASKED_SHARE = 0.5
 #: Lists up to this length are compared pair by pair; in longer ones all are first compared with one member.
 SHORT_LIST = 24
 
@@ -92,24 +90,6 @@ def _ask(width: int, n_ranges: int):
     return ask
 
 
-def _how_common(table: pa.Table) -> pa.Table:
-    """Two bits per hash: found in another block, and frequent."""
-    hashes, _, bounds = blocks.gathered(table)
-    _, which, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    shared = blocks.answers(table, counts[which] > 1, bounds)
-    frequent = blocks.answers(table, counts[which] >= FREQUENT_BLOCKS, bounds)
-    joined = [a + b for a, b in zip(shared["marks"].to_pylist(), frequent["marks"].to_pylist())]
-    return shared.set_column(2, "marks", pa.array(joined, pa.binary()))
-
-
-def _common(distinct: np.ndarray, replies: pa.Table, n_ranges: int) -> tuple[np.ndarray, np.ndarray]:
-    halves = []
-    for part in (0, 1):
-        cut = [m[len(m) // 2 * part : len(m) // 2 * (part + 1)] for m in replies["marks"].to_pylist()]
-        halves.append(blocks.marked(distinct, replies.set_column(2, "marks", pa.array(cut, pa.binary())), n_ranges))
-    return halves[0], halves[1]
-
-
 def _send(width: int, percent: int, n_ranges: int):
     boundary = light_below(percent)
 
@@ -122,8 +102,8 @@ def _send(width: int, percent: int, n_ranges: int):
 
         mixed, distinct = _asked(hashes)
         order = np.argsort(mixed)
-        shared, frequent = np.zeros(len(mixed), bool), np.zeros(len(mixed), bool)
-        shared[order], frequent[order] = _common(mixed[order], replies, n_ranges)
+        shared = np.zeros(len(mixed), bool)
+        shared[order] = blocks.marked(mixed[order], replies, n_ranges)
         _, one_doc = np.unique(classes, return_index=True)
         kept = np.isin(owner, one_doc)
         hashes, owner = hashes[kept], owner[kept]
@@ -131,7 +111,7 @@ def _send(width: int, percent: int, n_ranges: int):
         known = len(distinct)  # the asked hashes are the lowest
         maybe, late = np.ones(len(values), bool), np.zeros(len(values), bool)
         at = np.searchsorted(distinct, values[values <= distinct[-1]]) if known else np.zeros(0, int)
-        maybe[: len(at)], late[: len(at)] = shared[at] | (times[: len(at)] > 1), frequent[at]
+        maybe[: len(at)] = late[: len(at)] = shared[at] | (times[: len(at)] > 1)
         maybe, late = maybe[which], late[which]
 
         order = np.lexsort((hashes, late, owner))
@@ -230,7 +210,7 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     dealt, n = blocks.text_blocks(docs, id_col, text_col, BLOCK_BYTES)
     n_ranges = max(1, n // 4)
     asked = dealt.groupBy("block").applyInArrow(_ask(width, n_ranges), blocks.REQUEST)
-    replies = asked.groupBy("bucket").applyInArrow(_how_common, blocks.ANSWER)
+    replies = asked.groupBy("bucket").applyInArrow(blocks.in_other_block, blocks.ANSWER)
     sent = dealt.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(_send(width, percent, n_ranges), SENT).checkpoint()
 
     met = sent.filter("bucket is not null").select("bucket", "keys", "owners").groupBy("bucket").applyInArrow(_meet, "a long, b long, list long").checkpoint()

@@ -125,16 +125,17 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(counts, pa.int64()), pa.array(positive.astype(np.int64))], ["term", "n", "n_toxic"])
 
 
-def fit(examples: DataFrame, max_examples: int = 20_000, max_terms: int = 2_000) -> Index:
-    """Index a bounded sample of labelled texts, ``(doc_id, text, toxic)``.
+def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 2_000) -> Index:
+    """Index a bounded sample of the texts in ``docs(doc_id, text)`` that ``labels(doc_id, toxic)`` covers.
 
-    At most ``max_examples`` rows are used, chosen by a hash of their id. Terms
+    About ``max_examples`` labels are used, chosen by a hash of their id; being
+    so few, they are broadcast to the documents. Terms
     are kept that at least three examples hold, that are three times as common
     under one label and whose chi-square is over 30; at most ``max_terms``.
     """
-    n_all = examples.count()
-    share = min(1.0, max_examples / max(n_all, 1))
-    chosen = examples.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    share = min(1.0, max_examples / max(labels.count(), 1))
+    chosen = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(share * (1 << 40)))
+    chosen = docs.join(F.broadcast(chosen), "doc_id")
     n, n_toxic = chosen.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     counted = chosen.select("text", "toxic").mapInArrow(_count_terms, "term long, n long, n_toxic long")
     counted = counted.groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("a"))
@@ -176,14 +177,15 @@ def _score_batches(shared: Broadcast, k: int):
     return score
 
 
-def score_toxicity(docs: DataFrame, examples: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 15, **limits: int) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = 15, **limits: int) -> DataFrame:
     """One row per document: ``score`` from 0 to 1 and ``evidence``, the ids of its nearest labelled examples.
 
-    ``examples`` has ``doc_id``, ``text`` and ``toxic`` (0 or 1); rows without
-    a label are left out, and ``limits`` go to :func:`fit`. A null, empty or
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1) for some of the documents;
+    rows without a label are left out, and ``limits`` go to :func:`fit`. A null, empty or
     unremarkable text has no neighbours and gets the toxic share of the
     examples without known terms. Without examples every score is 0.5.
     """
-    labelled = examples.select(F.col("doc_id").cast("long"), "text", F.col("toxic").cast("double")).filter("toxic is not null and doc_id is not null")
-    shared = docs.sparkSession.sparkContext.broadcast(fit(labelled, **limits))
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(_score_batches(shared, k), "doc_id long, score double, evidence array<long>")
+    docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    labels = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("double")).filter("toxic is not null and doc_id is not null")
+    shared = docs.sparkSession.sparkContext.broadcast(fit(docs, labels, **limits))
+    return docs.mapInArrow(_score_batches(shared, k), "doc_id long, score double, evidence array<long>")

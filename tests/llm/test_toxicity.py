@@ -35,8 +35,8 @@ def test_held_out_accuracy_and_odd_rows(spark):
             words[rng.randrange(50)] = rng.choice(["Insultone", "insulttwo", "meanword"])
         rows.append((i, " ".join(words), int(i % 5 == 0)))
     docs = spark.createDataFrame([(i, t) for i, t, _ in rows] + [(None, None), (900, ""), (901, "x" * 100_000), (901, "y")], "doc_id long, text string")
-    examples = spark.createDataFrame(rows[:450] + [(700, "unlabelled", None), (None, None, 1)], "doc_id long, text string, toxic int")
-    scored = score_toxicity(docs.withColumn("score", F.lit("clash")), examples).collect()
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows[:450]] + [(900, None), (None, 1), (5000, 1)], "doc_id long, toxic int")
+    scored = score_toxicity(docs.withColumn("score", F.lit("clash")), labels).collect()
     assert len(scored) == 604 and all(0 <= r.score <= 1 for r in scored)
     held = [r for r in scored if r.doc_id is not None and 450 <= r.doc_id < 600]
     assert np.mean([(r.score >= 0.5) == (r.doc_id % 5 == 0) for r in held]) > 0.98
@@ -44,6 +44,6 @@ def test_held_out_accuracy_and_odd_rows(spark):
 
 def test_without_examples_every_score_is_even(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
-    none = spark.createDataFrame([], "doc_id long, text string, toxic int")
+    none = spark.createDataFrame([], "doc_id long, toxic int")
     assert score_toxicity(docs, none).first().score == 0.5
     assert score_toxicity(docs.limit(0), none).collect() == []
