@@ -11,7 +11,8 @@ within the first quarter of each, and a document that shares less has no keys. W
   its inverted list are compared.
 
 The boundary is the size where the pairs would cost more than the lists. Sets
-that meet are compared in full; connected classes form one component.
+that meet are compared in full, by 32 bits of each shingle's hash; connected
+classes form one component.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from dwell.session import ensure_checkpoint_dir
 LIST_COST = 4
 BLOCK_BYTES = 2 << 20
 #: Whether others have a shingle is asked where its hash is in this lowest part, which holds the first quarter of most sets.
-ASKED_SHARE = 0.5
+ASKED_SHARE = 0.4
 #: Lists up to this length are compared pair by pair; in longer ones all are first compared with one member.
 SHORT_LIST = 24
 
@@ -137,7 +138,7 @@ def _send(width: int, percent: int, n_ranges: int):
         rows.append({"doc_ids": table["doc_id"].to_pylist(), "sizes": n.tolist(), "classes": classes.view(np.int64).tolist()})
         begins = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=table.num_rows))])
         signed = classes.view(np.int64)
-        rows += [{"set_class": int(signed[i]), "shingles": hashes[begins[i] : begins[i + 1]].tobytes()} for i in np.unique(owners)]
+        rows += [{"set_class": int(signed[i]), "shingles": np.sort((hashes[begins[i] : begins[i + 1]] & np.uint64(0xFFFFFFFF)).astype(np.uint32)).tobytes()} for i in np.unique(owners)]
         return pa.Table.from_pylist(rows, SENT_SCHEMA)
 
     return send
@@ -178,7 +179,7 @@ def _compare(percent: int):
         for batch in batches:
             keep = np.zeros(batch.num_rows, dtype=bool)
             for i, (x, y) in enumerate(zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())):
-                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
                 if 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)):
                     both = len(np.intersect1d(x, y, assume_unique=True))
                     keep[i] = 100 * both >= percent * (len(x) + len(y) - both)
