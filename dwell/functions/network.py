@@ -26,5 +26,5 @@ def is_ipv4(c: str | Column) -> Column:
     """
     text = col(c)
     shape = F.coalesce(text.rlike(_IPV4_SHAPE), F.lit(False))
-    in_range = F.forall(F.split(text, r"\."), lambda g: g.cast("int") <= 255)
+    in_range = F.forall(F.split(text, r"\."), lambda g: g.try_cast("int") <= 255)
     return shape & F.coalesce(in_range, F.lit(False))

@@ -10,6 +10,7 @@ from dwell.functions.time import epoch_seconds
 from dwell.operators.ordered import DEFAULT_SLICE_ROWS, previous_value
 
 JUMP = 30
+MAX_FORECAST_DAYS = 700_000  # stays within four-digit years
 MIN_READINGS = 10
 
 
@@ -35,7 +36,8 @@ def drain_forecast(detections: DataFrame, start: str, end: str,
     Only readings after the device's last battery swap count. x is days
     since ``start``; devices need ``MIN_READINGS`` readings at two or more
     distinct times. The fit uses Spark's regression aggregates, which are
-    computed map-side from running moments.
+    computed map-side from running moments. A line so flat that its end lies
+    beyond ``MAX_FORECAST_DAYS`` has no forecast.
     """
     base = F.lit(start).cast("timestamp_ntz")
     swaps = (battery_replacements(detections, target_rows=target_rows)
@@ -52,8 +54,9 @@ def drain_forecast(detections: DataFrame, start: str, end: str,
                                F.regr_intercept("y", "x").alias("intercept"),
                                F.regr_slope("y", "x").alias("slope_per_day")))
     fit = fit.where((F.col("readings") >= MIN_READINGS) & (F.col("_x0") < F.col("_x1")))
-    micros = (-F.col("intercept") / F.col("slope_per_day") * F.lit(86400e6)).cast("long")
-    empty_at = F.when(F.col("slope_per_day") < 0, F.timestamp_add("MICROSECOND", micros, base))
+    days = F.when(F.col("slope_per_day") < 0, -F.col("intercept") / F.col("slope_per_day"))
+    days = F.when(F.abs(days) < MAX_FORECAST_DAYS, days)
+    empty_at = F.timestamp_add("MICROSECOND", (days * F.lit(86400e6)).cast("long"), base)
     return fit.select("mac", "readings", "intercept", "slope_per_day", empty_at.alias("empty_at"))
 
 

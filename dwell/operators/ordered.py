@@ -33,8 +33,8 @@ def assign_slices(df: DataFrame, keys: Sequence[str], order: Column,
     ``order`` must be numeric. Only keys with more than ``target_rows`` rows
     are split, into ``ceil(n / target_rows)`` equal-width ranges of ``order``.
     The per-key statistics are aggregated map-side first, and the table of
-    hot keys has at most ``rows / target_rows`` entries, so adaptive
-    execution broadcasts it.
+    hot keys has at most ``rows / target_rows`` entries, so it is broadcast;
+    a shuffled join would leave all slices of a key in one task.
     """
     keys = list(keys)
     stats = (df.groupBy(*keys)
@@ -43,7 +43,7 @@ def assign_slices(df: DataFrame, keys: Sequence[str], order: Column,
            .select(*keys, F.col("_lo").alias("_slice_lo"),
                    ((F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
                     / F.ceil(F.col("_n") / F.lit(target_rows))).alias("_slice_width")))
-    sliced = df.join(hot, keys, "left")
+    sliced = df.join(F.broadcast(hot), keys, "left")
     slice_id = F.coalesce(F.floor((order - F.col("_slice_lo")) / F.col("_slice_width")), F.lit(0)).cast("long")
     return sliced.withColumn(SLICE, slice_id).drop("_slice_lo", "_slice_width")
 

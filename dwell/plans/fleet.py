@@ -181,11 +181,9 @@ def device_status_merge_job(spark: SparkSession, tables_dir: str, batches: int =
     current = spark.createDataFrame([], schema)
     if bounds["lo"] is not None:
         lo, hi = bounds["lo"], bounds["hi"]
-        width = (hi - lo + 1) / batches
+        edges = [lo + (hi - lo + 1) * b // batches for b in range(batches + 1)]
         for b in range(batches):
-            upper = F.lit(lo) + F.lit(width * (b + 1))
-            part = det.where((F.col("id") >= F.lit(lo) + F.lit(width * b)) &
-                             ((F.col("id") < upper) if b < batches - 1 else F.lit(True)))
+            part = det.where((F.col("id") >= edges[b]) & (F.col("id") < edges[b + 1]))
             path = f"{root}/v{b}"
             fleet.merge_status(current, part).write.mode("overwrite").parquet(path)
             current = spark.read.parquet(path)

@@ -79,3 +79,10 @@ def test_energy_worked_example(spark):
     only_busy = det.where(F.col("id") < 99)
     runtime = battery_runtime(daily_energy(only_busy)).first()
     assert runtime.runtime_days == pytest.approx(424.88, abs=0.01)
+
+
+def test_ipv4_check_used_twice_keeps_bad_groups_apart(spark):
+    from dwell.functions.network import is_ipv4
+
+    row = spark.createDataFrame([("a.b.c.d",)], "ip string").select(is_ipv4("ip").alias("x"), (~is_ipv4("ip")).alias("y")).first()
+    assert tuple(row) == (False, True)

@@ -8,6 +8,7 @@ import pytest
 from conftest import assert_same_rows, rows_of, tables_dir
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from dwell import schemas
 from dwell.operators import battery, quality, rollups, sessions
@@ -66,3 +67,13 @@ def test_pairing_equals_brute_force(spark, readings, target_rows):
     start, end = T0 + dt.timedelta(seconds=5), T0 + dt.timedelta(seconds=35)
     got = rows_of(pair_intervals(df, start, end, target_rows=target_rows))
     assert got == _brute_pairs(rows, start, end)
+
+
+def test_nearly_flat_battery_line_has_no_forecast(spark):
+    from dwell.operators.battery import drain_forecast
+
+    rows = [(i, f"2026-12-{1 + i % 28:02d} 00:00:00", "AA", 1, 80) for i in range(1, 60)] + [(99, "2026-12-28 00:00:01", "AA", 1, 80)]
+    flat = spark.createDataFrame(rows, "id long, created_at string, mac string, state int, battery int")
+    flat = flat.withColumn("created_at", F.col("created_at").cast("timestamp_ntz"))
+    got = drain_forecast(flat, "2026-12-01 00:00:00", "2026-12-31 00:00:00").collect()
+    assert [(r.mac, r.empty_at) for r in got] == [("AA", None)]
