@@ -11,15 +11,16 @@ within the first quarter of each, and a document that shares less has no keys. W
   its inverted list are compared.
 
 The boundary is the size where the pairs would cost more than the lists. Sets
-that meet are compared in full, by 32 bits of each shingle's hash; connected
-classes form one component.
+that meet are compared by size, then by a bitmap that bounds how much they share,
+and the few left in full, by 32 bits of each shingle's hash; connected classes
+form one component.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwell.llm import blocks
@@ -36,7 +37,7 @@ ASKED_SHARE = 0.4
 SHORT_LIST = 24
 
 SENT = """bucket int, keys binary, owners binary, doc_ids array<long>, sizes array<long>, classes array<long>,
-set_class long, shingles binary"""
+set_class long, n long, sketch binary, shingles binary"""
 
 
 def quarter(n: np.ndarray | int, percent: int = 75):
@@ -138,14 +139,17 @@ def _send(width: int, percent: int, n_ranges: int):
         rows.append({"doc_ids": table["doc_id"].to_pylist(), "sizes": n.tolist(), "classes": classes.view(np.int64).tolist()})
         begins = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=table.num_rows))])
         signed = classes.view(np.int64)
-        rows += [{"set_class": int(signed[i]), "shingles": np.sort((hashes[begins[i] : begins[i + 1]] & np.uint64(0xFFFFFFFF)).astype(np.uint32)).tobytes()} for i in np.unique(owners)]
+        for i in np.unique(owners):
+            shingles = np.sort((hashes[begins[i] : begins[i + 1]] & np.uint64(0xFFFFFFFF)).astype(np.uint32))
+            rows.append({"set_class": int(signed[i]), "n": len(shingles), "sketch": sketch(shingles), "shingles": shingles.tobytes()})
         return pa.Table.from_pylist(rows, SENT_SCHEMA)
 
     return send
 
 
 SENT_SCHEMA = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("owners", pa.binary()), ("doc_ids", pa.list_(pa.int64())),
-                         ("sizes", pa.list_(pa.int64())), ("classes", pa.list_(pa.int64())), ("set_class", pa.int64()), ("shingles", pa.binary())])
+                         ("sizes", pa.list_(pa.int64())), ("classes", pa.list_(pa.int64())), ("set_class", pa.int64()), ("n", pa.int64()),
+                         ("sketch", pa.binary()), ("shingles", pa.binary())])
 
 
 def _meet(table: pa.Table) -> pa.Table:
@@ -174,26 +178,57 @@ def _meet(table: pa.Table) -> pa.Table:
     })
 
 
-def _compare(percent: int):
+def sketch(shingles: np.ndarray) -> bytes:
+    """A bitmap of four to eight bits for each shingle, with the bits of all shingles set."""
+    size = 8 << max(0, int(len(shingles) - 1).bit_length() - 1)
+    bits = np.zeros(size, dtype=bool)
+    bits[shingles & np.uint32(size - 1)] = True
+    return np.packbits(bits).tobytes()
+
+
+def most_shared(x: bytes, y: bytes, n: int, m: int) -> int:
+    """At most so many shingles are common to sets of ``n`` and ``m`` with these sketches.
+
+    A bit that only one sketch has stands for at least one shingle that only its
+    set has. The longer bitmap is folded to the length of the shorter.
+    """
+    size = min(len(x), len(y))
+    x, y = (np.bitwise_or.reduce(np.frombuffer(s, np.uint8).reshape(-1, size), axis=0) for s in (x, y))
+    return min(n - int(np.bitwise_count(x & ~y).sum()), m - int(np.bitwise_count(y & ~x).sum()))
+
+
+def _compare(percent: int, full: bool):
+    def shared(x: bytes, y: bytes, n: int, m: int) -> int:
+        if full:
+            return len(np.intersect1d(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32), assume_unique=True))
+        return most_shared(x, y, n, m)
+
     def compare(batches):
         for batch in batches:
             keep = np.zeros(batch.num_rows, dtype=bool)
-            for i, (x, y) in enumerate(zip(batch.column("x").to_pylist(), batch.column("y").to_pylist())):
-                x, y = np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)
-                if 100 * min(len(x), len(y)) >= percent * max(len(x), len(y)):
-                    both = len(np.intersect1d(x, y, assume_unique=True))
-                    keep[i] = 100 * both >= percent * (len(x) + len(y) - both)
-            yield batch.select(["a", "b"]).filter(pa.array(keep))
+            for i, (x, y, n, m) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("x", "y", "n", "m")))):
+                both = shared(x, y, n, m)
+                keep[i] = 100 * both >= percent * (n + m - both)
+            yield batch.select(["a", "b", "n", "m"]).filter(pa.array(keep))
 
     return compare
 
 
+def _alike(n: str, m: str, percent: int) -> Column:
+    """Whether sets of these sizes can be similar enough."""
+    return 100 * F.least(n, m) >= percent * F.greatest(n, m)
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
+    """The pairs whose full sets are similar enough; sets travel only for pairs that sizes and sketches leave."""
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    pairs = pairs.join(sets.select(F.col("set_class").alias("a"), F.col("shingles").alias("x")), "a")
-    pairs = pairs.join(sets.select(F.col("set_class").alias("b"), F.col("shingles").alias("y")), "b")
-    return pairs.select("a", "b", "x", "y").mapInArrow(_compare(percent), "a long, b long").checkpoint()
+    pairs = pairs.join(sets.select(F.col("set_class").alias("a"), "n"), "a")
+    pairs = pairs.join(sets.select(F.col("set_class").alias("b"), F.col("n").alias("m")), "b").filter(_alike("n", "m", percent))
+    for column, full in (("sketch", False), ("shingles", True)):
+        pairs = pairs.join(sets.select(F.col("set_class").alias("a"), F.col(column).alias("x")), "a")
+        pairs = pairs.join(sets.select(F.col("set_class").alias("b"), F.col(column).alias("y")), "b")
+        pairs = pairs.select("a", "b", "n", "m", "x", "y").mapInArrow(_compare(percent, full), "a long, b long, n long, m long").checkpoint()
+    return pairs.select("a", "b")
 
 
 def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
@@ -215,7 +250,7 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sent = dealt.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(_send(width, percent, n_ranges), SENT).checkpoint()
 
     met = sent.filter("bucket is not null").select("bucket", "keys", "owners").groupBy("bucket").applyInArrow(_meet, "a long, b long, list long").checkpoint()
-    sets = sent.filter("set_class is not null").select("set_class", "shingles").dropDuplicates(["set_class"])
+    sets = sent.filter("set_class is not null").select("set_class", "n", "sketch", "shingles").dropDuplicates(["set_class"])
     links = _links(met.select("a", "b").filter("a <> b"), sets, percent)
     roots = components(links).checkpoint()
 
@@ -224,8 +259,9 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rooted = members.join(roots.withColumnRenamed("node", "a"), "a", "left").withColumn("root", F.coalesce("root", "a"))
     of_least = roots.select(F.col("node").alias("least"), F.col("root").alias("least_root"))
     rooted = rooted.join(of_least, "least", "left").withColumn("apart", F.col("root") != F.coalesce("least_root", "least"))
-    apart = rooted.filter("apart").select("list", F.col("a").alias("b"), F.col("root").alias("b_root"))
-    rest = rooted.join(apart, "list").filter("root <> b_root").select("a", "b").distinct().checkpoint()
+    rooted = rooted.join(sets.select(F.col("set_class").alias("a"), "n"), "a")
+    apart = rooted.filter("apart").select("list", F.col("a").alias("b"), F.col("root").alias("b_root"), F.col("n").alias("m"))
+    rest = rooted.join(apart, "list").filter((F.col("root") != F.col("b_root")) & _alike("n", "m", percent)).select("a", "b").distinct().checkpoint()
     if not rest.isEmpty():
         links = links.union(_links(rest, sets, percent)).distinct()
         roots = components(links).checkpoint()
