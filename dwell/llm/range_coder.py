@@ -15,8 +15,8 @@ from dataclasses import dataclass
 import numpy as np
 
 PRECISION = 20
-LANES = 512
-CHECKPOINT_STEPS = 512
+LANES = 2048
+CHECKPOINT_STEPS = 128
 _LEAST = np.uint64(1 << 31)
 _WORD = np.uint64(32)
 _HEAD = struct.Struct("<4sQIIII")

@@ -18,10 +18,10 @@ import pyarrow.compute as pc
 SPACE_BYTES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
 CHUNK_BYTES = 1 << 20
 
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[list(SPACE_BYTES)] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[ord("A") : ord("Z") + 1] += 32
+IS_SPACE = np.zeros(256, dtype=bool)
+IS_SPACE[list(SPACE_BYTES)] = True
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A") : ord("Z") + 1] += 32
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -93,7 +93,7 @@ class Words:
     first: np.ndarray
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = _IS_SPACE) -> Words:
+def find_words(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = IS_SPACE) -> Words:
     """All words, in order; a word never spans two texts. ``between`` marks the byte values outside words."""
     if not len(data):
         none = np.zeros(0, dtype=np.int64)
@@ -116,7 +116,7 @@ class RangeHashes:
 
     def __init__(self, data: np.ndarray, lower: bool = False):
         n = len(data) + 1
-        values = _BYTE_VALUES[_LOWER] if lower else _BYTE_VALUES
+        values = _BYTE_VALUES[LOWER] if lower else _BYTE_VALUES
         self.sums = np.zeros(n, dtype=np.uint64)
         np.cumsum(values[data] * powers(_BASE, n)[:-1], out=self.sums[1:])
         self.back = powers(_BASE_INVERSE, n)

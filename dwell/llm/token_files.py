@@ -11,9 +11,12 @@ import os
 import string
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from operator import add
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
@@ -21,9 +24,10 @@ from pyspark.sql import functions as F
 
 from dwell.llm.files import RecordWriter, read_records
 from dwell.llm.range_coder import Table, decode, encode
+from dwell.llm.text import IS_SPACE, LOWER, find_words, text_array, utf8
 
 BLOCK_TOKENS = 1 << 19
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 600_000
 _MARKS = string.punctuation.replace("'", "")
 
 PACKED = "part long, number long, doc_ids array<long>, sizes array<long>, ids binary"
@@ -35,41 +39,71 @@ class WordTokenizer:
 
     For tokenizers that drop white space and never join words across it, the
     ids of a text are those of its words in turn. So are those of a word of
-    letters and the punctuation after it.
+    letters and the punctuation after it. Each distinct word of many texts is
+    looked up once.
     """
 
     def __init__(self, path: str, dtype: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.dtype, self.known = Tokenizer.from_file(path), dtype, {}
+        self.tokenizer, self.dtype, self.known = Tokenizer.from_file(path), np.dtype(dtype), {"": b""}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.ends[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+
+    def _encode(self, words: list[str], together: int = 1) -> None:
+        """Learn new words, ``together`` in one text: where as many ids end a word as there are words, they part them."""
+        groups = [words[i : i + together] for i in range(0, len(words), together)]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(found.ids, dtype=self.dtype)
+            if len(group) == 1:
+                self.known[group[0]] = ids.tobytes()
+                continue
+            cuts = ((np.flatnonzero(self.ends[ids]) + 1) * self.dtype.itemsize).tolist()
+            if len(cuts) == len(group):
+                data = ids.tobytes()
+                self.known.update((word, data[a:b]) for word, a, b in zip(group, [0, *cuts], cuts))
+            else:
+                self._encode(group)
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        stems = [stem if (stem := word.rstrip(_MARKS)).isalpha() else "" for word in words]
+        rests = [word[len(stem) :] for stem, word in zip(stems, words)]
+        self._encode([stem for stem in set(stems) if stem not in self.known], together=64)
+        self._encode([rest for rest in set(rests) if rest not in self.known])
+        return list(map(add, map(self.known.__getitem__, stems), map(self.known.__getitem__, rests)))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; null is empty."""
+        # Special tokens keep their case; all other text is lower-cased by the tokenizer anyway.
+        data, offsets = utf8(texts)
+        special = pc.fill_null(pc.match_substring(texts, "<|"), False).to_numpy(zero_copy_only=False)
+        data = np.where(np.repeat(special, np.diff(offsets)), data, LOWER[data])
+        split = find_words(data, offsets)
+        lengths = np.concatenate([[0], np.cumsum(split.ends - split.starts)])
+        coded = text_array(data[~IS_SPACE[data]], lengths).dictionary_encode()
+        if len(self.known) > KNOWN_WORDS:
+            self.known = {"": b""}
+        found = self._ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
+        ends = np.cumsum([0, *map(len, found)]) // self.dtype.itemsize
+        ids = pa.LargeListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), self.dtype)))
+        data = ids.take(coded.indices).flatten().to_numpy(zero_copy_only=False).tobytes()
+        sizes = np.diff(ends)[coded.indices.to_numpy()] * self.dtype.itemsize
+        cuts = np.concatenate([[0], np.cumsum(sizes)])[split.first].tolist()
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
 
-    def _encode(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, dtype=self.dtype).tobytes()) for w, e in zip(words, found))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [(t.encode() if "<|" in t else t.encode().lower()).split() for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new, parts, pairs = set().union(*split) - self.known.keys(), set(), []
-        for word in new:
-            stem = word.decode().rstrip(_MARKS)
-            if stem.isalpha():
-                stem = stem.encode()
-                pairs.append((word, stem, word[len(stem) :]))
-                parts.update(pairs[-1][1:])
-            else:
-                parts.add(word)
-        self._encode(sorted(parts - self.known.keys() - {b""}))
-        self.known[b""] = b""
-        self.known.update([(word, self.known[stem] + self.known[rest]) for word, stem, rest in pairs])
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str, dtype: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker, so that they share the words it knows."""
+    return WordTokenizer(path, dtype)
 
 
 def _pack(path: str, end_id: int, dtype: str):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, number = WordTokenizer(path, dtype), TaskContext.get().partitionId(), 0
+        tokenizer, part, number = word_tokenizer(path, dtype), TaskContext.get().partitionId(), 0
         end = np.array([end_id], dtype=dtype).tobytes()
         doc_ids, ids, size = [], [], 0
 
@@ -80,10 +114,10 @@ def _pack(path: str, end_id: int, dtype: str):
                                               ["part", "number", "doc_ids", "sizes", "ids"])
 
         for batch in batches:
-            for low in range(0, batch.num_rows, 256):
-                some = batch.slice(low, 256)
+            for low in range(0, batch.num_rows, 512):
+                some = batch.slice(low, 512)
                 doc_ids += some.column("doc_id").to_pylist()
-                new = [x + end for x in tokenizer.encode([t or "" for t in some.column("text").to_pylist()])]
+                new = [x + end for x in tokenizer.encode(some.column("text"))]
                 ids += new
                 size += sum(map(len, new))
                 if size >= BLOCK_TOKENS * len(end):

@@ -3,12 +3,13 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from dwell.llm import similar_documents
 from dwell.llm.components import components
-from dwell.llm.similar_documents import group_similar
+from dwell.llm.similar_documents import group_similar, most_shared, sketch
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -69,3 +70,13 @@ def test_empty_table_and_repeated_rows(spark):
     got = group_similar(spark.createDataFrame(rows, "doc_id long, text string"))
     assert sorted([(r.doc_id, r.component_id) for r in got.collect()], key=repr) == [(3, 3), (3, 3), (None, 3), (None, None)]
     assert group_similar(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_sketches_never_hide_shared_shingles():
+    rng = np.random.default_rng(5)
+    for n, m, both in [(1, 1, 1), (1, 1, 0), (7, 9, 6), (100, 130, 99), (1000, 1030, 1000), (40, 4000, 40)]:
+        values = rng.choice(1 << 32, n + m - both, replace=False).astype(np.uint32)
+        x, y = values[:n], values[n - both :]
+        assert both <= most_shared(sketch(x), sketch(y), n, m) <= min(n, m)
+    far = rng.choice(1 << 32, 2000, replace=False).astype(np.uint32)
+    assert most_shared(sketch(far[:1000]), sketch(far[1000:]), 1000, 1000) < 500

@@ -17,6 +17,7 @@ PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
 @pytest.mark.parametrize("n", [0, 1, 511, 512, 513, 100_000])
 def test_coder_round_trip(monkeypatch, n):
+    monkeypatch.setattr(range_coder, "LANES", 512)
     monkeypatch.setattr(range_coder, "CHECKPOINT_STEPS", 16)
     symbols = np.minimum(np.random.default_rng(n).geometric(0.01, n), 999).astype("<u2")
     table = Table.from_counts(np.bincount(symbols, minlength=1000))
