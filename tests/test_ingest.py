@@ -196,3 +196,12 @@ def test_contract_errors_ignore_the_stop_rule(spark):
         first_error.setdefault((b, p), []).append(r)
     for key, reason in stopping.items():
         assert reason in first_error[key]
+
+
+def test_a_huge_offset_stops_only_its_own_upload(spark):
+    # Made-up uploads: the second one claims an event 300,000 years away.
+    bodies = [[_el()], [_el(), _el(segundosExtra=10**13), _el()], [_el()]]
+    rows = [(i, dt.datetime(2026, 10, 1), json.dumps({"eventos": events})) for i, events in enumerate(bodies)]
+    got = ing.ingest(spark.createDataFrame(rows, "batch_id long, received_at timestamp_ntz, body string"))
+    assert [(r.outcome, r.reason) for r in got.orderBy("batch_id", "pos").collect()] == [
+        ("stored", None), ("stored", None), ("rejected", "bad_offset"), ("rejected", "after_error"), ("stored", None)]
