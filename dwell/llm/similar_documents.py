@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,6 +36,8 @@ BLOCK_BYTES = 2 << 20
 ASKED_SHARE = 0.4
 #: Lists up to this length are compared pair by pair; in longer ones all are first compared with one member.
 SHORT_LIST = 24
+#: Bitmaps compared at once take about this much memory.
+COMPARED_BYTES = 4 << 20
 
 SENT = """bucket int, keys binary, owners binary, doc_ids array<long>, sizes array<long>, classes array<long>,
 set_class long, n long, sketch binary, shingles binary"""
@@ -186,30 +189,43 @@ def sketch(shingles: np.ndarray) -> bytes:
     return np.packbits(bits).tobytes()
 
 
-def most_shared(x: bytes, y: bytes, n: int, m: int) -> int:
-    """At most so many shingles are common to sets of ``n`` and ``m`` with these sketches.
+def most_shared(x: np.ndarray, y: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
+    """At most so many shingles are common to sets of ``n`` and ``m`` with these sketches, one pair a row.
 
     A bit that only one sketch has stands for at least one shingle that only its
-    set has. The longer bitmap is folded to the length of the shorter.
+    set has. The longer bitmaps are folded to the length of the shorter.
     """
-    size = min(len(x), len(y))
-    x, y = (np.bitwise_or.reduce(np.frombuffer(s, np.uint8).reshape(-1, size), axis=0) for s in (x, y))
-    return min(n - int(np.bitwise_count(x & ~y).sum()), m - int(np.bitwise_count(y & ~x).sum()))
+    size = min(x.shape[1], y.shape[1])
+    x, y = (np.bitwise_or.reduce(s.reshape(len(s), -1, size), axis=1) for s in (x, y))
+    only_x, only_y = (np.bitwise_count(s).sum(axis=1, dtype=np.int64) for s in (x & ~y, y & ~x))
+    return np.minimum(n - only_x, m - only_y)
 
 
-def _compare(percent: int, full: bool):
-    def shared(x: bytes, y: bytes, n: int, m: int) -> int:
-        if full:
-            return len(np.intersect1d(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32), assume_unique=True))
-        return most_shared(x, y, n, m)
+def _by_sketch(batch: pa.RecordBatch, n: np.ndarray, m: np.ndarray) -> np.ndarray:
+    """The bound of :func:`most_shared` for every pair, with sketches of equal lengths taken together."""
+    x, y = batch.column("x"), batch.column("y")
+    lengths = np.stack([pc.binary_length(x).to_numpy(), pc.binary_length(y).to_numpy()], axis=1)
+    shared = np.zeros(len(n), np.int64)
+    for pair in np.unique(lengths, axis=0):
+        alike = np.flatnonzero((lengths == pair).all(axis=1))
+        step = max(1, COMPARED_BYTES // int(pair.sum()))
+        for at in (alike[i : i + step] for i in range(0, len(alike), step)):
+            bitmaps = (np.frombuffer(b"".join(c.take(pa.array(at)).to_pylist()), np.uint8).reshape(len(at), -1) for c in (x, y))
+            shared[at] = most_shared(*bitmaps, n[at], m[at])
+    return shared
+
+
+def _in_full(batch: pa.RecordBatch, n: np.ndarray, m: np.ndarray) -> np.ndarray:
+    sets = ((np.frombuffer(s.as_py(), np.uint32) for s in batch.column(c)) for c in ("x", "y"))
+    return np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets)], np.int64)
 
+
+def _compare(percent: int, full: bool):
     def compare(batches):
         for batch in batches:
-            keep = np.zeros(batch.num_rows, dtype=bool)
-            for i, (x, y, n, m) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("x", "y", "n", "m")))):
-                both = shared(x, y, n, m)
-                keep[i] = 100 * both >= percent * (n + m - both)
-            yield batch.select(["a", "b", "n", "m"]).filter(pa.array(keep))
+            n, m = batch.column("n").to_numpy(), batch.column("m").to_numpy()
+            both = (_in_full if full else _by_sketch)(batch, n, m)
+            yield batch.select(["a", "b", "n", "m"]).filter(pa.array(100 * both >= percent * (n + m - both)))
 
     return compare
 

@@ -72,11 +72,15 @@ def test_empty_table_and_repeated_rows(spark):
     assert group_similar(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
 
+def bitmaps(shingles):
+    return np.frombuffer(sketch(shingles), np.uint8).reshape(1, -1)
+
+
 def test_sketches_never_hide_shared_shingles():
     rng = np.random.default_rng(5)
     for n, m, both in [(1, 1, 1), (1, 1, 0), (7, 9, 6), (100, 130, 99), (1000, 1030, 1000), (40, 4000, 40)]:
         values = rng.choice(1 << 32, n + m - both, replace=False).astype(np.uint32)
         x, y = values[:n], values[n - both :]
-        assert both <= most_shared(sketch(x), sketch(y), n, m) <= min(n, m)
+        assert both <= most_shared(bitmaps(x), bitmaps(y), n, m)[0] <= min(n, m)
     far = rng.choice(1 << 32, 2000, replace=False).astype(np.uint32)
-    assert most_shared(sketch(far[:1000]), sketch(far[1000:]), 1000, 1000) < 500
+    assert most_shared(bitmaps(far[:1000]), bitmaps(far[1000:]), 1000, 1000)[0] < 500
