@@ -1,9 +1,11 @@
 """Exact Jaccard join of documents on word shingles, size-aware.
 
 A document is the set of its five-word shingles. Equal sets form one class and
-only classes are compared. All shingles have one global order, those of a single
-document first, so two sets with a Jaccard similarity of 0.75 must share shingles
-within the first quarter of each, and a document that shares less has no keys. What a set is looked up by depends on its size:
+only classes are compared. All shingles have one global order, the rarest first,
+so two sets with a Jaccard similarity of 0.75 must share shingles within the first
+quarter of each. A document with more than a quarter of its own has no keys, and a
+passage that many documents hold is a key only where it is most of the text. What
+a set is looked up by depends on its size:
 
 * small sets are light: every pair of shingles from that quarter is a key, so
   unlike sets rarely meet;
@@ -32,8 +34,6 @@ from dwell.session import ensure_checkpoint_dir
 #: A key of an inverted list costs as much as this many keys made of two shingles.
 LIST_COST = 4
 BLOCK_BYTES = 2 << 20
-#: Whether others have a shingle is asked where its hash is in this lowest part, which holds the first quarter of most sets.
-ASKED_SHARE = 0.4
 #: Lists up to this length are compared pair by pair; in longer ones all are first compared with one member.
 SHORT_LIST = 24
 #: Bitmaps compared at once take about this much memory.
@@ -82,19 +82,46 @@ def _block_sets(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([found for _, found, _ in parts]), np.concatenate([owner + low for low, _, owner in parts])
 
 
-def _asked(hashes: np.ndarray) -> np.ndarray:
-    distinct = np.unique(hashes[hashes < np.uint64(int(ASKED_SHARE * 2**64))])
-    return mix(distinct), distinct
+def _level(counts: np.ndarray) -> np.ndarray:
+    return np.log2(counts).astype(np.uint8)
 
 
 def _ask(width: int, n_ranges: int):
+    """Sends every shingle of a block, as 32 bits of its hash, to the range of hashes that it falls in."""
+
     def ask(table: pa.Table) -> pa.Table:
-        hashes, _ = _block_sets(table, width)
-        return blocks.requests(table["block"][0].as_py(), np.sort(_asked(hashes)[0]), n_ranges)
+        hashes = np.unique(_block_sets(table, width)[0])
+        bounds = blocks.range_bounds(hashes, n_ranges)
+        full = np.flatnonzero(np.diff(bounds))
+        short = hashes.astype(np.uint32)
+        return pa.table({
+            "bucket": pa.array(full, pa.int32()),
+            "block": pa.array(np.full(len(full), table["block"][0].as_py()), pa.int32()),
+            "hashes": pa.array([short[bounds[i] : bounds[i + 1]].tobytes() for i in full], pa.binary()),
+        })
 
     return ask
 
 
+def _spread(table: pa.Table) -> pa.Table:
+    """Answers each block with the level of its shingles: the logarithm of how many blocks have them."""
+    blobs = table["hashes"].to_pylist()
+    bounds = np.concatenate([[0], np.cumsum([len(b) // 4 for b in blobs])])
+    _, which, counts = np.unique(np.frombuffer(b"".join(blobs), np.uint32), return_inverse=True, return_counts=True)
+    levels = _level(counts)[which]
+    marks = [levels[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+    return pa.table({"block": table["block"].cast(pa.int32()), "bucket": table["bucket"].cast(pa.int32()), "marks": pa.array(marks, pa.binary())})
+
+
+def _answered(hashes: np.ndarray, replies: pa.Table, n_ranges: int) -> np.ndarray:
+    """The levels from all ranges, aligned with the sorted ``hashes`` of a block."""
+    bounds = blocks.range_bounds(hashes, n_ranges)
+    levels = np.zeros(len(hashes), np.uint8)
+    for bucket, marks in zip(replies["bucket"].to_pylist(), replies["marks"].to_pylist()):
+        levels[bounds[bucket] : bounds[bucket + 1]] = np.frombuffer(marks, np.uint8)
+    return levels
+
+
 def _send(width: int, percent: int, n_ranges: int):
     boundary = light_below(percent)
 
@@ -105,22 +132,17 @@ def _send(width: int, percent: int, n_ranges: int):
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + np.uint64(1)))])
         classes = mix(sums[first[1:]] - sums[first[:-1]] + n.astype(np.uint64))
 
-        mixed, distinct = _asked(hashes)
-        order = np.argsort(mixed)
-        shared = np.zeros(len(mixed), bool)
-        shared[order] = blocks.marked(mixed[order], replies, n_ranges)
+        distinct = np.unique(hashes)
+        spread = _answered(distinct, replies, n_ranges)
         _, one_doc = np.unique(classes, return_index=True)
         kept = np.isin(owner, one_doc)
         hashes, owner = hashes[kept], owner[kept]
         values, which, times = np.unique(hashes, return_inverse=True, return_counts=True)
-        known = len(distinct)  # the asked hashes are the lowest
-        maybe, late = np.ones(len(values), bool), np.zeros(len(values), bool)
-        at = np.searchsorted(distinct, values[values <= distinct[-1]]) if known else np.zeros(0, int)
-        maybe[: len(at)] = late[: len(at)] = shared[at] | (times[: len(at)] > 1)
-        maybe, late = maybe[which], late[which]
-
-        order = np.lexsort((hashes, late, owner))
-        ranked, owner_r, maybe_r = hashes[order], owner[order], maybe[order]
+        spread = spread[np.searchsorted(distinct, values)]
+        level = np.where(spread > 0, spread, _level(times))[which]
+
+        order = np.lexsort((hashes, level, owner))
+        ranked, owner_r, maybe_r = hashes[order], owner[order], level[order] > 0
         starts = np.searchsorted(owner_r, np.arange(table.num_rows))
         rank = np.arange(len(ranked)) - starts[owner_r]
         reach = quarter(n, percent)
@@ -262,7 +284,7 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     dealt, n = blocks.text_blocks(docs, id_col, text_col, BLOCK_BYTES)
     n_ranges = max(1, n // 4)
     asked = dealt.groupBy("block").applyInArrow(_ask(width, n_ranges), blocks.REQUEST)
-    replies = asked.groupBy("bucket").applyInArrow(blocks.in_other_block, blocks.ANSWER)
+    replies = asked.groupBy("bucket").applyInArrow(_spread, blocks.ANSWER)
     sent = dealt.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(_send(width, percent, n_ranges), SENT).checkpoint()
 
     met = sent.filter("bucket is not null").select("bucket", "keys", "owners").groupBy("bucket").applyInArrow(_meet, "a long, b long, list long").checkpoint()
