@@ -205,3 +205,16 @@ def test_a_huge_offset_stops_only_its_own_upload(spark):
     got = ing.ingest(spark.createDataFrame(rows, "batch_id long, received_at timestamp_ntz, body string"))
     assert [(r.outcome, r.reason) for r in got.orderBy("batch_id", "pos").collect()] == [
         ("stored", None), ("stored", None), ("rejected", "bad_offset"), ("rejected", "after_error"), ("stored", None)]
+
+
+def test_a_rerun_replaces_dates_and_rejects_that_are_gone(spark, tmp_path):
+    # Bodies made up for this test: the second reading breaks the contract and is then corrected away.
+    good = '{"mac": "AA:BB:CC:DD:EE:01", "bateria": 80, "estatus": true, "tiempoEncendido": 7, "segundosExtra": 0}'
+    bad = good.replace("80", "300")
+    tables = IngestTables(str(tmp_path))
+    for day, elements in (("2026-10-01", f"{good}, {bad}"), ("2026-10-02", good)):
+        uploads = spark.sql(f"""select 1L as batch_id, timestamp_ntz'{day} 10:00:00' as received_at, '{{"eventos": [{elements}]}}' as body""")
+        run_ingest(spark, uploads, tables, "load 1")
+    stored = read_load(spark, tables.detections, "load 1").collect()
+    assert [str(r.created_at) for r in stored] == ["2026-10-02 10:00:00"]
+    assert read_load(spark, tables.rejects, "load 1").count() == 0
