@@ -65,8 +65,8 @@ def similar_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents with the words that a mix of all sources by target weight takes from each."""
-    return plan_mix(_table(spark, tables_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source")
+    """Documents with the words that a mix of all sources by target weight takes from each, and the shards and slots they go to."""
+    return plan_mix(_table(spark, tables_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken", "source", "pieces")
 
 
 def web_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ A source fills a fixed number of slots of the mix. Each slot draws its output
 shard, so the counts of a source over the shards are one multinomial draw, and
 is mapped to a block by a pseudorandom permutation of the source's block
 numbers, one permutation per pass over the source. Slots meet the documents in
-a join on (source, block).
+a join on (source, block), and the mix lists their texts by shard and slot.
 """
 
 from __future__ import annotations
@@ -22,6 +22,10 @@ SHARD_SLOTS = 65_536
 #: Documents of one source that one task numbers, and slots that one row unfolds to.
 CHUNK_ROWS = 4_096
 MAX_COPIES = 3
+#: Random bits at the head of a slot's number; the other 40 count the slots.
+RANDOM_BITS = 23
+#: Columns that order the pieces of the mix.
+PLACE = ("shard", "slot", "place")
 #: Primes above any block count modulo which two of them vanish; the permutation multiplies by the first that does not divide it.
 STEPS = (1_000_003, 1_000_033, 1_000_037, 1_000_039)
 
@@ -67,13 +71,37 @@ def _number_words(sized: DataFrame, n_docs: int) -> DataFrame:
             .withColumn("start", F.col("base") + F.col("within")).drop("chunk", "base", "within"))
 
 
+def _slots(targets: DataFrame, seed: int) -> DataFrame:
+    """``(source, stream, block, shard, slot)``: every slot of the mix with the block it reads and the shard it drew.
+
+    No two slots have one number. The numbers begin with random bits, so in
+    their order the sources alternate.
+    """
+    n_blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
+    n_slots = F.round(F.col("target") * n_blocks / F.col("source_size")).cast("long")
+    streams = targets.filter("source_size > 0").select("source", "stream", n_blocks.alias("n_blocks"), n_slots.alias("n_slots")).filter("n_slots > 0")
+    before = F.coalesce(F.sum("n_slots").over(W.orderBy("stream").rowsBetween(W.unboundedPreceding, -1)), F.lit(0))
+    n_shards = F.ceil(F.sum("n_slots").over(W.partitionBy()) / SHARD_SLOTS)
+    streams = streams.withColumn("before", before).withColumn("n_shards", n_shards)
+    groups = streams.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n_slots") - 1) / CHUNK_ROWS))))
+    groups = groups.repartition("stream", "group")
+    last = F.least(F.col("n_slots"), (F.col("group") + 1) * CHUNK_ROWS) - 1
+    slots = groups.withColumn("nth", F.explode(F.sequence(F.col("group") * CHUNK_ROWS, last)))
+    slots = slots.withColumn("draw", F.xxhash64(F.lit(seed), "stream", "nth"))
+    number = F.shiftleft(F.shiftrightunsigned("draw", 64 - RANDOM_BITS), 63 - RANDOM_BITS) + F.col("before") + F.col("nth")
+    return slots.select("source", "stream", _permuted(F.col("nth"), F.col("n_blocks"), F.col("stream"), seed).alias("block"),
+                        F.pmod("draw", "n_shards").alias("shard"), number.alias("slot"))
+
+
 def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 17) -> DataFrame:
     """One row per input row: ``doc_id``, ``row``, ``size``, ``source_size``, ``target``, ``taken`` and ``pieces``.
 
     ``size`` counts words; ``taken`` is how many words the mix takes, repeats
-    counted, at most three times ``size``. ``pieces`` lists where the document
-    lies in the blocks taken: first word, end and number of copies. ``row`` is
-    a hash of the text, which tells rows with one id apart. Null, empty and
+    counted, at most three times ``size``. ``pieces`` lists every slot that
+    reads from the document: its ``shard``, its ``slot``, the ``place`` of the
+    piece in words from the start of the slot, and the ``first`` word and the
+    ``end`` of the piece in the document. ``row`` is a hash of the text, which
+    tells rows with one id apart. Null, empty and
     blank texts have size 0 and are never taken; a null source is a source.
     The plan depends only on the rows and ``seed``, not on their order.
     """
@@ -85,23 +113,19 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     joined = sized.alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
     placed = _number_words(joined.select("d.*", "stream", "source_size", "target"), sized.count()).checkpoint()
 
-    n_blocks = F.ceil(F.col("source_size") / BLOCK_WORDS)
-    n_slots = F.round(F.col("target") * n_blocks / F.col("source_size")).cast("long")
-    streams = targets.filter("source_size > 0").select("stream", n_blocks.alias("n_blocks"), n_slots.alias("n_slots")).filter("n_slots > 0")
-    groups = streams.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n_slots") - 1) / CHUNK_ROWS))))
-    groups = groups.repartition("stream", "group")
-    last = F.least(F.col("n_slots"), (F.col("group") + 1) * CHUNK_ROWS) - 1
-    slots = groups.withColumn("slot", F.explode(F.sequence(F.col("group") * CHUNK_ROWS, last)))
-    blocks = slots.groupBy("stream", _permuted(F.col("slot"), F.col("n_blocks"), F.col("stream"), seed).alias("block")).agg(F.count("*").alias("copies"))
+    places = F.sort_array(F.collect_list(F.struct("shard", "slot"))).alias("places")
+    blocks = _slots(targets, seed).groupBy("stream", "block").agg(places)
 
     end = F.col("start") + F.col("size")
     touched = F.sequence(F.floor(F.col("start") / BLOCK_WORDS), F.floor((end - 1) / BLOCK_WORDS))
     parts = placed.filter("size > 0").select("doc_id", "row", "stream", "start", "size", F.explode(touched).alias("block")).join(blocks, ["stream", "block"])
-    first = F.greatest(F.col("block") * BLOCK_WORDS, F.col("start")) - F.col("start")
-    stop = F.least((F.col("block") + 1) * BLOCK_WORDS, end) - F.col("start")
-    parts = parts.select("stream", "start", F.struct(first.alias("first"), stop.alias("end"), "copies").alias("piece"))
+    from_block = F.col("block") * BLOCK_WORDS
+    first = F.greatest(from_block, F.col("start"))
+    stop = F.least(from_block + BLOCK_WORDS, end)
+    piece = F.struct("at.shard", "at.slot", (first - from_block).alias("place"), (first - F.col("start")).alias("first"), (stop - F.col("start")).alias("end"))
+    parts = parts.withColumn("at", F.explode("places")).select("stream", "start", piece.alias("piece"))
     taken = parts.groupBy("stream", "start").agg(
-        F.sum((F.col("piece.end") - F.col("piece.first")) * F.col("piece.copies")).alias("taken"), F.sort_array(F.collect_list("piece")).alias("pieces"))
+        F.sum(F.col("piece.end") - F.col("piece.first")).alias("taken"), F.sort_array(F.collect_list("piece")).alias("pieces"))
     full = placed.withColumn("start", F.when(F.col("size") > 0, F.col("start")))
     return full.join(taken, ["stream", "start"], "left").select(
         "doc_id", "row", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "pieces")
@@ -111,29 +135,26 @@ def shard_counts(docs: DataFrame, seed: int = 17, **columns: str) -> DataFrame:
     """``(shard, source, slots)``: how many blocks of each source every output shard of the mix holds."""
     text, source = F.coalesce(columns.get("text_col", "text"), F.lit("")), F.col(columns.get("source_col", "source"))
     targets = source_targets(docs.select(source.alias("source"), F.regexp_count(text, F.lit(WORD)).cast("long").alias("size")))
-    slots = F.round(F.col("target") / BLOCK_WORDS).cast("long")
-    n_shards = F.ceil(F.sum(slots).over(W.partitionBy()) / SHARD_SLOTS)
-    groups = targets.withColumn("n_shards", n_shards).withColumn("slots", slots).filter("slots > 0")
-    groups = groups.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("slots") - 1) / CHUNK_ROWS)))).repartition("stream", "group")
-    slot = F.explode(F.sequence(F.col("group") * CHUNK_ROWS, F.least("slots", (F.col("group") + 1) * CHUNK_ROWS) - 1))
-    drawn = groups.withColumn("slot", slot).withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "stream", "slot"), F.col("n_shards")))
-    return drawn.groupBy("shard", "source").agg(F.count("*").alias("slots"))
+    return _slots(targets, seed).groupBy("shard", "source").agg(F.count("*").alias("slots"))
 
 
 def mix_texts(docs: DataFrame, seed: int = 17) -> DataFrame:
-    """The mix itself: documents with the columns of ``docs``, their texts cut to the blocks taken.
+    """The mix itself, in order of ``shard``, ``slot`` and ``place``: a row for each piece of a document that a slot reads.
 
-    ``docs`` has ``doc_id``, ``text`` and ``source``. A document taken several
-    times gives one row per copy, each with the words that are taken at least
-    that often, and the white space before them.
+    ``docs`` has ``doc_id``, ``text`` and ``source``; its other columns are kept.
+    A piece is a run of adjacent words with the white space before them. A slot
+    whose block spans several documents gives one row for each of them.
     """
-    plan = plan_mix(docs, seed=seed).filter("taken > 0").select("doc_id", "row", "pieces").dropDuplicates(["doc_id", "row"])
-    rows = docs.withColumn("_row", F.xxhash64(F.coalesce("text", F.lit("")))).alias("d")
-    rows = rows.join(plan.alias("p"), F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("d._row") == F.col("p.row")))
-    most = F.array_max(F.transform("pieces", lambda p: p["copies"]))
-    rows = rows.select("d.*", "pieces", F.explode(F.sequence(F.lit(1).cast("long"), most)).alias("_copy"))
+    key = lambda row: F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), row.alias("row")).alias("_key")
+    plan = plan_mix(docs, seed=seed).filter("taken > 0").select(key(F.col("row")), "pieces")
+    kept = [c for c in docs.columns if c not in PLACE]
+    # Equal rows have a plan each, so one of them serves for all.
+    rows = docs.select(*kept, key(F.xxhash64(F.coalesce("text", F.lit(""))))).dropDuplicates(["_key"]).join(plan, "_key")
     words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
-    chosen = F.filter("pieces", lambda p: p["copies"] >= F.col("_copy"))
-    cut = F.transform(chosen, lambda p: F.array_join(F.slice(F.col("_words"), (p["first"] + 1).cast("int"), (p["end"] - p["first"]).cast("int")), ""))
-    mixed = rows.withColumn("_words", words).withColumn("text", F.array_join(cut, ""))
-    return mixed.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns) if "n_chars" in docs.columns else mixed.select(*docs.columns)
+    cut = lambda of, p: F.array_join(F.slice(of, (p["first"] + 1).cast("int"), (p["end"] - p["first"]).cast("int")), "")
+    # The outer transform splits the text once for all of its pieces.
+    pieces = F.transform(F.array(words), lambda of: F.transform("pieces", lambda p: F.struct(*[p[c].alias(c) for c in PLACE], cut(of, p).alias("text"))))
+    mixed = rows.withColumn("_piece", F.explode(F.flatten(pieces))).withColumn("text", F.col("_piece.text"))
+    if "n_chars" in kept:
+        mixed = mixed.withColumn("n_chars", F.length("text").cast("long"))
+    return mixed.select(*kept, *[F.col(f"_piece.{c}").alias(c) for c in PLACE]).orderBy(*PLACE)

@@ -2,11 +2,12 @@
 
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from dwell.llm import source_mix
 from dwell.llm.source_mix import BLOCK_WORDS, mix_texts, plan_mix, shard_counts, source_targets
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -69,6 +70,34 @@ def test_mixed_texts_hold_the_words_taken(spark):
     assert mixed == plan
 
 
+def test_shards_are_counted_from_the_plan(spark):
+    _, docs = documents(spark)
+    slots = {(p.shard, p.slot, r.source) for r in plan_mix(docs).collect() for p in r.pieces or []}
+    assert len({slot for _, slot, _ in slots}) == len(slots)
+    assert Counter((shard, source) for shard, _, source in slots) == {(r.shard, r.source): r.slots for r in shard_counts(docs).collect()}
+
+
+def test_slots_spread_over_shards(spark, monkeypatch):
+    monkeypatch.setattr(source_mix, "SHARD_SLOTS", 100)
+    _, docs = documents(spark)
+    counts = shard_counts(docs).groupBy("shard").agg(F.sum("slots").alias("n")).collect()
+    assert len(counts) > 5 and all(50 < r.n < 150 for r in counts)
+
+
+def test_pieces_are_runs_of_the_text_in_order_of_the_mix(spark):
+    rows, docs = documents(spark)
+    texts, mixed = {i: t for i, t, _ in rows}, mix_texts(docs).collect()
+    assert all(r.text in texts[r.doc_id] for r in mixed)
+    places = [(r.shard, r.slot, r.place) for r in mixed]
+    assert places == sorted(set(places))
+    words = defaultdict(int)
+    for r in mixed:
+        assert words[r.slot] == r.place
+        words[r.slot] += len(WORD.findall(r.text))
+    assert max(words.values()) == BLOCK_WORDS
+    assert sum(words.values()) == sum(r.taken for r in plan_mix(docs).collect())
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string")
     assert plan_mix(none).collect() == [] and mix_texts(none).collect() == []
