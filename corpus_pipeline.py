@@ -13,7 +13,7 @@ from dwell.llm.benchmark_overlap import find_benchmark_text
 from dwell.llm.jobs import store_tokens
 from dwell.llm.quality import score_quality
 from dwell.llm.similar_documents import group_similar
-from dwell.llm.source_mix import mix_texts
+from dwell.llm.source_mix import PLACE, mix_texts
 from dwell.session import new_output_dir
 
 
@@ -39,13 +39,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The texts that a mix by target weight takes, a row for each copy."""
+    """The texts that a mix by target weight takes, a row for each run of adjacent words that a slot reads."""
     return mix_texts(docs)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token files of the mix, as the place, count and checksum of every document's tokens."""
-    return store_tokens(docs)
+    """Token files in the order of the mix, as the place, count and checksum of every text's tokens."""
+    return store_tokens(docs, order_by=PLACE)
 
 
 STAGES = [

@@ -81,9 +81,9 @@ def token_files_job(spark: SparkSession, tables_dir: str, tokenizer: str = "word
     return store_tokens(_table(spark, tables_dir, "documents"), tokenizer)
 
 
-def store_tokens(docs: DataFrame, tokenizer: str = "word_bpe_49k.json") -> DataFrame:
+def store_tokens(docs: DataFrame, tokenizer: str = "word_bpe_49k.json", order_by: tuple[str, ...] = ()) -> DataFrame:
     folder = new_output_dir(docs.sparkSession, "token_files")
-    write_tokens(docs, folder, os.path.join(os.environ["TOKENIZER_DIR"], tokenizer), end_id=1)
+    write_tokens(docs, folder, os.path.join(os.environ["TOKENIZER_DIR"], tokenizer), end_id=1, order_by=order_by)
     return read_tokens(docs.sparkSession, folder).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 

@@ -143,21 +143,21 @@ def _count(dtype: str):
     return count
 
 
-def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Tokenise ``docs`` in ascending order of id into files under ``folder``; returns the stored index.
+def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", order_by: tuple[str, ...] = ()) -> DataFrame:
+    """Tokenise ``docs`` in ascending order of id, or of the columns ``order_by``, into files under ``folder``; returns the stored index.
 
     Every document ends with ``end_id``, so a null or empty text is that one
-    token. Equal ids keep the order of their texts, and null ids come last. The
+    token. Equal places keep the order of their texts, and null ids come last. The
     tokenizer must drop white space. Other columns are ignored.
     """
     from tokenizers import Tokenizer
 
     spark, size = docs.sparkSession, Tokenizer.from_file(tokenizer_path).get_vocab_size()
     dtype = "<u2" if size <= 1 << 16 else "<u4"
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    order = [F.col("doc_id").asc_nulls_last(), F.col("text")]
-    ordered = rows.repartitionByRange(order[0]).sortWithinPartitions(*order)
-    ordered.mapInArrow(_pack(tokenizer_path, end_id, dtype), PACKED).write.option("compression", "zstd").parquet(f"{folder}/packed")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), *[F.col(c).alias(f"_{i}") for i, c in enumerate(order_by)])
+    ranges = [F.col(f"_{i}") for i in range(len(order_by))] or [F.col("doc_id").asc_nulls_last()]
+    ordered = rows.repartitionByRange(*ranges).sortWithinPartitions(*ranges, "text")
+    ordered.select("doc_id", "text").mapInArrow(_pack(tokenizer_path, end_id, dtype), PACKED).write.option("compression", "zstd").parquet(f"{folder}/packed")
     packed = spark.read.schema(PACKED).parquet(f"{folder}/packed")
 
     # One row per token id of the vocabulary, however many documents there are.

@@ -28,3 +28,11 @@ def test_decisions_take_effect(spark, tmp_path):
         assert {r.doc_id for r in docs.collect()} == left
     done = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in done} <= left and len(done) >= 40
+
+
+@pytest.mark.skipif(not os.environ.get("TOKENIZER_DIR"), reason="needs a tokenizer file")
+def test_tokens_keep_the_order_of_the_mix(spark):
+    docs = spark.createDataFrame([(i, f"word{i} " * 300, "ab"[i % 2]) for i in range(40)], "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    tokens = corpus_pipeline.write_token_files(spark, mixed, "").orderBy("start").collect()
+    assert [r.doc_id for r in tokens] == [r.doc_id for r in mixed.collect()]
