@@ -1,10 +1,11 @@
 """Toxicity scores from the nearest labelled examples.
 
-Examples and texts are TF-IDF vectors over words and word beginnings whose use
-differs between the labels. For each text the examples with the highest cosine
-are found exactly: the inverted index keeps the largest weight per term and
-block of examples, whose weighted sum bounds every cosine in the block, and
-blocks are visited by falling bound until no other can hold a nearer example.
+Examples and texts are TF-IDF vectors over all words and word beginnings of the
+examples. Terms whose use differs between the labels weigh more, so that one
+insult counts for more than a common topic. For each text the examples
+with the highest cosine are found exactly: the terms that most examples hold are
+columns of a dense matrix, multiplied for many texts at once, and an inverted
+index adds the rarer ones.
 Neighbours vote with their cosine as weight.
 """
 
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +24,10 @@ from pyspark.sql import functions as F
 from dwell.llm.text import RangeHashes, chunks, find_words, mix, utf8
 
 STEM_BYTES = 5
-BLOCK = 64
+#: Terms kept as a dense matrix, and texts that are multiplied with it at once.
+DENSE, TEXTS = 512, 128
+#: Weight of a term that both labels use alike, and the standard errors by which use must differ to weigh more.
+EVEN, ERRORS = 0.03, 3.0
 _BETWEEN_LETTERS = np.ones(256, dtype=bool)
 _BETWEEN_LETTERS[[*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = False
 
@@ -53,62 +58,74 @@ def vectors(data: np.ndarray, offsets: np.ndarray, vocabulary: np.ndarray, idf:
 
 @dataclass
 class Index:
-    """Labelled examples as an inverted index with block maxima; ``empty`` is the score of a text without known terms."""
+    """Labelled examples by term; ``common`` has the row of a term in ``dense`` or -1, ``empty`` is the score of a text without known terms."""
 
     vocabulary: np.ndarray
     idf: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
+    common: np.ndarray
+    dense: np.ndarray
     posting_starts: np.ndarray
     posting_examples: np.ndarray
     posting_weights: np.ndarray
-    block_max: np.ndarray
     empty: float
     prior: float
 
     @classmethod
     def build(cls, vocabulary, idf, ids, toxic, example, term, weight) -> Index:
-        order = np.lexsort((example, term))
-        example, term, weight = example[order], term[order], weight[order]
-        block_max = np.zeros((len(vocabulary), -(-len(ids) // BLOCK)))
-        np.maximum.at(block_max, (term, example // BLOCK), weight)
         known = np.zeros(len(ids), dtype=bool)
         known[example] = True
         prior = (toxic.sum() + 1) / (len(toxic) + 2)
         empty = (toxic[~known].sum() + prior) / ((~known).sum() + 1)
-        return cls(vocabulary, idf, ids, toxic, np.searchsorted(term, np.arange(len(vocabulary) + 1)), example, weight, block_max, float(empty), float(prior))
-
-    def nearest(self, term: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        most = np.argsort(-np.bincount(term, minlength=len(vocabulary)), kind="stable")[:DENSE]
+        common = np.full(len(vocabulary), -1, dtype=np.int32)
+        common[most] = np.arange(len(most))
+        dense, row = np.zeros((len(most), len(ids)), dtype=np.float32), common[term]
+        dense[row[row >= 0], example[row >= 0]] = weight[row >= 0]
+        example, term, weight = example[row < 0], term[row < 0], weight[row < 0]
+        order = np.argsort(term.astype(np.int64) * len(ids) + example)
+        starts = np.append(0, np.cumsum(np.bincount(term, minlength=len(vocabulary))))
+        return cls(vocabulary, idf, ids, toxic, common, dense, starts, example[order].astype(np.int32), weight[order].astype(np.float32), float(empty), float(prior))
+
+    def common_parts(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
+        """What the common terms add to the cosines of ``n`` texts with all examples."""
+        row = self.common[term]
+        texts = np.zeros((n, len(self.dense)), dtype=np.float32)
+        texts[text[row >= 0], row[row >= 0]] = weight[row >= 0]
+        return texts @ self.dense
+
+    def nearest(self, term: np.ndarray, weight: np.ndarray, k: int, part: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples with the largest positive cosine, and the cosines; ties go to earlier examples."""
-        bound = weight @ self.block_max[term]
-        blocks = np.argsort(-bound, kind="stable")
-        blocks = blocks[bound[blocks] > 0]
-        best, cosines, done, step = np.zeros(0, dtype=np.int64), np.zeros(0), 0, 4
-        while done < len(blocks) and (len(best) < k or bound[blocks[done]] >= cosines[-1]):
-            wanted = np.zeros(self.block_max.shape[1], dtype=bool)
-            wanted[blocks[done : done + step]] = True
-            done, step = done + step, step * 2
-            found, score = [best], [cosines]
-            examples, parts = [], []
-            for t, w in zip(term, weight):
-                part = slice(self.posting_starts[t], self.posting_starts[t + 1])
-                chosen = wanted[self.posting_examples[part] // BLOCK]
-                examples.append(self.posting_examples[part][chosen])
-                parts.append(w * self.posting_weights[part][chosen])
-            distinct, which = np.unique(np.concatenate(examples), return_inverse=True)
-            found.append(distinct)
-            score.append(np.bincount(which, weights=np.concatenate(parts), minlength=len(distinct)))
-            best, cosines = np.concatenate(found), np.concatenate(score)
-            order = np.lexsort((best, -cosines))[:k]
-            best, cosines = best[order], cosines[order]
-        return best, cosines
-
-    def score(self, term: np.ndarray, weight: np.ndarray, k: int) -> tuple[float, np.ndarray]:
+        cosines = self.common_parts(np.zeros(len(term), dtype=np.int64), term, weight, 1)[0] if part is None else part
+        rare = self.common[term] < 0
+        low, high = self.posting_starts[term[rare]], self.posting_starts[term[rare] + 1]
+        if len(low):
+            spans = [slice(a, b) for a, b in zip(low.tolist(), high.tolist())]
+            weights = np.concatenate([self.posting_weights[span] for span in spans]) * np.repeat(weight[rare].astype(np.float32), high - low)
+            cosines = cosines + np.bincount(np.concatenate([self.posting_examples[span] for span in spans]), weights=weights, minlength=len(cosines))
+        least = np.partition(cosines, -k)[-k] if k <= len(cosines) else 0.0
+        best = np.flatnonzero((cosines >= least - 1e-6) & (cosines > 0))
+        # Rounded, equal examples tie whatever order their products were added in.
+        best = best[np.lexsort((best, -np.round(cosines[best], 6)))[:k]]
+        return best, cosines[best].astype(float)
+
+    def score(self, term: np.ndarray, weight: np.ndarray, k: int, part: np.ndarray) -> tuple[float, np.ndarray]:
         if not len(term):
             return self.empty, np.zeros(0, dtype=np.int64)
-        best, cosines = self.nearest(term, weight, k)
+        best, cosines = self.nearest(term, weight, k, part)
         return float((cosines @ self.toxic[best] + 0.5 * self.prior) / (cosines.sum() + 0.5)), self.ids[best]
 
+    def scores(self, text: np.ndarray, term: np.ndarray, weight: np.ndarray, n: int, k: int) -> Iterator[tuple[float, np.ndarray]]:
+        """Score and nearest examples of ``n`` texts."""
+        at = np.searchsorted(text, np.arange(n + 1))
+        for low in range(0, n, TEXTS):
+            high = min(n, low + TEXTS)
+            some = slice(at[low], at[high])
+            parts = self.common_parts(text[some] - low, term[some], weight[some], high - low)
+            for a, b, part in zip(at[low:high], at[low + 1 : high + 1], parts):
+                yield self.score(term[a:b], weight[a:b], k, part)
+
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -125,42 +142,73 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(counts, pa.int64()), pa.array(positive.astype(np.int64))], ["term", "n", "n_toxic"])
 
 
-def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_terms: int = 2_000) -> Index:
+def _count_known(shared: Broadcast):
+    """How many texts hold each term of the vocabulary, summed over a task; number -1 counts all texts."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = shared.value
+        total, n = np.zeros(len(vocabulary), dtype=np.int64), 0
+        for batch in batches:
+            data, offsets = utf8(batch.column("text"))
+            n += batch.num_rows
+            for low, high in chunks(offsets):
+                _, term, _ = vectors(data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low], vocabulary, np.ones(len(vocabulary)))
+                total += np.bincount(term, minlength=len(total))
+        held = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(held, -1)), pa.array(np.append(total[held], n))], ["number", "n"])
+
+    return count
+
+
+def label_weights(n: np.ndarray, n_toxic: np.ndarray, examples: int, toxic: int) -> np.ndarray:
+    """A weight for every term: ``EVEN`` and the part of its log ratio between the labels that chance does not explain."""
+    a, b = n_toxic + 0.5, n - n_toxic + 0.5
+    ratio = np.log(a / (toxic + 1.0)) - np.log(b / (examples - toxic + 1.0))
+    return EVEN + np.maximum(0.0, np.abs(ratio) - ERRORS * np.sqrt(1 / a + 1 / b))
+
+
+def fit(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> Index:
     """Index a bounded sample of the texts in ``docs(doc_id, text)`` that ``labels(doc_id, toxic)`` covers.
 
     About ``max_examples`` labels are used, chosen by a hash of their id; being
-    so few, they are broadcast to the documents. Terms
-    are kept that at least three examples hold, that are three times as common
-    under one label and whose chi-square is over 30; at most ``max_terms``.
+    so few, they are broadcast to the documents. All terms of these examples
+    are kept; how rare a term is counts over all of ``docs``.
     """
     share = min(1.0, max_examples / max(labels.count(), 1))
     chosen = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(share * (1 << 40)))
     chosen = docs.join(F.broadcast(chosen), "doc_id")
     n, n_toxic = chosen.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     counted = chosen.select("text", "toxic").mapInArrow(_count_terms, "term long, n long, n_toxic long")
-    counted = counted.groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("a"))
-    a, b = F.col("a"), F.col("n") - F.col("a")
-    c, d = F.lit(float(n_toxic)) - a, F.lit(float(n - n_toxic)) - b
-    ratio = ((a + 0.5) / (n_toxic + 1.0)) / ((b + 0.5) / (n - n_toxic + 1.0))
-    chi = n * (a * d - b * c) * (a * d - b * c) / F.greatest(F.lit(1.0), (a + b) * (c + d) * F.lit(float(n_toxic)) * F.lit(float(n - n_toxic)))
-    telling = counted.filter((F.col("n") >= max(3, n / 2000)) & ((ratio >= 3) | (ratio <= 1 / 3))).select("term", "n", chi.alias("chi")).filter("chi > 30")
-    kept = telling.orderBy(F.desc("chi"), "term").limit(max_terms).collect()
-    vocabulary = np.array([r["term"] for r in kept], dtype=np.int64).view(np.uint64)
+    counted = counted.groupBy("term").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("a")).toArrow()
+    vocabulary = counted["term"].to_numpy().view(np.uint64)
     order = np.argsort(vocabulary)
     vocabulary = vocabulary[order]
-    idf = np.log((n + 1) / np.array([r["n"] for r in kept], dtype=float)[order]) if kept else np.zeros(0)
+    weights = label_weights(counted["n"].to_numpy()[order], counted["a"].to_numpy()[order], n, n_toxic)
+    if len(vocabulary):
+        known = docs.select("text").mapInArrow(_count_known(docs.sparkSession.sparkContext.broadcast(vocabulary)), "number long, n long")
+        known = known.groupBy("number").agg(F.sum("n").alias("n")).toArrow()
+        held = np.ones(len(vocabulary) + 1)
+        held[known["number"].to_numpy()] = known["n"].to_numpy()
+        weights *= np.log((held[-1] + 1) / held[:-1])
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, weights))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, term, weight = vectors(*utf8(batch.column("text")), vocabulary, idf)
-            at = np.searchsorted(text, np.arange(batch.num_rows + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("toxic"), pa.ListArray.from_arrays(at, term), pa.ListArray.from_arrays(at, weight)], ["doc_id", "toxic", "term", "weight"])
+            data, offsets = utf8(batch.column("text"))
+            for low, high in chunks(offsets):
+                text, term, weight = vectors(data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low], *shared.value)
+                at = np.searchsorted(text, np.arange(high - low + 1)).astype(np.int32)
+                lists = [pa.ListArray.from_arrays(at, pa.array(x)) for x in (term.astype(np.int32), weight.astype(np.float32))]
+                yield pa.RecordBatch.from_arrays([*(batch.column(c)[low:high] for c in ("doc_id", "toxic")), *lists], ["doc_id", "toxic", "term", "weight"])
 
-    rows = chosen.select("doc_id", "text", "toxic").mapInArrow(encode, "doc_id long, toxic double, term array<long>, weight array<double>").orderBy("doc_id").toArrow()
-    terms_, weights = rows["term"].combine_chunks(), rows["weight"].combine_chunks()
-    sizes = terms_.value_lengths().to_numpy(zero_copy_only=False)
-    return Index.build(vocabulary, idf, rows["doc_id"].to_numpy(), rows["toxic"].to_numpy(), np.repeat(np.arange(len(sizes)), sizes),
-                       terms_.flatten().to_numpy(zero_copy_only=False).astype(np.int64), weights.flatten().to_numpy(zero_copy_only=False).astype(float))
+    rows = chosen.select("doc_id", "text", "toxic").mapInArrow(encode, "doc_id long, toxic double, term array<int>, weight array<float>").toArrow()
+    ids, toxic = rows["doc_id"].to_numpy(), rows["toxic"].to_numpy()
+    order = np.argsort(ids, kind="stable")
+    place = np.empty(len(ids), dtype=np.int32)
+    place[order] = np.arange(len(ids), dtype=np.int32)
+    sizes = pc.list_value_length(rows["term"]).to_numpy()
+    term, weight = (pc.list_flatten(rows[c]).to_numpy() for c in ("term", "weight"))
+    return Index.build(vocabulary, weights, ids[order], toxic[order], np.repeat(place, sizes), term, weight)
 
 
 def _score_batches(shared: Broadcast, k: int):
@@ -170,8 +218,7 @@ def _score_batches(shared: Broadcast, k: int):
             data, offsets = utf8(batch.column("text"))
             for low, high in chunks(offsets):
                 text, term, weight = vectors(data[offsets[low] : offsets[high]], offsets[low : high + 1] - offsets[low], index.vocabulary, index.idf)
-                at = np.searchsorted(text, np.arange(high - low + 1))
-                scored = [index.score(term[a:b], weight[a:b], k) for a, b in zip(at[:-1], at[1:])]
+                scored = list(index.scores(text, term, weight, high - low, k))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id")[low:high], pa.array([s for s, _ in scored]), pa.array([e for _, e in scored], pa.list_(pa.int64()))], ["doc_id", "score", "evidence"])
 
     return score
@@ -181,8 +228,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """One row per document: ``score`` from 0 to 1 and ``evidence``, the ids of its nearest labelled examples.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1) for some of the documents;
-    rows without a label are left out, and ``limits`` go to :func:`fit`. A null, empty or
-    unremarkable text has no neighbours and gets the toxic share of the
+    rows without a label are left out, and ``limits`` go to :func:`fit`. A text
+    that is null, empty or without a word of any example has no neighbours and gets the toxic share of the
     examples without known terms. Without examples every score is 0.5.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))

@@ -3,12 +3,16 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from dwell.llm import toxicity
 from dwell.llm.toxicity import Index, score_toxicity
 
 
-def test_nearest_examples_equal_brute_force():
+@pytest.mark.parametrize("common", [0, 5, 512])
+def test_nearest_examples_equal_brute_force(monkeypatch, common):
+    monkeypatch.setattr(toxicity, "DENSE", common)
     rng = np.random.default_rng(4)
     n, v = 500, 30
     dense = rng.random((n, v)) * (rng.random((n, v)) < 0.15)
@@ -47,3 +51,11 @@ def test_without_examples_every_score_is_even(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert score_toxicity(docs, none).first().score == 0.5
     assert score_toxicity(docs.limit(0), none).collect() == []
+
+
+def test_copy_of_an_example_finds_it(spark):
+    name = lambda i: "name" + chr(97 + i // 10) + chr(97 + i % 10)
+    rows = [(i, f"{name(i)} talks about weather") for i in range(100)] + [(200, f"{name(8)} talks about weather")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 10 == 8)) for i in range(100)], "doc_id long, toxic int")
+    assert score_toxicity(docs, labels).filter("doc_id = 200").first().evidence[0] == 8
