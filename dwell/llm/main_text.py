@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -34,16 +35,21 @@ BLOCK = {"address", "article", "aside", "blockquote", "body", "button", "caption
 #: Elements that end where a sibling of the same kind begins.
 SELF_CLOSING = {"p", "li", "dt", "dd", "td", "th", "tr", "option"}
 EMPTY = {"hr"}
-#: Elements and words of class names that mark everything within as not part of the article.
-OUTSIDE = {"nav", "footer", "aside", "form", "menu", "dialog", "button", "label", "fieldset"}
-OUTSIDE_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav\w*|newsletter|"
-    r"notices?|overlay|pagination|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])", re.I)
+#: Elements that mark everything within as not part of the article.
+OUTSIDE = {"nav", "footer", "aside", "menu", "dialog", "button", "label", "fieldset"}
+_OUTSIDE_WORD = (r"(?:ads?|advert[a-z0-9]*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav[a-z0-9]*|newsletter|"
+                 r"notices?|overlay|pagination|popup|promo[a-z0-9]*|related|replies|respond|share|sharing|sidebar|social|sponsor[a-z0-9]*|subscribe|toolbar|widget)")
+_PLACE_WORD = r"(?:area|bar|bottom|box|buttons|left|links|list|main|page|post|posts|primary|right|secondary|section|site|top|\d+)"
+#: Names that speak against all within: whole names of such words and words of place, as in site-footer but not in has-sidebar.
+OUTSIDE_NAME = re.compile(rf"(?:^|\s)(?:{_PLACE_WORD}[_-]+)*{_OUTSIDE_WORD}(?:[_-]+(?:{_OUTSIDE_WORD}|{_PLACE_WORD}))*(?=$|\s)", re.I)
 INSIDE = {"article", "main"}
 INSIDE_NAME = re.compile(r"(?:^|[\s_-])(?:article|content|entry|post|story|main)(?=$|[\s_-])", re.I)
 
 # Gains in nats: how much more likely content than boilerplate is, given each trait.
 GAIN_INSIDE, LOSS_OUTSIDE, GAIN_HEADING, LOSS_LINKS, START = 4.0, 12.0, 1.0, 5.0, -1.0
+LOSS_NAME, LOSS_FORM = 6.5, 6.5
+#: Characters without links up to which a form counts in full; one around a whole page hardly counts.
+FORM_SIZE = 400
 NEIGHBOURS, SAME_ELEMENT = 0.5, 1.0
 
 
@@ -54,6 +60,7 @@ class Block:
     element: int
     around: float
     heading: bool
+    form: int = 0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -63,28 +70,32 @@ class Block:
 
 
 def _around(tag: str, attributes: str, outer: float) -> float:
-    """The gain within an element: once outside the article, always outside."""
+    """The gain within an element: some elements are always outside the article, a name can be outweighed."""
     if outer <= -LOSS_OUTSIDE:
         return outer
-    names = " ".join(filter(None, (x for m in _NAMES.finditer(attributes) for x in m.groups()))) if attributes else ""
-    if tag in OUTSIDE or tag == "header" and outer <= 0 or names and tag not in ("html", "body") and OUTSIDE_NAME.search(names):
+    if tag in OUTSIDE or tag == "header" and outer <= 0:
         return -LOSS_OUTSIDE
-    return GAIN_INSIDE if tag in INSIDE or names and INSIDE_NAME.search(names) else outer
+    names = " ".join(filter(None, (x for m in _NAMES.finditer(attributes) for x in m.groups()))) if attributes else ""
+    if names and tag not in ("html", "body") and OUTSIDE_NAME.search(names):
+        return min(outer, -LOSS_NAME)
+    if tag in INSIDE or names and outer >= 0 and INSIDE_NAME.search(names):
+        return min(outer + GAIN_INSIDE, GAIN_INSIDE)
+    return outer
 
 
 def text_blocks(page: str) -> list[Block]:
     """All blocks with visible text, in page order."""
     blocks: list[Block] = []
-    stack: list[tuple[str, int, float]] = [("", 0, 0.0)]
+    stack: list[tuple[str, int, float, int]] = [("", 0, 0.0, 0)]
     current, elements, links, at, n = None, 0, 0, 0, len(page)
     while at < n:
         found = _TAG.search(page, at)
         text = page[at : found.start() if found else n]
         if text and not text.isspace():
             if current is None:
-                tag, element, around = stack[-1]
+                tag, element, around, form = stack[-1]
                 parent = stack[-2][1] if len(stack) > 1 and tag in SELF_CLOSING | {"h1", "h2", "h3", "h4", "h5", "h6"} else element
-                current = Block(parent, around, tag[:1] == "h" and tag[1:].isdigit())
+                current = Block(parent, around, tag[:1] == "h" and tag[1:].isdigit(), form)
                 blocks.append(current)
             current.parts.append(text)
             current.linked += len(text) if links else 0
@@ -117,7 +128,13 @@ def text_blocks(page: str) -> list[Block]:
                 if stack[-1][0] == "p" or stack[-1][0] == tag and tag in SELF_CLOSING:
                     stack.pop()
                 elements += 1
-                stack.append((tag, elements, _around(tag, attributes, stack[-1][2])))
+                stack.append((tag, elements, _around(tag, attributes, stack[-1][2]), elements if tag == "form" else stack[-1][3]))
+    sizes = Counter()
+    for block in blocks:
+        sizes[block.form] += sum(map(len, block.parts)) - block.linked
+    for block in blocks:
+        if block.form:
+            block.around -= LOSS_FORM * min(1.0, FORM_SIZE / max(sizes[block.form], 1))
     return blocks
 
 

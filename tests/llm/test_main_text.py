@@ -39,6 +39,15 @@ def test_article_without_semantic_elements():
     assert main_text(page) == "\n".join([(LONG * 3).strip(), "Yes.", (LONG * 2).strip()])
 
 
+@pytest.mark.parametrize("start, end", [
+    ("<div class='content has-sidebar'>", "</div>"), ("<article class='post comments-open'>", "</article>"), ("<form action='page.aspx'>", "</form>"),
+    ("<form><div class='content'>", "</div></form>"), ("<div class='sidebar'><main><article>", "</article></main></div>")])
+def test_names_and_forms_around_an_article(start, end):
+    text = [(LONG * 5).strip()] * 6
+    menu = "<nav><a href='/'>Home</a></nav><div class='site-footer'><p>Some words at the end.</p></div>"
+    assert main_text(f"<body>{start}{''.join(f'<p>{t}</p>' for t in text)}{menu}{end}</body>") == "\n".join(text)
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (None, "u", "<"), (3, "u", "<p a='"), (4, "u", "<script>" + "x" * 100_000), (5, "u", "<article>" + "<div>" * 3000 + LONG),
             (6, "u", "<article><p>" + "long " * 100_000), (6, "u", "<article>é")]
