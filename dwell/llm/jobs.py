@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from dwell.llm.benchmark_overlap import find_benchmark_text
 from dwell.llm.main_text import extract_main_text
+from dwell.llm.phrases import find_phrases
 from dwell.llm.quality import score_quality
 from dwell.llm.repeated_strings import drop_repeated_strings
 from dwell.llm.repeated_windows import drop_repeated_windows
@@ -91,3 +92,8 @@ def main_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page, and its length in characters."""
     found = extract_main_text(_table(spark, tables_dir, "pages"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def phrases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language that occur 100 times or more."""
+    return find_phrases(_table(spark, tables_dir, "documents"), least=100, top=2000)
