@@ -8,10 +8,10 @@ each shorter phrase is the sum of the weights below it and is never counted on
 its own.
 
 Only frequent phrases matter, and all parts of a frequent phrase are frequent.
-So the words and word pairs of the corpus are counted first, by hash, and the
-graph is cut where a pair is rare. Two hashes that collide can only keep a
-pair that could have been cut: all counts that are returned come from the
-words themselves.
+So runs of two and three words are counted first, by hash, and the graph is cut
+where such a run is rare. Two hashes that collide can only keep a run that
+could have been cut: all counts that are returned come from the words
+themselves.
 """
 
 from __future__ import annotations
@@ -53,7 +53,7 @@ def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.
 
 
 class _Block:
-    """The words of a block of texts: hashes of each word and word pair by language, and their counts."""
+    """The words of a block of texts: hashes of each run of two or three words by language, and their counts."""
 
     def __init__(self, table: pa.Table):
         langs = table["lang"].combine_chunks().dictionary_encode()
@@ -69,8 +69,10 @@ class _Block:
             keys = mix(hash_words(part, words) ^ salt[low:high][words.owner])
             ends = np.concatenate([[0], np.cumsum(_ENDS[part])])
             together = (words.owner[1:] == words.owner[:-1]) & (ends[words.starts[1:]] == ends[words.ends[:-1]])
-            self.parts.append((part, words, codes[low:high][words.owner], np.flatnonzero(together)))
-            hashes += [keys, mix(keys[:-1] * _STEP + keys[1:])[together]]
+            threes = together[:-1] & together[1:]
+            pairs = mix(keys[:-1] * _STEP + keys[1:])
+            self.parts.append((part, words, codes[low:high][words.owner], np.flatnonzero(together), np.flatnonzero(threes)))
+            hashes += [pairs[together], mix(pairs[:-1] * _STEP + keys[2:])[threes]]
         self.hashes, self.place, self.counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
 
 
@@ -101,28 +103,25 @@ def _frequent(least: int):
 
 
 def _edges(n_ranges: int, longest: int):
-    """Per block: how often each longest run of words begins, cut at piece ends and at rare pairs."""
+    """Per block: how often each longest run of words begins, cut at piece ends and before a rare end of two or three words."""
 
     def edges(table: pa.Table, replies: pa.Table) -> pa.Table:
         found, done = [], 0
         if len(table):
             block = _Block(table)
             frequent = blocks.marked(block.hashes, replies, n_ranges)[block.place]
-            for data, words, lang, together in block.parts:
+            for data, words, lang, pairs, threes in block.parts:
                 n = len(words.starts)
-                known = frequent[done : done + n]
-                linked = np.zeros(n + 1, dtype=bool)
-                linked[together] = frequent[done + n : done + n + len(together)]
-                done += n + len(together)
-                stops = np.flatnonzero(~linked)
-                last = np.minimum(stops[np.searchsorted(stops, np.arange(n))], np.arange(n) + longest - 1)
+                two, three = np.split(frequent[done : done + len(pairs) + len(threes)], [len(pairs)])
+                done += len(pairs) + len(threes)
+                last, stops = np.arange(n), np.ones(n + 1, dtype=bool)
+                stops[threes[three]] = False
+                stops, begins = np.flatnonzero(stops), pairs[two]
+                last[begins] = np.minimum(stops[np.searchsorted(stops, begins)] + 1, begins + longest - 1)
                 joined, at = _slices(np.append(data, np.uint8(0x20)), words.starts, words.ends + 1)
                 joined[at[1:] - 1] = 0x20
-                first = np.flatnonzero(known)
-                texts, offsets = _slices(joined, at[first], at[last[first] + 1] - 1)
-                found.append(pa.table({"lang": lang[first], "phrase": text_array(texts, offsets), "length": (last[first] - first + 1).astype(np.int32)}))
-                rare = lang[~known]
-                found.append(pa.table({"lang": rare, "phrase": pa.repeat(pa.scalar("", pa.large_string()), len(rare)), "length": np.zeros(len(rare), np.int32)}))
+                texts, offsets = _slices(joined, at[:-1], at[last + 1] - 1)
+                found.append(pa.table({"lang": lang, "phrase": text_array(texts, offsets), "length": (last - np.arange(n) + 1).astype(np.int32)}))
         if not found:
             return pa.table({"lang": pa.array([], pa.string()), "phrase": pa.array([], pa.string()), "length": pa.array([], pa.int32()), "n": pa.array([], pa.int64())})
         counted = pa.concat_tables(found).group_by(["lang", "phrase", "length"]).aggregate([([], "count_all")])
