@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwell.llm.benchmark_overlap import find_benchmark_text
+from dwell.llm.chat_format import chat_report, format_chats, read_turns
 from dwell.llm.main_text import extract_main_text
 from dwell.llm.phrases import find_phrases
 from dwell.llm.quality import score_quality
@@ -97,3 +98,10 @@ def main_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of each language that occur 100 times or more."""
     return find_phrases(_table(spark, tables_dir, "documents"), least=100, top=2000)
+
+
+def store_chats(records: DataFrame) -> DataFrame:
+    """Write chat records in the training format and read them back, as counts and digests of their turns."""
+    folder = new_output_dir(records.sparkSession, "chats")
+    format_chats(read_turns(records)).write.parquet(folder)
+    return chat_report(records.sparkSession.read.parquet(folder))
