@@ -7,27 +7,49 @@ from pyspark.sql import functions as F
 
 from dwell.functions.time import duration_s
 from dwell.operators.configs import addressing_mode
+from dwell.operators.quantiles import exact_quantiles, value_counts
 from dwell.operators.report import latest_reading
 
 STATUS_FIELDS = ["state", "battery", "uptime_s", "created_at", "id"]
 
 
+def registrations(configs: DataFrame) -> DataFrame:
+    """Per device: how often it is registered, and the addressing mode of its newest registration."""
+    modes = addressing_mode(configs).withColumn("mac", F.upper("mac"))
+    return (modes.groupBy("mac")
+            .agg(F.count(F.lit(1)).alias("registrations"),
+                 F.max_by("mode", F.struct("updated_at", "device_id")).alias("mode")))
+
+
 def device_inventory(detections: DataFrame, configs: DataFrame) -> DataFrame:
     """One row per device seen in readings or registrations."""
     seen = (detections.groupBy(F.upper("mac").alias("mac"))
             .agg(F.min("created_at").alias("first_seen"), F.max("created_at").alias("last_seen"),
                  F.count(F.lit(1)).alias("readings")))
-    modes = addressing_mode(configs).withColumn("mac", F.upper("mac"))
-    regs = (modes.groupBy("mac")
-            .agg(F.count(F.lit(1)).alias("registrations"),
-                 F.max_by("mode", F.struct("updated_at", "device_id")).alias("mode")))
-    both = seen.join(regs, "mac", "full_outer")
+    both = seen.join(registrations(configs), "mac", "full_outer")
     return both.select("mac", "first_seen", "last_seen",
                        F.coalesce("readings", F.lit(0)).cast("long").alias("readings"),
                        F.coalesce("registrations", F.lit(0)).cast("long").alias("registrations"),
                        "mode")
 
 
+def uptime_by_addressing(detections: DataFrame, configs: DataFrame) -> DataFrame:
+    """Uptime of all readings by the addressing mode of their device: mean, median and 95th percentile.
+
+    Readings are counted per device and uptime before the modes are joined,
+    so a busy device costs as many rows as it has different uptimes.
+    """
+    counts = value_counts(detections.select(F.upper("mac").alias("mac"), "uptime_s"), ["mac"], "uptime_s")
+    with_mode = (counts.join(registrations(configs).select("mac", "mode"), "mac", "left")
+                 .withColumn("mode", F.coalesce("mode", F.lit("unregistered"))))
+    totals = (with_mode.groupBy("mode", "mac").agg(F.sum("n").alias("n"), F.sum(F.col("uptime_s") * F.col("n")).alias("s"))
+              .groupBy("mode").agg(F.count(F.lit(1)).alias("devices"), F.sum("n").alias("readings"),
+                                   (F.sum("s") / F.sum("n")).alias("mean_uptime_s")))
+    by_value = with_mode.groupBy("mode", "uptime_s").agg(F.sum("n").alias("n"))
+    ranks = exact_quantiles(by_value, ["mode"], "uptime_s", {"median_uptime_s": 50, "p95_uptime_s": 95})
+    return totals.join(ranks, "mode").select("mode", "devices", "readings", "mean_uptime_s", "median_uptime_s", "p95_uptime_s")
+
+
 def silent_devices(detections: DataFrame, configs: DataFrame, as_of: str, quiet_days: int = 3) -> DataFrame:
     """Devices with no reading in the ``quiet_days`` days up to ``as_of``."""
     moment = F.lit(as_of).cast("timestamp_ntz")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from dwell.operators import approx, battery, configs, energy, fleet, quality, rollups, sessions
 from dwell.operators import report as rep
+from dwell.operators.concurrency import open_doors_by_hour
 from dwell.operators.intervals import completed, pair_intervals
 from dwell.session import new_output_dir
 from dwell.sources.tables import read_configs, read_detections
@@ -193,3 +194,14 @@ def device_status_merge_job(spark: SparkSession, tables_dir: str, batches: int =
 def slow_wakes_job(spark: SparkSession, tables_dir: str, budget_s: int = 12) -> DataFrame:
     """Per device and day, wakes longer than the active-time budget and their extra seconds."""
     return energy.slow_wakes(read_detections(spark, tables_dir), budget_s)
+
+
+def open_doors_by_hour_job(spark: SparkSession, tables_dir: str,
+                           start: str = DECEMBER_START, end: str = DECEMBER_END) -> DataFrame:
+    """How many doors stand open at once, their number and open time, per clock hour."""
+    return open_doors_by_hour(completed(pair_intervals(read_detections(spark, tables_dir), start, end)))
+
+
+def uptime_by_addressing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether static addressing shortens wakes: uptime of all readings by addressing mode."""
+    return fleet.uptime_by_addressing(read_detections(spark, tables_dir), read_configs(spark, tables_dir))

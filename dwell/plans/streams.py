@@ -16,7 +16,7 @@ from dwell import schemas
 from dwell.plans.ingest import STORED_COLUMNS, IngestTables
 from dwell.session import new_output_dir
 from dwell.sources.tables import read_detections, read_edges, read_uploads
-from dwell.streaming import debounce, live, sinks
+from dwell.streaming import alerts, debounce, live, sinks
 from dwell.streaming.ingest import start_ingest
 from dwell.streaming.sources import land_end_marker, land_in_order, read_stream, with_end_flag
 
@@ -161,3 +161,13 @@ def stream_sessions_job(spark: SparkSession, tables_dir: str, gap_s: int = 60) -
         run_to_end(lambda: live.sessions(stream, gap_s, DELAY).writeStream.format("parquet").outputMode("append")
                    .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start(path))
     return spark.read.parquet(path)
+
+
+def live_open_alerts_job(spark: SparkSession, tables_dir: str, limit_s: int = alerts.LIMIT_S) -> DataFrame:
+    """Doors left open for longer than ``limit_s``, alerted as soon as any device reports a later reading."""
+    root = new_output_dir(spark, "live_open_alerts")
+    stream = _land_detections(spark, tables_dir, root, end_marker=False)
+    with state_partitions(spark):
+        query = alerts.start_open_alerts(stream, f"{root}/alerts", f"{root}/checkpoint", limit_s)
+    query.awaitTermination()
+    return alerts.read_open_alerts(spark, f"{root}/alerts")

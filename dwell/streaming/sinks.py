@@ -23,9 +23,13 @@ def upsert_batch(batch: DataFrame, epoch_id: int, path: str) -> None:
      .partitionBy(BATCH).parquet(path))
 
 
-def read_keyed(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The current keyed table: for each key its row from the newest batch."""
-    log = spark.read.parquet(path)
+def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None) -> DataFrame:
+    """The current keyed table: for each key its row from the newest batch.
+
+    With ``schema`` a table that no batch has written rows to reads as empty.
+    """
+    reader = spark.read.schema(f"{schema}, {BATCH} bigint") if schema else spark.read
+    log = reader.parquet(path)
     values = [c for c in log.columns if c not in keys and c != BATCH]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
