@@ -87,11 +87,11 @@ def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[Column], nam
     """Add ``name``: the place of each row in its key's ``order``, from 0."""
     keys = list(keys)
     sliced, keep = _sliced(df, keys, slice_order, target_rows)
-    numbered = sliced.withColumn("_place", F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*order)) - 1)
+    numbered = sliced.withColumn("_inner", F.row_number().over(Window.partitionBy(*keys, SLICE).orderBy(*order)) - 1)
     sizes = numbered.groupBy(*keys, SLICE).agg(F.count(F.lit(1)).alias("_size"))
     before = F.sum("_size").over(Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1))
     out = numbered.join(sizes.select(*keys, SLICE, before.alias("_before")), keys + [SLICE], "left")
-    out = out.withColumn(name, F.col("_place") + F.coalesce("_before", F.lit(0))).drop("_place", "_before")
+    out = out.withColumn(name, F.col("_inner") + F.coalesce("_before", F.lit(0))).drop("_inner", "_before")
     return out if keep else out.drop(SLICE)
 
 

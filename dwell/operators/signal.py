@@ -283,3 +283,12 @@ def pack_uploads(unsent: DataFrame, battery: DataFrame) -> DataFrame:
     body = F.to_json(F.struct(elements.alias("eventos")), {"ignoreNullFields": "false"})
     return with_batt.select(*WAKE, F.size("ev").alias("n_events"), body.alias("body"),
                             (F.array_max(F.transform("ev", lambda e: e.getField("seq"))) + 1).alias("sent_upto"))
+
+
+def as_uploads(docs: DataFrame, wake_log: DataFrame) -> DataFrame:
+    """Upload documents as they would have landed: received when their wake cycle started.
+
+    A wake cycle without a logged start has no time to give its events, so
+    its document is left out.
+    """
+    return docs.join(wake_log, WAKE).select(F.col("wake_id").alias("batch_id"), F.col("started_at").alias("received_at"), "body")

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwell.operators import signal as sig
+from dwell.operators.report import device_report
+from dwell.plans.ingest import IngestTables, run_ingest
 from dwell.session import new_output_dir
-from dwell.sources.tables import read_battery_samples, read_cursors, read_edges
+from dwell.sources.store import read_stored_detections
+from dwell.sources.tables import read_battery_samples, read_cursors, read_edges, read_wake_log
 
 CURSOR_COLUMNS = ["mac", "wake_id", "next_seq"]
 
@@ -81,3 +84,17 @@ def edges_to_uploads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     sent = staged.select("mac", "wake_id", F.col("sent_upto").alias("accepted"))
     _write_cursors(spark, sig.advance_cursors(cursors, sent), f"{root}/cursors")
     return staged.select("mac", "wake_id", "n_events", "body")
+
+
+def edges_to_report_job(spark: SparkSession, tables_dir: str,
+                        start: str = "2026-10-01 00:00:00", end: str = "2026-12-31 23:59:59") -> DataFrame:
+    """Sensor to dashboard: raw edges become clean events, uploads, stored readings and the device report.
+
+    Every wake cycle is uploaded whole, whether its events were sent before or
+    not. A rerun writes a table of its own, so readings are never stored twice.
+    """
+    events = sig.gaps_of(sig.wake_cycles(read_edges(spark, tables_dir)))
+    docs = sig.pack_uploads(events, sig.wake_battery(read_battery_samples(spark, tables_dir)))
+    tables = IngestTables(new_output_dir(spark, "edges_to_report"))
+    run_ingest(spark, sig.as_uploads(docs, read_wake_log(spark, tables_dir)), tables, "full")
+    return device_report(read_stored_detections(spark, tables.detections, str(start)[:10], str(end)[:10]), start, end)

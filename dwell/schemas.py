@@ -52,6 +52,12 @@ BATTERY_SAMPLES = StructType([
     StructField("adc", IntegerType(), False),
 ])
 
+WAKE_LOG = StructType([
+    StructField("wake_id", LongType(), False),
+    StructField("mac", StringType(), False),
+    StructField("started_at", TimestampNTZType(), False),
+])
+
 CONFIGS = StructType([
     StructField("device_id", LongType(), False),
     StructField("mac", StringType(), False),
@@ -71,6 +77,7 @@ TABLES = {
     "edges": EDGES,
     "cursors": CURSORS,
     "battery_samples": BATTERY_SAMPLES,
+    "wake_log": WAKE_LOG,
     "configs": CONFIGS,
 }
 

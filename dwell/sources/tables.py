@@ -42,5 +42,9 @@ def read_battery_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "battery_samples")
 
 
+def read_wake_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "wake_log")
+
+
 def read_configs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "configs")

@@ -58,7 +58,7 @@ def _watch(limit_us: int, delay_us: int):
         since = int(since[0]) if len(since) else None
         watermark = state.getCurrentWatermarkMs() * 1000
         clock = watermark + delay_us
-        for batch in batches:
+        for batch in filter(len, batches):  # a timer passes an empty one
             clock = max(clock, int(batch["ts_us"].max()))
             known = batch[batch["state"].isin([0, 1])]
             readings.update(zip(known["ts_us"].tolist(), (known["state"] == 1).tolist()))

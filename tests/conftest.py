@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLE_NAMES = ["detections", "uploads", "edges", "cursors", "battery_samples", "configs"]
+TABLE_NAMES = ["detections", "uploads", "edges", "cursors", "battery_samples", "wake_log", "configs"]
 
 
 def data_root() -> str:
