@@ -25,24 +25,30 @@ DEFAULT_SLICE_ROWS = 2_000_000
 
 SLICE = "_slice"
 
+# Rows are spread over the spans of this length (an hour, for seconds) in which a key has any.
+SPAN = 3600
+
 
 def assign_slices(df: DataFrame, keys: Sequence[str], order: Column,
                   target_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
     """Add ``_slice``, a non-decreasing function of ``order`` within each key.
 
     ``order`` must be numeric. Only keys with more than ``target_rows`` rows
-    are split, into ``ceil(n / target_rows)`` equal-width ranges of ``order``.
+    are split, into ranges as wide as ``target_rows`` rows are on average over
+    the spans in which the key is active. Gaps in its history or a single odd
+    value far away therefore cost an extra slice and do not widen the others.
     The per-key statistics are aggregated map-side first, and the table of
     hot keys has at most ``rows / target_rows`` entries, so it is broadcast;
     a shuffled join would leave all slices of a key in one task.
     """
     keys = list(keys)
     stats = (df.groupBy(*keys)
-             .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi")))
+             .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"),
+                  F.approx_count_distinct(F.floor(order / SPAN)).alias("_spans")))
+    active = F.least(F.col("_hi") - F.col("_lo") + 1, F.col("_spans") * SPAN)
     hot = (stats.where(F.col("_n") > F.lit(target_rows))
            .select(*keys, F.col("_lo").alias("_slice_lo"),
-                   ((F.col("_hi") - F.col("_lo") + F.lit(1)).cast("double")
-                    / F.ceil(F.col("_n") / F.lit(target_rows))).alias("_slice_width")))
+                   (active.cast("double") / F.ceil(F.col("_n") / F.lit(target_rows))).alias("_slice_width")))
     sliced = df.join(F.broadcast(hot), keys, "left")
     slice_id = F.coalesce(F.floor((order - F.col("_slice_lo")) / F.col("_slice_width")), F.lit(0)).cast("long")
     return sliced.withColumn(SLICE, slice_id).drop("_slice_lo", "_slice_width")

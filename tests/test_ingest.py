@@ -11,6 +11,7 @@ from conftest import assert_same_rows, rows_of, tables_dir
 
 from dwell import schemas
 from dwell.operators import ingest as ing
+from dwell.operators.verbatim import upload_events
 from dwell.plans.ingest import STORED_COLUMNS, IngestTables, read_load, run_ingest
 from dwell.session import new_output_dir
 from dwell.sources.tables import read_uploads
@@ -166,25 +167,29 @@ def test_golden_uploads(spark):
 
 
 def test_upload_events_reads_fields_as_sent(spark):
-    # A made-up body for the test.
-    body = json.dumps({"eventos": [{"mac": "ab", "bateria": "69", "estatus": True, "rssi": -50}, 5, None]})
-    df = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), body)], schemas.UPLOADS)
-    rows = [tuple(r) for r in ing.upload_events(df).orderBy("pos").collect()]
+    # Made-up bodies for the test, with numbers in unusual forms and a repeated key.
+    bodies = ['{"eventos": [{"mac": "ab", "bateria": "69", "estatus": true, "rssi": -50}, 5, null]}',
+              '{"eventos": [{"mac": "x", "mac": "\\ud800é", "bateria": 87.50, "estatus": 1e2, "tiempoEncendido": -0, "segundosExtra": {"a" : [1.0, null]}}]}',
+              '{"eventos": [{}]} x', '{"eventos": [NaN]}', "", '{"eventos": {}}']
+    df = spark.createDataFrame([(i, dt.datetime(2024, 1, 1), b) for i, b in enumerate(bodies)], schemas.UPLOADS)
+    rows = [tuple(r) for r in upload_events(df).orderBy("batch_id", "pos").collect()]
     assert rows == [
-        (1, 0, True, "ab", "69", "true", None, None),
-        (1, 1, False, None, None, None, None, None),
-        (1, 2, False, None, None, None, None, None),
+        (0, 0, True, "ab", "69", "true", None, None),
+        (0, 1, False, None, None, None, None, None),
+        (0, 2, False, None, None, None, None, None),
+        (1, 0, True, "\ufffdé", "87.50", "1e2", "-0", '{"a":[1.0,null]}'),
     ]
 
 
 def test_load_uploads_flags_unusable_bodies(spark):
     # Made-up bodies, some deliberately malformed, for the test.
     bodies = ['{"eventos":[1]}', '{"eventos":[]}', '{"eventos":{}}', '{"events":[1]}', '{"eventos":[1', "[1]",
-              '{"eventos":null}', ' {\n "eventos" : [ {}, {} ] }']
+              '{"eventos":null}', ' {\n "eventos" : [ {}, {} ] }', '{"eventos":[1]}{"eventos":[2]}', '{"eventos":[1]},null',
+              '{"eventos":[1],"eventos":[{"mac":"a","mac":"b"},2]}']
     df = spark.createDataFrame([(i, dt.datetime(2024, 1, 1), b) for i, b in enumerate(bodies)], schemas.UPLOADS)
     got = {r.batch_id: (r.valid, r.n_elements) for r in ing.upload_summary(ing.load_uploads(df)).collect()}
     assert got == {0: (True, 1), 1: (False, 0), 2: (False, 0), 3: (False, 0), 4: (False, 0), 5: (False, 0),
-                   6: (False, 0), 7: (True, 2)}
+                   6: (False, 0), 7: (True, 2), 8: (False, 0), 9: (False, 0), 10: (True, 2)}
 
 
 def test_contract_errors_ignore_the_stop_rule(spark):

@@ -14,6 +14,7 @@ from dwell import schemas
 from dwell.operators import battery, quality, rollups, sessions
 from dwell.operators import report as rep
 from dwell.operators.intervals import pair_intervals
+from dwell.operators.ordered import assign_slices
 from dwell.sources.tables import read_detections
 
 OPERATORS = {
@@ -34,6 +35,15 @@ def test_tiny_slices_change_nothing(spark, name):
     assert_same_rows(rows_of(op(det, target_rows=40)), rows_of(op(det, target_rows=10_000_000)))
 
 
+def test_an_odd_date_leaves_a_hot_device_in_many_slices(spark):
+    day = 20_000 * 86_400
+    times = [day + i * 30 for i in range(10_000)] + [day + 1000 * 365 * 86_400]
+    rows = spark.createDataFrame([("A", t) for t in times] + [("B", 1)], "mac string, t long")
+    sizes = {(r.mac, r._slice): r["count"] for r in assign_slices(rows, ["mac"], F.col("t"), 1000).groupBy("mac", "_slice").count().collect()}
+    assert 10 <= len(sizes) <= 14 and max(sizes.values()) <= 1200
+    assert sizes["B", 0] == 1
+
+
 def test_input_order_and_partitioning_change_nothing(spark):
     det = read_detections(spark, tables_dir("sf0.01"))
     shuffled = det.repartition(13).sortWithinPartitions("uptime_s")
