@@ -1,16 +1,19 @@
-"""Streaming jobs, run over a stored table replayed as landed files.
+"""Streaming jobs, run over a stored table replayed as a feed.
 
-Each job lands the table into a folder as files in arrival order, runs the
-streaming query until everything landed is processed, and returns what its
-sink holds. A far-future end-of-input row lets watermark-driven queries
-emit their last windows; on a live feed new data does that.
+Each job lands the table range by range in arrival order. After each landing the
+streaming query is started from its checkpoint and runs until all that has
+landed is processed, as after a stop. A far-future end-of-input row lets
+watermark-driven queries emit their last windows; on a live feed new data does
+that. The result is what the sink holds at the end.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from dwell import schemas
 from dwell.plans.ingest import STORED_COLUMNS, IngestTables
@@ -18,20 +21,12 @@ from dwell.session import new_output_dir
 from dwell.sources.tables import read_detections, read_edges, read_uploads
 from dwell.streaming import alerts, debounce, live, sinks
 from dwell.streaming.ingest import start_ingest
-from dwell.streaming.sources import land_end_marker, land_in_order, read_stream, with_end_flag
+from dwell.streaming.sources import in_ranges, land_end_marker, read_stream, with_end_flag
 
-LANDED_FILES = 4
+LANDINGS = 3
 DELAY = "6 days"
 
 
-def _land_detections(spark: SparkSession, tables_dir: str, root: str, end_marker: bool) -> DataFrame:
-    folder = f"{root}/landing"
-    land_in_order(read_detections(spark, tables_dir), folder, "id", LANDED_FILES)
-    if end_marker:
-        land_end_marker(spark, folder, schemas.DETECTIONS, "created_at")
-    return read_stream(spark, folder, with_end_flag(schemas.DETECTIONS), files_per_batch=2)
-
-
 @contextmanager
 def state_partitions(spark: SparkSession, partitions: int | None = None):
     """Start stateful queries with ``partitions`` state partitions.
@@ -50,60 +45,53 @@ def state_partitions(spark: SparkSession, partitions: int | None = None):
         spark.conf.set(key, before)
 
 
-def run_to_end(start) -> object:
-    """Start a query with an ``availableNow`` trigger and wait until it stops.
-
-    The trigger processes every landed file and then the batch that the
-    final watermark releases, so windows and buffered state are emitted.
-    """
-    query = start()
-    query.awaitTermination()
-    return query
+def replay(table: DataFrame, order_col: str, folder: str, start: Callable[[], StreamingQuery], end_marker: bool = False) -> None:
+    """Land ``table`` in ``folder`` part by part, each followed by a run of the query that ``start`` starts."""
+    spark = table.sparkSession
+    with state_partitions(spark):
+        for part in in_ranges(table, order_col, LANDINGS):
+            part.write.mode("append").parquet(folder)
+            start().awaitTermination()
+        if end_marker:
+            land_end_marker(spark, folder, table.schema, "created_at")
+            start().awaitTermination()
 
 
-def dropped_by_watermark(query) -> int:
-    """Rows the query's stateful operators dropped as later than the watermark."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
-            total += (op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict)
-                      else op.numRowsDroppedByWatermark)
-    return total
+def _replay_detections(spark: SparkSession, tables_dir: str, root: str, start: Callable[[DataFrame], StreamingQuery],
+                       end_marker: bool = False) -> None:
+    folder = f"{root}/landing"
+    replay(read_detections(spark, tables_dir), "id", folder,
+           lambda: start(read_stream(spark, folder, with_end_flag(schemas.DETECTIONS))), end_marker)
 
 
 def stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest uploads landing as files; returns the stored rows of all micro-batches."""
     root = new_output_dir(spark, "stream_ingest")
-    land_in_order(read_uploads(spark, tables_dir), f"{root}/landing", "batch_id", LANDED_FILES)
-    stream = read_stream(spark, f"{root}/landing", schemas.UPLOADS, files_per_batch=2)
     tables = IngestTables(f"{root}/tables")
-    start_ingest(spark, stream, tables, f"{root}/checkpoint").awaitTermination()
+    replay(read_uploads(spark, tables_dir), "batch_id", f"{root}/landing", lambda: start_ingest(
+        spark, read_stream(spark, f"{root}/landing", schemas.UPLOADS), tables, f"{root}/checkpoint"))
     return spark.read.parquet(tables.detections).select(*STORED_COLUMNS)
 
 
 def live_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest state and battery per device, upserted into a keyed table as readings stream."""
     root = new_output_dir(spark, "live_status")
-    stream = _land_detections(spark, tables_dir, root, end_marker=False)
-    path = f"{root}/status"
-    with state_partitions(spark):
-        query = (live.live_status(stream).writeStream.outputMode("update")
-                 .foreachBatch(lambda batch, epoch: sinks.upsert_batch(batch, epoch, path))
-                 .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    return sinks.read_keyed(spark, path, ["mac"])
+    _replay_detections(spark, tables_dir, root, lambda stream: live.start_table(
+        live.live_status(stream), f"{root}/status", f"{root}/checkpoint"))
+    return sinks.read_keyed(spark, f"{root}/status", ["mac"])
 
 
 def _run_intervals(spark: SparkSession, tables_dir: str, root: str) -> str:
-    stream = _land_detections(spark, tables_dir, root, end_marker=True)
-    path = f"{root}/intervals"
-    with state_partitions(spark):
-        query = run_to_end(lambda: live.live_intervals(stream, DELAY).writeStream.format("parquet")
-                           .outputMode("append").option("checkpointLocation", f"{root}/checkpoint")
-                           .trigger(availableNow=True).start(path))
-    spark.createDataFrame([(dropped_by_watermark(query),)], "dropped_late bigint") \
-        .write.mode("overwrite").parquet(f"{root}/late_rows")
-    return path
+    runs = []
+
+    def start(stream: DataFrame) -> StreamingQuery:
+        runs.append(live.start_log(live.live_intervals(stream, DELAY), f"{root}/intervals", f"{root}/checkpoint"))
+        return runs[-1]
+
+    _replay_detections(spark, tables_dir, root, start, end_marker=True)
+    for query in runs:
+        sinks.record_late_rows(query, f"{root}/late_rows")
+    return f"{root}/intervals"
 
 
 def live_intervals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,58 +104,39 @@ def live_open_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running totals per device over the live pairing, upserted into a keyed table."""
     root = new_output_dir(spark, "live_open_totals")
     intervals = _run_intervals(spark, tables_dir, root)
-    schema = spark.read.parquet(intervals).schema
-    path = f"{root}/totals"
+    stream = spark.readStream.schema(spark.read.parquet(intervals).schema).parquet(intervals)
     with state_partitions(spark):
-        query = (live.open_totals(spark.readStream.schema(schema).parquet(intervals))
-                 .writeStream.outputMode("update")
-                 .foreachBatch(lambda batch, epoch: sinks.upsert_batch(batch, epoch, path))
-                 .option("checkpointLocation", f"{root}/totals_checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    return sinks.read_keyed(spark, path, ["mac"])
+        live.start_table(live.open_totals(stream), f"{root}/totals", f"{root}/totals_checkpoint").awaitTermination()
+    return sinks.read_keyed(spark, f"{root}/totals", ["mac"])
 
 
 def live_debounce_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Debounced edges from an edge stream, keeping per-wake-cycle state."""
     root = new_output_dir(spark, "live_debounce")
-    land_in_order(read_edges(spark, tables_dir), f"{root}/landing", "seq", 4)
-    stream = read_stream(spark, f"{root}/landing", schemas.EDGES, files_per_batch=1)
-    path = f"{root}/accepted"
-    with state_partitions(spark):
-        query = (debounce.live_debounce(stream, idle_timeout_ms=None).writeStream.format("parquet")
-                 .outputMode("append").option("checkpointLocation", f"{root}/checkpoint")
-                 .trigger(availableNow=True).start(path))
-    query.awaitTermination()
-    return spark.read.parquet(path)
+    replay(read_edges(spark, tables_dir), "seq", f"{root}/landing", lambda: live.start_log(
+        debounce.live_debounce(read_stream(spark, f"{root}/landing", schemas.EDGES)), f"{root}/accepted", f"{root}/checkpoint"))
+    return spark.read.parquet(f"{root}/accepted")
 
 
 def stream_daily_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar-day counts per device, each window emitted once after the allowance."""
     root = new_output_dir(spark, "stream_daily_counts")
-    stream = _land_detections(spark, tables_dir, root, end_marker=True)
-    path = f"{root}/daily"
-    with state_partitions(spark):
-        run_to_end(lambda: live.daily_counts(stream, DELAY).writeStream.format("parquet").outputMode("append")
-                   .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start(path))
-    return spark.read.parquet(path)
+    _replay_detections(spark, tables_dir, root, lambda stream: live.start_log(
+        live.daily_counts(stream, DELAY), f"{root}/daily", f"{root}/checkpoint"), end_marker=True)
+    return spark.read.parquet(f"{root}/daily")
 
 
 def stream_sessions_job(spark: SparkSession, tables_dir: str, gap_s: int = 60) -> DataFrame:
     """Activity bursts from the stream of readings, as session windows."""
     root = new_output_dir(spark, "stream_sessions")
-    stream = _land_detections(spark, tables_dir, root, end_marker=True)
-    path = f"{root}/sessions"
-    with state_partitions(spark):
-        run_to_end(lambda: live.sessions(stream, gap_s, DELAY).writeStream.format("parquet").outputMode("append")
-                   .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start(path))
-    return spark.read.parquet(path)
+    _replay_detections(spark, tables_dir, root, lambda stream: live.start_log(
+        live.sessions(stream, gap_s, DELAY), f"{root}/sessions", f"{root}/checkpoint"), end_marker=True)
+    return spark.read.parquet(f"{root}/sessions")
 
 
 def live_open_alerts_job(spark: SparkSession, tables_dir: str, limit_s: int = alerts.LIMIT_S) -> DataFrame:
     """Doors left open for longer than ``limit_s``, alerted as soon as any device reports a later reading."""
     root = new_output_dir(spark, "live_open_alerts")
-    stream = _land_detections(spark, tables_dir, root, end_marker=False)
-    with state_partitions(spark):
-        query = alerts.start_open_alerts(stream, f"{root}/alerts", f"{root}/checkpoint", limit_s)
-    query.awaitTermination()
+    _replay_detections(spark, tables_dir, root, lambda stream: alerts.start_open_alerts(
+        stream, f"{root}/alerts", f"{root}/checkpoint", limit_s))
     return alerts.read_open_alerts(spark, f"{root}/alerts")

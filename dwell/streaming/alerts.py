@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dwell.streaming import sinks
+from dwell.streaming.live import start_table
 from dwell.streaming.sources import event_time
 
 # The state functions run in Python workers: ship their code with the task
@@ -98,14 +99,8 @@ def open_alerts(stream: DataFrame, limit_s: int = LIMIT_S, delay_days: int = DEL
 
 def start_open_alerts(stream: DataFrame, path: str, checkpoint: str, limit_s: int = LIMIT_S, delay_days: int = DELAY_DAYS,
                       **trigger) -> StreamingQuery:
-    """Keep the alert table at ``path`` up to date.
-
-    Started again with the same ``checkpoint``, the query goes on where it
-    stopped; a micro-batch that is repeated replaces its own changes.
-    """
-    return (open_alerts(stream, limit_s, delay_days).writeStream.outputMode("update")
-            .foreachBatch(lambda batch, epoch: sinks.upsert_batch(batch, epoch, path))
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+    """Keep the alert table at ``path`` up to date; see :func:`dwell.streaming.live.start_table`."""
+    return start_table(open_alerts(stream, limit_s, delay_days), path, checkpoint, **trigger)
 
 
 def read_open_alerts(spark: SparkSession, path: str) -> DataFrame:

@@ -1,10 +1,15 @@
 """Debounce of switch edges as they stream in.
 
-State per wake cycle is four numbers: the highest seq handled, the time and
-level of the last accepted edge and the count accepted. Each micro-batch's
+State per wake cycle is the highest seq handled, the time and level of the last
+accepted edge, the count accepted and the newest event time. Each micro-batch's
 edges are sorted by (seq, t_ms) and folded on from that state, so the result
 equals the batch fold whatever the batching. Repeats of handled edges are
-ignored; state of an idle wake cycle expires after ``idle_timeout``.
+ignored.
+
+State can expire by event time, where the edges carry one: a wake cycle is
+forgotten once the watermark lies ``idle`` behind its last edge. A copy that
+comes even later is behind the watermark and dropped, so it cannot start the
+cycle anew.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from dwell.operators.signal import CAP, MIN_GAP_MS
@@ -24,23 +30,21 @@ from dwell.operators.signal import CAP, MIN_GAP_MS
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 OUTPUT_SCHEMA = "mac string, wake_id bigint, seq bigint, src_seq bigint, t_ms bigint, level int"
-STATE_SCHEMA = "max_seq bigint, last_t bigint, last_level int, accepted int"
+STATE_SCHEMA = "max_seq bigint, last_t bigint, last_level int, accepted int, newest bigint"
 
 
-def _fold(min_gap_ms: int, cap: int, idle_timeout_ms: int):
+def _fold(min_gap_ms: int, cap: int, idle_ms: int | None):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        if state.exists:
-            max_seq, last_t, last_level, accepted = state.get
-        else:
-            max_seq, last_t, last_level, accepted = -1, None, None, 0
+        max_seq, last_t, last_level, accepted, newest = state.get if state.exists else (-1, None, None, 0, 0)
         frames = [b for b in batches if len(b)]
         out = []
         if frames:
-            edges = (pd.concat(frames, ignore_index=True)
-                     .sort_values(["seq", "t_ms"]).drop_duplicates("seq"))
+            edges = pd.concat(frames, ignore_index=True)
+            newest = max(newest, int(edges["event_ms"].max()))
+            edges = edges.sort_values(["seq", "t_ms"]).drop_duplicates("seq")
             for seq, t_ms, level in zip(edges["seq"].to_numpy(), edges["t_ms"].to_numpy(), edges["level"].to_numpy()):
                 seq, t_ms, level = int(seq), int(t_ms), int(level)
                 if seq <= max_seq:
@@ -49,24 +53,26 @@ def _fold(min_gap_ms: int, cap: int, idle_timeout_ms: int):
                 if last_t is None or (accepted < cap and t_ms - last_t >= min_gap_ms and level != last_level):
                     out.append((key[0], key[1], accepted, seq, t_ms, level))
                     last_t, last_level, accepted = t_ms, level, accepted + 1
-        state.update((max_seq, last_t, last_level, accepted))
-        if idle_timeout_ms is not None:
-            state.setTimeoutDuration(idle_timeout_ms)
+        state.update((max_seq, last_t, last_level, accepted, newest))
+        if idle_ms is not None:
+            state.setTimeoutTimestamp(max(newest + idle_ms, state.getCurrentWatermarkMs() + 1))
         if out:
             yield pd.DataFrame(out, columns=["mac", "wake_id", "seq", "src_seq", "t_ms", "level"])
     return step
 
 
-def live_debounce(edges: DataFrame, min_gap_ms: int = MIN_GAP_MS, cap: int = CAP,
-                  idle_timeout_ms: int | None = 3_600_000) -> DataFrame:
+def live_debounce(edges: DataFrame, min_gap_ms: int = MIN_GAP_MS, cap: int = CAP, idle_ms: int | None = None) -> DataFrame:
     """Accepted edges as they are accepted (append).
 
-    With ``idle_timeout_ms`` a wake cycle's state expires after that long
-    without edges (for a continuously running query). ``None`` keeps the
-    four-number state of every wake cycle, which a finite run with an
-    ``availableNow`` trigger needs, since processing-time timeouts keep such
-    a query from ever finishing.
+    ``idle_ms``, longer than any pause within a wake cycle, lets state expire.
+    The edges then need a column ``event_ts`` with a watermark, such as the
+    logged start of the wake cycle plus ``t_ms``. Without it the state of every
+    wake cycle, five numbers, is kept.
     """
-    timeout = GroupStateTimeout.NoTimeout if idle_timeout_ms is None else GroupStateTimeout.ProcessingTimeTimeout
-    return edges.select("mac", "wake_id", "seq", "t_ms", "level").groupBy("mac", "wake_id").applyInPandasWithState(
-        _fold(min_gap_ms, cap, idle_timeout_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append", timeout)
+    columns = ["mac", "wake_id", "seq", "t_ms", "level"]
+    if idle_ms is None:
+        rows, timeout = edges.select(*columns, F.lit(0).cast("long").alias("event_ms")), GroupStateTimeout.NoTimeout
+    else:
+        rows, timeout = edges.select(*columns, "event_ts", F.unix_millis("event_ts").alias("event_ms")), GroupStateTimeout.EventTimeTimeout
+    return rows.groupBy("mac", "wake_id").applyInPandasWithState(
+        _fold(min_gap_ms, cap, idle_ms), OUTPUT_SCHEMA, STATE_SCHEMA, "append", timeout)

@@ -5,7 +5,10 @@ device and processed in event-time order only once the watermark has
 passed them, because a late-arriving closing can still be the earliest one
 for an opening. Within the lateness allowance this equals the batch pairing
 with no end bound; rows behind the watermark are dropped by Spark and
-counted in the query progress (``numRowsDroppedByWatermark``).
+counted (see ``sinks.record_late_rows``).
+
+The ``start_`` functions take a checkpoint folder. A query started again with
+the same one goes on where it stopped.
 """
 
 from __future__ import annotations
@@ -18,8 +21,10 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from dwell.streaming import sinks
 from dwell.streaming.sources import drop_end_marker, event_time
 
 # The state functions run in Python workers: ship their code with the task
@@ -129,3 +134,16 @@ def sessions(stream: DataFrame, gap_s: int = 60, delay: str = "6 days") -> DataF
         F.count(F.lit(1)).alias("readings"),
         F.count_if(F.col("state") == 1).alias("opens"))
     return agg.select("mac", "session_start", "session_end", "readings", "opens")
+
+
+def start_table(updates: DataFrame, path: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Keep a keyed table at ``path`` up to date with the newest row of each key."""
+    return (updates.writeStream.outputMode("update")
+            .foreachBatch(lambda batch, epoch: sinks.upsert_batch(batch, epoch, path))
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+
+
+def start_log(rows: DataFrame, path: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Append each finished row once to Parquet files at ``path``."""
+    return (rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start(path))

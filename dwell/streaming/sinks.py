@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 BATCH = "batch_id_"
 
@@ -33,3 +34,16 @@ def read_keyed(spark: SparkSession, path: str, keys: Sequence[str], schema: str
     values = [c for c in log.columns if c not in keys and c != BATCH]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def record_late_rows(query: StreamingQuery, path: str) -> None:
+    """Store how many rows each micro-batch dropped as later than the watermark.
+
+    A query remembers its last batches (100 unless
+    ``spark.sql.streaming.numRecentProgressUpdates`` says otherwise), so a query that runs
+    on is recorded at least that often. Recording a batch again changes nothing.
+    """
+    dropped = [(p.batchId, sum(op.numRowsDroppedByWatermark for op in p.stateOperators)) for p in query.recentProgress]
+    if dropped:
+        log = SparkSession.active().createDataFrame(dropped, f"{BATCH} long, dropped_late long").groupBy(BATCH).agg(F.sum("dropped_late").alias("dropped_late"))
+        log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
@@ -22,25 +24,20 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType, files_per_
     return reader.parquet(folder)
 
 
-def land_in_order(df: DataFrame, folder: str, order_col: str, files: int) -> None:
-    """Write ``df`` into ``folder`` as ``files`` files in ``order_col`` order.
+def in_ranges(df: DataFrame, order_col: str, parts: int) -> Iterator[DataFrame]:
+    """``df`` as ``parts`` tables in the order of a whole-number column, of equal width in it.
 
-    Files are written one after another, so a file stream reading the folder
-    sees the rows in order across micro-batches. Used to replay a stored
-    table through a streaming job.
+    Landing one after another replays a stored table as a feed. Each part is
+    written by as many tasks as hold rows of it.
     """
     bounds = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
     if bounds["lo"] is None:
-        df.limit(0).write.mode("append").parquet(folder)
+        yield df.limit(0)
         return
-    lo, hi = bounds["lo"], bounds["hi"]
-    width = (hi - lo + 1) / files
-    for i in range(files):
-        low = F.lit(lo) + F.lit(width * i)
-        chunk = df.where(F.col(order_col) >= low)
-        if i < files - 1:
-            chunk = chunk.where(F.col(order_col) < F.lit(lo) + F.lit(width * (i + 1)))
-        chunk.coalesce(1).write.mode("append").parquet(folder)
+    lo, width = bounds["lo"], bounds["hi"] - bounds["lo"] + 1
+    edges = [lo + width * i // parts for i in range(parts + 1)]
+    for low, high in zip(edges[:-1], edges[1:]):
+        yield df.where((F.col(order_col) >= low) & (F.col(order_col) < high))
 
 
 def land_end_marker(spark: SparkSession, folder: str, schema: StructType, time_col: str) -> None:

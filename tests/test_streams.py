@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from conftest import assert_same_rows, rows_of, tables_dir
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from dwell import schemas
 from dwell.operators import ingest as ing
@@ -15,14 +18,16 @@ from dwell.session import new_output_dir
 from dwell.sources.tables import read_detections, read_edges, read_uploads
 from dwell.streaming.debounce import live_debounce
 from dwell.streaming.ingest import start_ingest
-from dwell.streaming.sources import land_in_order, read_stream
+from dwell.streaming.live import live_intervals, start_log
+from dwell.streaming.sinks import record_late_rows
+from dwell.streaming.sources import read_stream, with_end_flag
 
 
 def test_stream_ingest_survives_a_restart(spark):
     d = tables_dir("sf0.001")
     uploads = read_uploads(spark, d)
     root = new_output_dir(spark, "test_stream_ingest")
-    land_in_order(uploads.where(F.col("batch_id") < 300), f"{root}/landing", "batch_id", 3)
+    uploads.where(F.col("batch_id") < 300).repartition(3).write.parquet(f"{root}/landing")
     tables = IngestTables(f"{root}/tables")
 
     def run():
@@ -30,7 +35,7 @@ def test_stream_ingest_survives_a_restart(spark):
         start_ingest(spark, stream, tables, f"{root}/checkpoint").awaitTermination()
 
     run()
-    land_in_order(uploads.where(F.col("batch_id") >= 300), f"{root}/landing", "batch_id", 3)
+    uploads.where(F.col("batch_id") >= 300).repartition(3).write.mode("append").parquet(f"{root}/landing")
     run()
     run()  # nothing new: a third run changes nothing
     got = rows_of(spark.read.parquet(tables.detections).select(*STORED_COLUMNS))
@@ -42,14 +47,45 @@ def test_stream_ingest_survives_a_restart(spark):
 
 def test_live_debounce_equals_batch(spark):
     d = tables_dir("sf0.001")
-    edges = read_edges(spark, d)
-    root = new_output_dir(spark, "test_live_debounce")
-    land_in_order(edges, f"{root}/landing", "seq", 3)
-    stream = read_stream(spark, f"{root}/landing", schemas.EDGES, files_per_batch=1)
-    query = (live_debounce(stream, idle_timeout_ms=None).writeStream.format("parquet")
-             .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start(f"{root}/out"))
-    query.awaitTermination()
-    assert_same_rows(rows_of(spark.read.parquet(f"{root}/out")), rows_of(sig.debounce(edges)))
+    assert_same_rows(rows_of(streams.live_debounce_job(spark, d)), rows_of(sig.debounce(read_edges(spark, d))))
+
+
+def test_a_copy_behind_the_watermark_does_not_start_an_expired_wake_cycle_anew(spark):
+    root = new_output_dir(spark, "test_debounce_expiry")
+    schema = StructType([*schemas.EDGES.fields, StructField("at", TimestampType())])
+    noon = dt.datetime(2026, 12, 5, 12)
+
+    def run(*edges):
+        rows = [(mac, 1, seq, 1000 * seq, seq % 2, noon + dt.timedelta(minutes=minute)) for mac, seq, minute in edges]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        stream = read_stream(spark, f"{root}/landing", schema).withColumnRenamed("at", "event_ts").withWatermark("event_ts", "10 minutes")
+        with streams.state_partitions(spark, 2):
+            query = start_log(live_debounce(stream, idle_ms=3_600_000), f"{root}/out", f"{root}/checkpoint")
+            query.awaitTermination()
+        record_late_rows(query, f"{root}/late")
+        return sorted((r.mac, r.src_seq) for r in spark.read.parquet(f"{root}/out").collect()), query.lastProgress.stateOperators[0].numRowsTotal
+
+    assert run(("A", 0, 0), ("A", 1, 1)) == ([("A", 0), ("A", 1)], 1)
+    assert run(("B", 0, 120)) == ([("A", 0), ("A", 1), ("B", 0)], 1)  # A has expired
+    assert run(("A", 0, 0), ("B", 1, 121)) == ([("A", 0), ("A", 1), ("B", 0), ("B", 1)], 1)
+    assert spark.read.parquet(f"{root}/late").agg(F.sum("dropped_late")).first()[0] == 1
+
+
+def test_late_rows_of_all_runs_are_counted(spark):
+    root = new_output_dir(spark, "test_late_rows")
+    t0 = dt.datetime(2026, 12, 5)
+    days = [(0, 1), (30, 0), (1, 0), (60, 1), (2, 1), (3, 1)]  # the third, fifth and sixth come over six days late
+    for i, (day, state) in enumerate(days):
+        at = t0 + dt.timedelta(days=day)
+        spark.createDataFrame([(i, at, at, "A", state, 50, 7)], schemas.DETECTIONS).write.mode("append").parquet(f"{root}/landing")
+        stream = read_stream(spark, f"{root}/landing", with_end_flag(schemas.DETECTIONS))
+        with streams.state_partitions(spark, 2):
+            query = start_log(live_intervals(stream), f"{root}/intervals", f"{root}/checkpoint")
+            query.awaitTermination()
+        record_late_rows(query, f"{root}/late")
+        record_late_rows(query, f"{root}/late")  # again: changes nothing
+    assert spark.read.parquet(f"{root}/late").agg(F.sum("dropped_late")).first()[0] == 3
+    assert [(r.id, r.duration_s) for r in spark.read.parquet(f"{root}/intervals").collect()] == [(0, 30 * 86400)]
 
 
 def test_stream_sessions_equal_batch(spark):
