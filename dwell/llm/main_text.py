@@ -40,8 +40,12 @@ OUTSIDE = {"nav", "footer", "aside", "menu", "dialog", "button", "label", "field
 _OUTSIDE_WORD = (r"(?:ads?|advert[a-z0-9]*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|gdpr|masthead|menu|modal|nav[a-z0-9]*|newsletter|"
                  r"notices?|overlay|pagination|popup|promo[a-z0-9]*|related|replies|respond|share|sharing|sidebar|social|sponsor[a-z0-9]*|subscribe|toolbar|widget)")
 _PLACE_WORD = r"(?:area|bar|bottom|box|buttons|left|links|list|main|page|post|posts|primary|right|secondary|section|site|top|\d+)"
-#: Names that speak against all within: whole names of such words and words of place, as in site-footer but not in has-sidebar.
-OUTSIDE_NAME = re.compile(rf"(?:^|\s)(?:{_PLACE_WORD}[_-]+)*{_OUTSIDE_WORD}(?:[_-]+(?:{_OUTSIDE_WORD}|{_PLACE_WORD}))*(?=$|\s)", re.I)
+#: Words that speak against an element wherever they stand in its name, unless another says that the name tells a state, as in has-sidebar.
+_TELLING = r"(?:ads?|adsby[a-z]*|advert[a-z0-9]*|comments?|consent|cookies?|disqus|footer|gdpr|newsletter|notices?|related|sidebar|sponsor[a-z0-9]*|subscribe)"
+_STATE = r"(?:closed|disabled|enabled|free|has|have|hide|is|no|not|off|on|open|show|supports?|with|without)"
+#: Names that speak against all within: made of such words and words of place, or with a telling word.
+OUTSIDE_NAME = re.compile(rf"""(?:^|\s)(?:(?:{_PLACE_WORD}[_-]+)*{_OUTSIDE_WORD}(?:[_-]+(?:{_OUTSIDE_WORD}|{_PLACE_WORD}))*(?=$|\s)
+    |(?!(?:[^\s_-]*[_-]+)*{_STATE}(?=$|[\s_-]))(?:[^\s_-]*[_-]+)*{_TELLING}(?=$|[\s_-]))""", re.I | re.X)
 INSIDE = {"article", "main"}
 INSIDE_NAME = re.compile(r"(?:^|[\s_-])(?:article|content|entry|post|story|main)(?=$|[\s_-])", re.I)
 
@@ -50,6 +54,8 @@ GAIN_INSIDE, LOSS_OUTSIDE, GAIN_HEADING, LOSS_LINKS, START = 4.0, 12.0, 1.0, 5.0
 LOSS_NAME, LOSS_FORM = 6.5, 6.5
 #: Characters without links up to which a form counts in full; one around a whole page hardly counts.
 FORM_SIZE = 400
+#: A name counts less where all within has more characters without links than this and nearly all of the page.
+NAME_SIZE, NAME_SHARE = 1000, 0.75
 NEIGHBOURS, SAME_ELEMENT = 0.5, 1.0
 
 
@@ -61,6 +67,7 @@ class Block:
     around: float
     heading: bool
     form: int = 0
+    named: int = 0
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -69,33 +76,40 @@ class Block:
         return START + self.around + GAIN_HEADING * self.heading + math.log1p(size / 20) - LOSS_LINKS * self.linked / size
 
 
-def _around(tag: str, attributes: str, outer: float) -> float:
-    """The gain within an element: some elements are always outside the article, a name can be outweighed."""
+def _around(tag: str, attributes: str, outer: float, named: bool) -> tuple[float, bool]:
+    """The gain within an element, and whether its name speaks against it.
+
+    Some elements are always outside the article; a name can be outweighed.
+    """
     if outer <= -LOSS_OUTSIDE:
-        return outer
+        return outer, False
     if tag in OUTSIDE or tag == "header" and outer <= 0:
-        return -LOSS_OUTSIDE
+        return -LOSS_OUTSIDE, False
     names = " ".join(filter(None, (x for m in _NAMES.finditer(attributes) for x in m.groups()))) if attributes else ""
     if names and tag not in ("html", "body") and OUTSIDE_NAME.search(names):
-        return min(outer, -LOSS_NAME)
-    if tag in INSIDE or names and outer >= 0 and INSIDE_NAME.search(names):
-        return min(outer + GAIN_INSIDE, GAIN_INSIDE)
-    return outer
+        return min(outer, 0.0), True
+    if tag in INSIDE or names and not named and INSIDE_NAME.search(names):
+        return min(outer + GAIN_INSIDE, GAIN_INSIDE), False
+    return outer, False
 
 
 def text_blocks(page: str) -> list[Block]:
     """All blocks with visible text, in page order."""
     blocks: list[Block] = []
-    stack: list[tuple[str, int, float, int]] = [("", 0, 0.0, 0)]
+    stack: list[tuple[str, int, float, int, int]] = [("", 0, 0.0, 0, 0)]
     current, elements, links, at, n = None, 0, 0, 0, len(page)
+    tags_end = page.rfind(">") + 1
+    if (comment := page.find("<!--", tags_end)) >= 0:
+        n = comment
     while at < n:
-        found = _TAG.search(page, at)
+        # Behind the last tag, each "<" would be searched to the end of the page.
+        found = _TAG.search(page, at) if at < tags_end else None
         text = page[at : found.start() if found else n]
         if text and not text.isspace():
             if current is None:
-                tag, element, around, form = stack[-1]
+                tag, element, around, form, named = stack[-1]
                 parent = stack[-2][1] if len(stack) > 1 and tag in SELF_CLOSING | {"h1", "h2", "h3", "h4", "h5", "h6"} else element
-                current = Block(parent, around, tag[:1] == "h" and tag[1:].isdigit(), form)
+                current = Block(parent, around, tag[:1] == "h" and tag[1:].isdigit(), form, named)
                 blocks.append(current)
             current.parts.append(text)
             current.linked += len(text) if links else 0
@@ -128,11 +142,19 @@ def text_blocks(page: str) -> list[Block]:
                 if stack[-1][0] == "p" or stack[-1][0] == tag and tag in SELF_CLOSING:
                     stack.pop()
                 elements += 1
-                stack.append((tag, elements, _around(tag, attributes, stack[-1][2]), elements if tag == "form" else stack[-1][3]))
-    sizes = Counter()
+                _, _, outer, form, named = stack[-1]
+                around, against = _around(tag, attributes, outer, named > 0)
+                stack.append((tag, elements, around, elements if tag == "form" else form, named or elements * against))
+    sizes, named_sizes = Counter(), Counter()
     for block in blocks:
-        sizes[block.form] += sum(map(len, block.parts)) - block.linked
+        size = sum(map(len, block.parts)) - block.linked
+        sizes[block.form] += size
+        named_sizes[block.named] += size
+    total = max(sum(named_sizes.values()), 1)
     for block in blocks:
+        if block.named:
+            size = named_sizes[block.named]
+            block.around -= LOSS_NAME * (1.0 if size <= NAME_SIZE else min(1.0, (1 - size / total) / (1 - NAME_SHARE)))
         if block.form:
             block.around -= LOSS_FORM * min(1.0, FORM_SIZE / max(sizes[block.form], 1))
     return blocks

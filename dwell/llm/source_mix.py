@@ -84,7 +84,8 @@ def _slots(targets: DataFrame, seed: int) -> DataFrame:
     n_shards = F.ceil(F.sum("n_slots").over(W.partitionBy()) / SHARD_SLOTS)
     streams = streams.withColumn("before", before).withColumn("n_shards", n_shards)
     groups = streams.withColumn("group", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n_slots") - 1) / CHUNK_ROWS))))
-    groups = groups.repartition("stream", "group")
+    # A group is one row that unfolds to many, so its number of partitions is set rather than left to its size.
+    groups = groups.repartition(int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions")), "stream", "group")
     last = F.least(F.col("n_slots"), (F.col("group") + 1) * CHUNK_ROWS) - 1
     slots = groups.withColumn("nth", F.explode(F.sequence(F.col("group") * CHUNK_ROWS, last)))
     slots = slots.withColumn("draw", F.xxhash64(F.lit(seed), "stream", "nth"))
@@ -149,12 +150,11 @@ def mix_texts(docs: DataFrame, seed: int = 17) -> DataFrame:
     plan = plan_mix(docs, seed=seed).filter("taken > 0").select(key(F.col("row")), "pieces")
     kept = [c for c in docs.columns if c not in PLACE]
     # Equal rows have a plan each, so one of them serves for all.
-    rows = docs.select(*kept, key(F.xxhash64(F.coalesce("text", F.lit(""))))).dropDuplicates(["_key"]).join(plan, "_key")
-    words = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
+    rows = docs.select(F.struct(*kept).alias("doc"), key(F.xxhash64(F.coalesce("text", F.lit(""))))).dropDuplicates(["_key"]).join(plan, "_key")
+    words = F.regexp_extract_all("doc.text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
     cut = lambda of, p: F.array_join(F.slice(of, (p["first"] + 1).cast("int"), (p["end"] - p["first"]).cast("int")), "")
     # The outer transform splits the text once for all of its pieces.
     pieces = F.transform(F.array(words), lambda of: F.transform("pieces", lambda p: F.struct(*[p[c].alias(c) for c in PLACE], cut(of, p).alias("text"))))
-    mixed = rows.withColumn("_piece", F.explode(F.flatten(pieces))).withColumn("text", F.col("_piece.text"))
-    if "n_chars" in kept:
-        mixed = mixed.withColumn("n_chars", F.length("text").cast("long"))
-    return mixed.select(*kept, *[F.col(f"_piece.{c}").alias(c) for c in PLACE]).orderBy(*PLACE)
+    mixed = rows.select("doc", F.explode(F.flatten(pieces)).alias("piece"))
+    new = {"text": F.col("piece.text"), "n_chars": F.length("piece.text").cast("long")}
+    return mixed.select(*[new.get(c, F.col("doc")[c]).alias(c) for c in kept], *[F.col("piece")[c].alias(c) for c in PLACE]).orderBy(*PLACE)

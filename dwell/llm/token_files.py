@@ -69,7 +69,8 @@ class WordTokenizer:
                 self._encode(group)
 
     def _ids(self, words: list[str]) -> list[bytes]:
-        stems = [stem if (stem := word.rstrip(_MARKS)).isalpha() else "" for word in words]
+        # Lower case must stay letters: that of İ ends in a mark, which the tokenizer joins to what follows.
+        stems = [stem if (stem := word.rstrip(_MARKS)).lower().isalpha() else "" for word in words]
         rests = [word[len(stem) :] for stem, word in zip(stems, words)]
         self._encode([stem for stem in set(stems) if stem not in self.known], together=64)
         self._encode([rest for rest in set(rests) if rest not in self.known])

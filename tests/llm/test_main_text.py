@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -48,6 +49,24 @@ def test_names_and_forms_around_an_article(start, end):
     assert main_text(f"<body>{start}{''.join(f'<p>{t}</p>' for t in text)}{menu}{end}</body>") == "\n".join(text)
 
 
+@pytest.mark.parametrize("name", [
+    "reader-comments", "user-comments", "article-comments", "comment-body", "comment-thread", "ad-container", "ad-slot", "google-ad", "newsletter-signup",
+    "cookie-message", "alert-notice", "footer-widgets", "related-articles", "adsbygoogle", "comments"])
+@pytest.mark.parametrize("start, end", [("<div>", "</div>"), ("<article>", "</article>")])
+def test_named_parts_go_inside_and_behind_an_article(name, start, end):
+    text = [(LONG * 4).strip()] * 5
+    article = "".join(f"<p>{t}</p>" for t in text)
+    extra = f"<div class='x {name}'><p>{LONG * 4}</p><p>{LONG}</p></div>"
+    assert main_text(f"<body>{start}{article}{end}{extra}</body>") == main_text(f"<body>{start}{article}{extra}{end}</body>") == "\n".join(text)
+
+
+@pytest.mark.parametrize("page", ["<a " * 300_000, "<article>" + f"<p>{LONG}</p><p><a href='/'>{LONG}</a></p>" * 20_000, "<p>a</p>" + "<!-- " * 200_000])
+def test_time_grows_with_the_page(page):
+    begin = time.perf_counter()
+    main_text(page)
+    assert time.perf_counter() - begin < 20
+
+
 def test_odd_pages(spark):
     rows = [(1, "u", None), (2, None, ""), (None, "u", "<"), (3, "u", "<p a='"), (4, "u", "<script>" + "x" * 100_000), (5, "u", "<article>" + "<div>" * 3000 + LONG),
             (6, "u", "<article><p>" + "long " * 100_000), (6, "u", "<article>é")]

@@ -15,8 +15,9 @@ def test_decisions_take_effect(spark, tmp_path):
     texts = [text(90) for _ in range(60)]
     item = text(12)
     rows = [(i, t) for i, t in enumerate(texts)] + [(100, texts[0] + " more"), (101, text(80).replace(" ", "%%% ")), (102, text(60) + " " + item), (103, ""), (104, None)]
-    schema = "doc_id long, text string, lang string, source string, n_chars long"
-    spark.createDataFrame([(i, t, "en", "ab"[i % 2], len(t or "")) for i, t in rows], schema).write.parquet(f"{tmp_path}/documents.parquet")
+    # Further columns have names that the stages use themselves.
+    schema = "doc_id long, text string, lang string, source string, n_chars long, _id string, pieces int, doc long"
+    spark.createDataFrame([(i, t, "en", "ab"[i % 2], len(t or ""), "x", 1, i) for i, t in rows], schema).write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
     gone = [{101, 103, 104}, {100}, {102}]

@@ -36,7 +36,7 @@ def test_files_hold_the_tokenizers_ids(spark, monkeypatch, tmp_path):
     from tokenizers import Tokenizer
 
     rng = random.Random(8)
-    odd = ["don't", "Été,", "éx", "x y", "—.", "a1b2", "...***", "<|endoftext|>", "x<|startoftext|>.", "日本語!", "ΣΑΣ", "'s", "\x1c", "İ", "end.", "End!?", "1,000.5"]
+    odd = ["don't", "Été,", "éx", "x y", "—.", "a1b2", "...***", "<|endoftext|>", "x<|startoftext|>.", "日本語!", "ΣΑΣ", "'s", "\x1c", "İ", "BELEDİYESİ,", "İ.", "ǅ!", "end.", "End!?", "1,000.5"]
     rows = [(None, "null id"), (5, None), (4, ""), (9, " \n "), (9, "again"), (3, "word " * 30_000)]
     rows += [(i, "".join(rng.choice(odd) + rng.choice([" ", "\n", "\t", "\x0b"]) for _ in range(rng.randrange(60)))) for i in range(20, 120)]
     rng.shuffle(rows)
