@@ -19,7 +19,7 @@ from dwell.session import new_output_dir
 
 def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id, null included, is in ``wanted``."""
-    return docs.join(wanted.select(F.col("doc_id").alias("_id")), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    return docs.alias("d").join(wanted.select("doc_id").alias("w"), F.col("d.doc_id").eqNullSafe(F.col("w.doc_id")), "left_semi")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
