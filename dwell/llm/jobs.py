@@ -63,7 +63,7 @@ def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def similar_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with the component of near duplicates they belong to: five-word shingles, similarity 0.75 or more."""
-    return group_similar(_table(spark, tables_dir, "documents"), width=5, percent=75)
+    return group_similar(_table(spark, tables_dir, "documents"), width=5, percent=75, count_links=True)
 
 
 def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:

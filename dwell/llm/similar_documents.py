@@ -14,8 +14,12 @@ a set is looked up by depends on its size:
 
 The boundary is the size where the pairs would cost more than the lists. Sets
 that meet are compared by size, then by a bitmap that bounds how much they share,
-and the few left in full, by 32 bits of each shingle's hash; connected classes
-form one component.
+and the few left in full; connected classes form one component.
+
+In a long list all are first compared with one member. Whoever that leaves in
+another component is then compared with the whole list inside tasks, a tile of
+the list with another at a time, and only links that join components come out.
+Links are counted in the same way within each component.
 """
 
 from __future__ import annotations
@@ -38,6 +42,8 @@ BLOCK_BYTES = 2 << 20
 SHORT_LIST = 24
 #: Bitmaps compared at once take about this much memory.
 COMPARED_BYTES = 4 << 20
+#: Sets of a tile, and shingles by which two tiles are compared at once.
+TILE, COLUMNS = 1000, 4096
 
 SENT = """bucket int, keys binary, owners binary, doc_ids array<long>, sizes array<long>, classes array<long>,
 set_class long, n long, sketch binary, shingles binary"""
@@ -165,7 +171,7 @@ def _send(width: int, percent: int, n_ranges: int):
         begins = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=table.num_rows))])
         signed = classes.view(np.int64)
         for i in np.unique(owners):
-            shingles = np.sort((hashes[begins[i] : begins[i + 1]] & np.uint64(0xFFFFFFFF)).astype(np.uint32))
+            shingles = np.sort(hashes[begins[i] : begins[i + 1]])
             rows.append({"set_class": int(signed[i]), "n": len(shingles), "sketch": sketch(shingles), "shingles": shingles.tobytes()})
         return pa.Table.from_pylist(rows, SENT_SCHEMA)
 
@@ -200,6 +206,7 @@ def _meet(table: pa.Table) -> pa.Table:
         "a": np.concatenate([pairs[:, 0], owners[long]]),
         "b": np.concatenate([pairs[:, 1], owners[begin[long]]]),
         "list": pa.array(member, mask=np.arange(len(member)) < len(pairs)),
+        "members": np.concatenate([np.zeros(len(pairs), np.int64), length[long]]),
     })
 
 
@@ -207,7 +214,7 @@ def sketch(shingles: np.ndarray) -> bytes:
     """A bitmap of four to eight bits for each shingle, with the bits of all shingles set."""
     size = 8 << max(0, int(len(shingles) - 1).bit_length() - 1)
     bits = np.zeros(size, dtype=bool)
-    bits[shingles & np.uint32(size - 1)] = True
+    bits[shingles & shingles.dtype.type(size - 1)] = True
     return np.packbits(bits).tobytes()
 
 
@@ -238,7 +245,7 @@ def _by_sketch(batch: pa.RecordBatch, n: np.ndarray, m: np.ndarray) -> np.ndarra
 
 
 def _in_full(batch: pa.RecordBatch, n: np.ndarray, m: np.ndarray) -> np.ndarray:
-    sets = ((np.frombuffer(s.as_py(), np.uint32) for s in batch.column(c)) for c in ("x", "y"))
+    sets = ((np.frombuffer(s.as_py(), np.uint64) for s in batch.column(c)) for c in ("x", "y"))
     return np.array([len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets)], np.int64)
 
 
@@ -269,16 +276,103 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "b")
 
 
-def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
-    """One row per input row: ``n_shingles``, ``class_id``, ``n_links`` and ``component_id``.
+def shared(x: list[np.ndarray], y: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each set of ``x`` has in common with each of ``y``: a product of two tables of zeros and ones."""
+    common = np.intersect1d(np.unique(np.concatenate(x)), np.unique(np.concatenate(y)), assume_unique=True)
+    total, sides = np.zeros((len(x), len(y)), np.float32), []
+    for sets in (x, y) if len(common) else ():
+        values, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        at = np.minimum(np.searchsorted(common, values), len(common) - 1)
+        known = common[at] == values
+        order = np.argsort(at[known], kind="stable")
+        sides.append((at[known][order], owner[known][order], len(sets)))
+    for low in range(0, len(common), COLUMNS):
+        tables = []
+        for at, owner, n in sides:
+            a, b = np.searchsorted(at, [low, low + COLUMNS])
+            table = np.zeros((n, min(COLUMNS, len(common) - low)), np.float32)
+            table[owner[a:b], at[a:b] - low] = 1
+            tables.append(table)
+        total += tables[0] @ tables[1].T
+    return total
+
+
+def _spanning(rows: dict[str, np.ndarray], x: np.ndarray, y: np.ndarray) -> list[tuple[int, int]]:
+    """Of links between rows ``x`` and ``y``, as many as join the roots that all of them join."""
+    pairs, first = np.unique(np.stack([rows["root"][x], rows["root"][y]], axis=1), axis=0, return_index=True)
+    above: dict[int, int] = {}
+
+    def top(root: int) -> int:
+        while (up := above.get(root, root)) != root:
+            root = up
+        return root
+
+    links = []
+    for (one, other), i in zip(pairs.tolist(), first.tolist()):
+        one, other = top(one), top(other)
+        if one != other:
+            above[max(one, other)] = min(one, other)
+            links.append((int(rows["set_class"][x[i]]), int(rows["set_class"][y[i]])))
+    return links
+
+
+def _compare_tiles(percent: int, count: bool):
+    """Compares pairs of tiles of one group: returns how many links each set has, or links that join components."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("group", "ascending"), ("i", "ascending"), ("j", "ascending")])
+        names = ["group", "i", "j", "tile", "set_class", "root", "apart", "n"]
+        columns = {name: table[name].to_numpy() for name in names}
+        sets = [np.frombuffer(s, np.uint64) for s in table["shingles"].to_pylist()]
+        new = np.ones(len(sets) + 1, dtype=bool)
+        new[1:-1] = np.any([columns[name][1:] != columns[name][:-1] for name in ("group", "i", "j")], axis=0)
+        found = []
+        for low, high in zip(np.flatnonzero(new)[:-1].tolist(), np.flatnonzero(new)[1:].tolist()):
+            rows = {name: column[low:high] for name, column in columns.items()}
+            left, right = (np.flatnonzero(rows["tile"] == rows[side][0]) for side in ("i", "j"))
+            if not count:  # in turn, those apart of each tile with all of the other
+                ways = [(left[rows["apart"][left]], right), (right[rows["apart"][right]], left)]
+            else:
+                ways = [(left, right)]
+            for x, y in ways:
+                if not len(x) or not len(y):
+                    continue
+                n, m, both = rows["n"][x][:, None], rows["n"][y][None, :], shared([sets[low + i] for i in x], [sets[low + i] for i in y])
+                linked = (100 * both >= percent * (n + m - both)) & (x[:, None] != y[None, :])
+                if count:
+                    found += zip(rows["set_class"][x].tolist(), linked.sum(axis=1).tolist())
+                    if rows["i"][0] != rows["j"][0]:
+                        found += zip(rows["set_class"][y].tolist(), linked.sum(axis=0).tolist())
+                else:
+                    a, b = np.nonzero(linked & (rows["root"][x][:, None] != rows["root"][y][None, :]))
+                    found += _spanning(rows, x[a], y[b])
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return compare
+
+
+def _by_tile(rows: DataFrame, sets: DataFrame, percent: int, count: bool, n_tasks: int) -> DataFrame:
+    """Compares the sets of each ``group``, of ``members`` sets, in pairs of tiles; groups of any size spread over tasks."""
+    tiles = F.ceil(F.col("members") / TILE).cast("int")
+    rows = rows.withColumn("tile", F.pmod(F.xxhash64("set_class"), tiles).cast("int"))
+    pair = F.explode(F.transform(F.sequence(F.lit(0), tiles - 1), lambda t: F.struct(F.least("tile", t).alias("i"), F.greatest("tile", t).alias("j"))))
+    rows = rows.withColumn("pair", pair).select("group", "pair.i", "pair.j", "tile", "set_class", "root", "apart")
+    rows = rows.join(sets.select("set_class", "n", "shingles"), "set_class")
+    return rows.groupBy(F.pmod(F.xxhash64("group", "i", "j"), F.lit(n_tasks))).applyInArrow(_compare_tiles(percent, count), "a long, b long")
+
+
+def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 75,
+                  count_links: bool = False) -> DataFrame:
+    """One row per input row: ``n_shingles``, ``component_id``, ``class_id``, and ``n_links`` if asked for.
 
     Two documents link when ``percent`` of all their shingles are common to
     both; ``component_id`` is the least id reachable by links, ``class_id`` the
-    least id with an equal set, ``n_links`` the number of other classes found
-    to link directly while components were joined. Words are compared with A-Z
-    lower-cased. A text with fewer than ``width`` words is one shingle; a null,
-    empty or blank text has none, links with nothing and keeps its own id.
-    Null ids count as larger than all others. Other columns are ignored.
+    least id with an equal set, ``n_links`` the number of other classes that
+    link with it directly. Words are compared with A-Z lower-cased. A text
+    with fewer than ``width`` words is one shingle; a null, empty or blank text
+    has none, links with nothing and keeps its own id. Null ids count as larger
+    than all others. Texts of any length count whole, and other columns are
+    ignored.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     dealt, n = blocks.text_blocks(docs, id_col, text_col, BLOCK_BYTES)
@@ -287,31 +381,33 @@ def group_similar(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     replies = asked.groupBy("bucket").applyInArrow(_spread, blocks.ANSWER)
     sent = dealt.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(_send(width, percent, n_ranges), SENT).checkpoint()
 
-    met = sent.filter("bucket is not null").select("bucket", "keys", "owners").groupBy("bucket").applyInArrow(_meet, "a long, b long, list long").checkpoint()
+    met = sent.filter("bucket is not null").select("bucket", "keys", "owners").groupBy("bucket").applyInArrow(_meet, "a long, b long, list long, members long").checkpoint()
     sets = sent.filter("set_class is not null").select("set_class", "n", "sketch", "shingles").dropDuplicates(["set_class"])
     links = _links(met.select("a", "b").filter("a <> b"), sets, percent)
     roots = components(links).checkpoint()
 
-    # In a long list, whoever did not end up with its least member is compared with all of the list.
-    members = met.filter("list is not null").select("list", "a", F.col("b").alias("least"))
-    rooted = members.join(roots.withColumnRenamed("node", "a"), "a", "left").withColumn("root", F.coalesce("root", "a"))
+    members = met.filter("list is not null").select(F.col("list").alias("group"), "members", F.col("a").alias("set_class"), F.col("b").alias("least"))
+    rooted = members.join(roots.withColumnRenamed("node", "set_class"), "set_class", "left").withColumn("root", F.coalesce("root", "set_class"))
     of_least = roots.select(F.col("node").alias("least"), F.col("root").alias("least_root"))
     rooted = rooted.join(of_least, "least", "left").withColumn("apart", F.col("root") != F.coalesce("least_root", "least"))
-    rooted = rooted.join(sets.select(F.col("set_class").alias("a"), "n"), "a")
-    apart = rooted.filter("apart").select("list", F.col("a").alias("b"), F.col("root").alias("b_root"), F.col("n").alias("m"))
-    rest = rooted.join(apart, "list").filter((F.col("root") != F.col("b_root")) & _alike("n", "m", percent)).select("a", "b").distinct().checkpoint()
-    if not rest.isEmpty():
-        links = links.union(_links(rest, sets, percent)).distinct()
+    divided = rooted.filter("apart").select("group").distinct()
+    more = _by_tile(rooted.join(divided, "group", "left_semi"), sets, percent, False, n).checkpoint()
+    if not more.isEmpty():
+        links = links.union(more)
         roots = components(links).checkpoint()
 
     rows = sent.filter("doc_ids is not null").select(F.inline(F.arrays_zip("doc_ids", "sizes", "classes"))).toDF("doc_id", "n_shingles", "class")
     rows = rows.withColumn("class", F.when(F.col("n_shingles") > 0, F.col("class")))
     classes = rows.filter("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("class_id"))
-    degrees = links.select(F.explode(F.array("a", "b")).alias("class")).groupBy("class").agg(F.count("*").alias("n_links"))
-    classes = classes.join(roots.withColumnRenamed("node", "class"), "class", "left").join(degrees, "class", "left")
+    classes = classes.join(roots.withColumnRenamed("node", "class"), "class", "left")
     classes = classes.withColumn("root", F.coalesce("root", "class")).checkpoint()
     least = classes.groupBy("root").agg(F.min("class_id").alias("component_id"))
-    classes = classes.join(least, "root").select("class", "class_id", "component_id", "n_links")
-    return rows.join(classes, "class", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("class_id", "doc_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    classes = classes.join(least, "root").select("class", "root", "class_id", "component_id")
+    found = ["doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), F.coalesce("class_id", "doc_id").alias("class_id")]
+    if count_links:
+        linked = roots.join(roots.groupBy("root").agg(F.count("*").alias("members")), "root")
+        linked = linked.select(F.col("root").alias("group"), "root", F.col("node").alias("set_class"), "members", F.lit(False).alias("apart"))
+        counts = _by_tile(linked, sets, percent, True, n).groupBy(F.col("a").alias("class")).agg(F.sum("b").alias("n_links"))
+        classes = classes.join(counts, "class", "left")
+        found.append(F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return rows.join(classes, "class", "left").select(*found)

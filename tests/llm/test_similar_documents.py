@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dwell.llm import similar_documents
 from dwell.llm.components import components
-from dwell.llm.similar_documents import group_similar, most_shared, sketch
+from dwell.llm.similar_documents import group_similar, most_shared, shared, sketch
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -28,18 +28,22 @@ def brute(rows):
             i = root[i]
         return i
 
+    linked = [set() for _ in rows]
     for i, a in enumerate(sets):
         for j in range(i):
             if a and sets[j] and 100 * len(a & sets[j]) >= 75 * len(a | sets[j]):
                 root[find(i)] = find(j)
+                if a != sets[j]:
+                    linked[i].add(frozenset(sets[j]))
+                    linked[j].add(frozenset(a))
     least = {}
     for i, (d, _) in enumerate(rows):
         least[find(i)] = min(least.get(find(i), d), d)
-    return sorted((d, len(sets[i]), least[find(i)]) for i, (d, _) in enumerate(rows))
+    return sorted((d, len(sets[i]), least[find(i)], len(linked[i])) for i, (d, _) in enumerate(rows))
 
 
-@pytest.mark.parametrize("short_list", [24, 3])
-def test_matches_all_pairs(spark, monkeypatch, short_list):
+@pytest.mark.parametrize("short_list, tile", [(24, 1000), (3, 1000), (3, 4)])
+def test_matches_all_pairs(spark, monkeypatch, short_list, tile):
     rng = random.Random(short_list)
     word = lambda: "w%d" % rng.randrange(300)
     passage = [word() for _ in range(25)]
@@ -54,9 +58,25 @@ def test_matches_all_pairs(spark, monkeypatch, short_list):
                 copy[rng.randrange(len(copy))] = word()
             rows.append((len(rows) + 1, " ".join(copy[rng.randrange(3) :])))
     monkeypatch.setattr(similar_documents, "SHORT_LIST", short_list)
+    monkeypatch.setattr(similar_documents, "TILE", tile)
     monkeypatch.setattr(similar_documents, "BLOCK_BYTES", 4000)
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("class", F.lit("clash"))
-    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in group_similar(docs).collect()) == brute(rows)
+    got = group_similar(docs, count_links=True).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id, r.n_links) for r in got) == brute(rows)
+
+
+def test_links_of_many_near_copies_are_all_counted(spark):
+    words = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join(words[:i] + ["new"] + words[i + 1 :])) for i in range(10, 70)]
+    assert {r.n_links for r in group_similar(spark.createDataFrame(rows, "doc_id long, text string"), count_links=True).collect()} == {59}
+
+
+def test_shared_shingles_equal_plain_sets(monkeypatch):
+    monkeypatch.setattr(similar_documents, "COLUMNS", 7)
+    rng = np.random.default_rng(6)
+    sets = [np.unique(rng.integers(0, 90, n).astype(np.uint64)) for n in (1, 5, 40, 80, 200)]
+    assert shared(sets, sets[1:]).tolist() == [[len(np.intersect1d(a, b)) for b in sets[1:]] for a in sets]
+    assert shared(sets[:1], [sets[0] + np.uint64(1000)]).tolist() == [[0]]
 
 
 def test_components_of_a_long_path(spark):
