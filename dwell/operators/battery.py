@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwell.functions.labels import battery_band
-from dwell.functions.time import epoch_seconds
-from dwell.operators.ordered import DEFAULT_SLICE_ROWS, previous_value
+from dwell.functions.time import duration_s, epoch_seconds
+from dwell.operators.ordered import DEFAULT_SLICE_ROWS, assign_slices, previous_value, running_before
 
 JUMP = 30
-MAX_FORECAST_DAYS = 700_000  # stays within four-digit years
+# From 2000 on, further days lead beyond the year 9999 for certain; the exact end is checked on the date.
+MAX_FORECAST_DAYS = 3_000_000
+LAST_MOMENT = "9999-12-31 23:59:59.999999"
 MIN_READINGS = 10
 
 
@@ -36,8 +38,8 @@ def drain_forecast(detections: DataFrame, start: str, end: str,
     Only readings after the device's last battery swap count. x is days
     since ``start``; devices need ``MIN_READINGS`` readings at two or more
     distinct times. The fit uses Spark's regression aggregates, which are
-    computed map-side from running moments. A line so flat that its end lies
-    beyond ``MAX_FORECAST_DAYS`` has no forecast.
+    computed map-side from running moments. A line so flat that it ends after
+    the year 9999 has no forecast.
     """
     base = F.lit(start).cast("timestamp_ntz")
     swaps = (battery_replacements(detections, target_rows=target_rows)
@@ -57,7 +59,36 @@ def drain_forecast(detections: DataFrame, start: str, end: str,
     days = F.when(F.col("slope_per_day") < 0, -F.col("intercept") / F.col("slope_per_day"))
     days = F.when(F.abs(days) < MAX_FORECAST_DAYS, days)
     empty_at = F.timestamp_add("MICROSECOND", (days * F.lit(86400e6)).cast("long"), base)
-    return fit.select("mac", "readings", "intercept", "slope_per_day", empty_at.alias("empty_at"))
+    storable = F.when(empty_at <= F.lit(LAST_MOMENT).cast("timestamp_ntz"), empty_at)
+    return fit.select("mac", "readings", "intercept", "slope_per_day", storable.alias("empty_at"))
+
+
+def battery_use(detections: DataFrame, capacity_mah: float = 3000.0, active_ma: float = 80.0, standby_ma: float = 0.1,
+                wake_s: int = 7, target_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
+    """Per device and battery charge, the charge used against what the door's activity explains.
+
+    A charge begins with the device's first reading and with each battery
+    swap. ``ratio`` above 1 means that the battery drained faster than its
+    wakes and standby time account for; it is null for a charge of one moment.
+    """
+    rows = valid_battery(detections).select("id", "mac", "created_at", "battery")
+    place, order = epoch_seconds("created_at"), [F.col("created_at"), F.col("id")]
+    rows = assign_slices(rows, ["mac"], place, target_rows)
+    rows = previous_value(rows, ["mac"], order, F.col("battery"), "_before", place, target_rows)
+    begins = F.col("_before").isNull() | (F.col("battery") - F.col("_before") >= JUMP)
+    rows = rows.withColumn("_begin", F.when(begins, F.struct("created_at", "id")))
+    rows = running_before(rows, ["mac"], order, F.col("_begin"), "max", "_earlier", place, target_rows)
+    at = F.struct("created_at", "id")
+    charges = rows.groupBy("mac", F.coalesce("_begin", "_earlier").alias("_charge")).agg(
+        F.max("created_at").alias("ended_at"), F.count(F.lit(1)).alias("events"),
+        (F.min_by("battery", at) - F.max_by("battery", at)).alias("used_percent"))
+    elapsed = duration_s("_charge.created_at", "ended_at")
+    active = F.least(F.lit(wake_s) * F.col("events"), elapsed)
+    measured = F.lit(capacity_mah) * F.col("used_percent") / 100
+    expected = (F.lit(active_ma) * active + F.lit(standby_ma) * (elapsed - active)) / 3600
+    return charges.select(
+        F.col("_charge.id").alias("first_id"), "mac", F.col("_charge.created_at").alias("started_at"), "ended_at", "events", "used_percent",
+        measured.alias("measured_mah"), expected.alias("expected_mah"), F.when(elapsed != 0, measured / expected).alias("ratio"))
 
 
 def low_battery(latest: DataFrame) -> DataFrame:

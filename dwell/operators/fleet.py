@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwell.functions.time import duration_s
-from dwell.operators.configs import addressing_mode
+from dwell.operators.configs import addressing_mode, first_error, normalize_configs
 from dwell.operators.quantiles import exact_quantiles, value_counts
 from dwell.operators.report import latest_reading
 
@@ -62,6 +62,32 @@ def silent_devices(detections: DataFrame, configs: DataFrame, as_of: str, quiet_
             .select("mac", "last_seen", duration_s("last_seen", moment).alias("silent_s")))
 
 
+def maintenance_list(detections: DataFrame, configs: DataFrame, start, end, quiet_days: int = 3,
+                     low_battery: int = 20, open_limit_s: int = 1800) -> DataFrame:
+    """Devices that need a visit, and why: silent, battery low, left open or wrongly configured.
+
+    One aggregation of the readings answers the first three questions for
+    every device; its newest registration answers the last.
+    """
+    lo, hi = F.lit(start).cast("timestamp_ntz"), F.lit(end).cast("timestamp_ntz")
+    newest = F.max(F.when(F.col("created_at").between(lo, hi), F.struct("created_at", "id", "state", "battery")))
+    seen = (detections.where(F.col("created_at") <= hi).groupBy(F.upper("mac").alias("mac"))
+            .agg(F.max("created_at").alias("last_seen"), newest.alias("r")))
+    later = detections.select(F.upper("mac").alias("mac")).distinct()
+    errors = (first_error(normalize_configs(configs)).groupBy(F.upper("mac").alias("mac"))
+              .agg(F.max_by("first_error", F.struct("updated_at", "device_id")).alias("first_error")))
+    devices = later.join(seen, "mac", "left").join(errors, "mac", "full_outer")
+    no = F.lit(False)
+    listed = devices.select(
+        "mac",
+        (F.col("last_seen").isNull() | (F.col("last_seen") < F.timestamp_add("DAY", F.lit(-quiet_days), hi))).alias("silent"),
+        F.coalesce(F.col("r.battery") < low_battery, no).alias("low_battery"),
+        F.coalesce((F.col("r.state") == 1) & (duration_s("r.created_at", hi) > open_limit_s), no).alias("left_open"),
+        F.col("first_error").isNotNull().alias("bad_config"),
+        "last_seen", F.col("r.battery").alias("battery"))
+    return listed.where("silent or low_battery or left_open or bad_config")
+
+
 def stuck_open(detections: DataFrame, start, end) -> DataFrame:
     """Devices whose newest reading in the period is an opening, and for how long."""
     newest = latest_reading(detections, start, end).where(F.col("state") == 1)

@@ -9,6 +9,7 @@ from dwell.operators import approx, battery, configs, energy, fleet, quality, ro
 from dwell.operators import report as rep
 from dwell.operators.concurrency import open_doors_by_hour
 from dwell.operators.intervals import completed, pair_intervals
+from dwell.operators.off_hours import off_hours_openings
 from dwell.session import new_output_dir
 from dwell.sources.tables import read_configs, read_detections
 from dwell.plans.report import WEEK_END, WEEK_START
@@ -205,3 +206,19 @@ def open_doors_by_hour_job(spark: SparkSession, tables_dir: str,
 def uptime_by_addressing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether static addressing shortens wakes: uptime of all readings by addressing mode."""
     return fleet.uptime_by_addressing(read_detections(spark, tables_dir), read_configs(spark, tables_dir))
+
+
+def maintenance_list_job(spark: SparkSession, tables_dir: str,
+                         start: str = DECEMBER_START, end: str = DECEMBER_END) -> DataFrame:
+    """Devices that need a visit, and why: silent, battery low, left open or wrongly configured."""
+    return fleet.maintenance_list(read_detections(spark, tables_dir), read_configs(spark, tables_dir), start, end)
+
+
+def off_hours_openings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Openings at a time of day unusual for their door in the four weeks before."""
+    return off_hours_openings(read_detections(spark, tables_dir))
+
+
+def battery_use_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batteries that drain faster than the door's activity explains, per device and charge."""
+    return battery.battery_use(read_detections(spark, tables_dir))
