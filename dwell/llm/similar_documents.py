@@ -171,8 +171,10 @@ def _send(width: int, percent: int, n_ranges: int):
         begins = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=table.num_rows))])
         signed = classes.view(np.int64)
         for i in np.unique(owners):
-            shingles = np.sort(hashes[begins[i] : begins[i + 1]])
-            rows.append({"set_class": int(signed[i]), "n": len(shingles), "sketch": sketch(shingles), "shingles": shingles.tobytes()})
+            own = slice(begins[i], begins[i + 1])
+            # Shingles that no other class has are never shared, so only their number matters.
+            shared_ones = np.sort(hashes[own][level[own] > 0])
+            rows.append({"set_class": int(signed[i]), "n": len(hashes[own]), "sketch": sketch(hashes[own]), "shingles": shared_ones.tobytes()})
         return pa.Table.from_pylist(rows, SENT_SCHEMA)
 
     return send
