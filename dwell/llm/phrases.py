@@ -29,6 +29,8 @@ from dwell.llm.text import LOWER, chunks, find_words, hash_words, mix, text_arra
 from dwell.session import ensure_checkpoint_dir
 
 LONGEST = 5
+#: Text of a block: its runs of words take about fifty times as much memory.
+BLOCK_BYTES = 4 << 20
 NO_LANGUAGE = "und"
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 
@@ -141,7 +143,7 @@ def _words(phrase: str, n: Column) -> Column:
 
 
 def count_phrases(docs: DataFrame, least: int = 100, longest: int = LONGEST, id_col: str = "doc_id", text_col: str = "text",
-                  lang_col: str = "lang", block_bytes: int = blocks.BLOCK_BYTES) -> DataFrame:
+                  lang_col: str = "lang", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``(lang, phrase, length, n)``: phrases of up to ``longest`` words that occur ``least`` times or more in a language.
 
     The empty phrase, of length 0, stands for all words of the language. Texts
@@ -150,12 +152,11 @@ def count_phrases(docs: DataFrame, least: int = 100, longest: int = LONGEST, id_
     docs = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(lang_col), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text_col).alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(1, math.ceil(total / block_bytes))
-    n_ranges = math.ceil(n / 2)
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n)).cast("int").alias("block")
     dealt = docs.filter("text is not null").select(block, "lang", "text").repartition(n, "block")
-    counted = dealt.groupBy("block").applyInArrow(_count(n_ranges), COUNTED)
+    counted = dealt.groupBy("block").applyInArrow(_count(n), COUNTED)
     replies = counted.groupBy("bucket").applyInArrow(_frequent(least), blocks.ANSWER)
-    edges = dealt.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(_edges(n_ranges, longest), EDGES)
+    edges = dealt.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(_edges(n, longest), EDGES)
     nodes = F.posexplode(F.transform(F.sequence(F.lit(0), "length"), lambda k: _words("phrase", k)))
     flow = edges.select("lang", "n", nodes.alias("length", "phrase")).groupBy("lang", "phrase", "length").agg(F.sum("n").alias("n"))
     return flow.filter(F.col("n") >= least)
