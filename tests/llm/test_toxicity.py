@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from dwell.llm import toxicity
-from dwell.llm.toxicity import Index, score_toxicity
+from dwell.llm.toxicity import Curve, Index, score_toxicity
 
 
-@pytest.mark.parametrize("common", [0, 5, 512])
-def test_nearest_examples_equal_brute_force(monkeypatch, common):
-    monkeypatch.setattr(toxicity, "DENSE", common)
+@pytest.mark.parametrize("block", [1, 8, 64, 1000])
+def test_nearest_examples_equal_brute_force(monkeypatch, block):
+    monkeypatch.setattr(toxicity, "BLOCK", block)
     rng = np.random.default_rng(4)
     n, v = 500, 30
     dense = rng.random((n, v)) * (rng.random((n, v)) < 0.15)
@@ -26,7 +26,59 @@ def test_nearest_examples_equal_brute_force(monkeypatch, common):
             best, cosines = index.nearest(terms, q[terms], 10)
             want = np.sort(dense @ q)[::-1][:10]
             assert np.allclose(cosines, want[want > 0])
-            assert np.allclose(dense[best] @ q, cosines)
+            assert np.allclose(dense[index.ids[best]] @ q, cosines)
+
+
+def test_blocks_without_a_near_example_are_not_read(monkeypatch):
+    monkeypatch.setattr(toxicity, "BLOCK", 4)
+    monkeypatch.setattr(toxicity, "FIRST", 0.01)
+    # Ten groups of four examples: each has its own heavy term, all share a light one.
+    example = np.repeat(np.arange(40), 2)
+    term = np.stack([np.arange(40) // 4 + 1, np.zeros(40, dtype=np.int64)], axis=1).ravel()
+    weight = np.tile([0.99, 0.14], 40)
+    index = Index.build(np.arange(11, dtype=np.uint64), np.ones(11), np.arange(40), np.zeros(40), example, term, weight)
+    read = []
+    spread = toxicity._spread
+    monkeypatch.setattr(toxicity, "_spread", lambda starts, sizes: read.append(sizes.sum()) or spread(starts, sizes))
+    best, _ = index.nearest(np.array([0, 3]), np.array([0.14, 0.99]), 4)
+    assert index.ids[best].tolist() == [8, 9, 10, 11]
+    assert read == [11, 8]
+
+
+def test_curve_calibrates_votes():
+    rng = np.random.default_rng(3)
+    votes = rng.uniform(0.05, 0.95, 20_000)
+    odds = np.exp(2 * np.log(votes / (1 - votes)) - 1)
+    toxic = (rng.random(len(votes)) < odds / (1 + odds)).astype(float)
+    curve = Curve.fit(votes[:10_000], toxic[:10_000])
+    scores, held = curve(votes[10_000:]), toxic[10_000:]
+    for low in np.arange(0, 1, 0.2):
+        here = (scores >= low) & (scores < low + 0.2)
+        assert abs(scores[here].mean() - held[here].mean()) < 0.05
+    assert Curve.fit(np.zeros(0), np.zeros(0)) == Curve(1.0, 0.0)
+
+
+def test_scores_are_calibrated_on_held_out_texts(spark):
+    # Made-up words that announce a toxic text with different certainty.
+    rates = {"alpha": 0.05, "bravo": 0.4, "delta": 0.9}
+    rng = random.Random(5)
+    rows = [(i, f"{(w := rng.choice(list(rates)))} {rng.choice('abcdefgh') * 3} {rng.choice('ijklmnop') * 3}", int(rng.random() < rates[w])) for i in range(3000)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows[:1500]], "doc_id long, toxic int")
+    scored = {r.doc_id: r.score for r in score_toxicity(docs, labels, k=50).collect()}
+    for word in rates:
+        held = [(scored[i], y) for i, text, y in rows[1500:] if text.startswith(word)]
+        assert abs(np.mean([s for s, _ in held]) - np.mean([y for _, y in held])) < 0.1
+
+
+def test_repeated_ids_and_the_byte_limit_bound_the_examples(spark):
+    docs = spark.createDataFrame([(1, f"text {i}") for i in range(50)] + [(i, "word " * 20) for i in range(2, 40)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (1, 1), (1, 0)] + [(i, i % 2) for i in range(2, 40)], "doc_id long, toxic int")
+    all_of_them = toxicity.choose_examples(docs, labels, 1000, 1 << 20).collect()
+    assert len(all_of_them) == 39
+    assert [(r.text, r.toxic) for r in all_of_them if r.doc_id == 1] == [("text 0", 1.0)]
+    some = toxicity.choose_examples(docs, labels, 1000, 1000).collect()
+    assert 9 <= len(some) <= 11 and sum(len(r.text) for r in some) <= 1000
 
 
 def test_held_out_accuracy_and_odd_rows(spark):
