@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -67,3 +68,13 @@ def test_empty_tables(spark):
     none, some = spark.createDataFrame([], "item_id long, text string"), spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert find_benchmark_text(some, none).first().n_hit == 0
     assert find_benchmark_text(none, some, id_col="item_id", item_id_col="doc_id").collect() == []
+
+
+def test_long_text_full_of_matches_takes_linear_time(spark):
+    docs = spark.createDataFrame([(1, "a " * 500_000)], "doc_id long, text string")
+    items = spark.createDataFrame([(7, "a a a")], "item_id long, text string")
+    started = time.monotonic()
+    found = find_benchmark_text(docs, items, width=3).first()
+    assert (found.n_words, found.n_hit, found["items"]) == (500_000, 500_000, ["7"])
+    assert [tuple(s) for s in found.bytes] == [(0, 999_999)]
+    assert time.monotonic() - started < 60
