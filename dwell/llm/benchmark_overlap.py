@@ -129,9 +129,9 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
     with fewer words is one window); ``items`` are the distinct item ids as
     sorted strings; ``bytes`` are the matched byte ranges of the original text.
     Null and empty texts have no words; an empty benchmark matches nothing; an
-    item without an id marks words but is not listed. The automaton is
-    broadcast; a benchmark beyond ``AUTOMATON_BYTES`` is dealt over several
-    automata, and the documents are read once for each.
+    item without an id marks words but is not listed. Texts of any length are
+    read whole. The items are broadcast; a benchmark beyond ``AUTOMATON_BYTES``
+    is dealt over several automata, and the documents are read once for each.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_id_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
