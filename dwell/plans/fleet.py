@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dwell.operators import approx, battery, configs, energy, fleet, quality, rollups, sessions
 from dwell.operators import report as rep
 from dwell.operators.concurrency import open_doors_by_hour
+from dwell.operators.corrections import report_corrections
 from dwell.operators.intervals import completed, pair_intervals
 from dwell.operators.off_hours import off_hours_openings
 from dwell.session import new_output_dir
@@ -219,6 +220,11 @@ def off_hours_openings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return off_hours_openings(read_detections(spark, tables_dir))
 
 
+def report_corrections_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily open times and openings that late readings changed after they were shown."""
+    return report_corrections(read_detections(spark, tables_dir))
+
+
 def battery_use_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batteries that drain faster than the door's activity explains, per device and charge."""
     return battery.battery_use(read_detections(spark, tables_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dwell import schemas
 from dwell.operators import battery, quality, rollups, sessions
 from dwell.operators import report as rep
+from dwell.operators.corrections import report_corrections
 from dwell.operators.intervals import pair_intervals
 from dwell.operators.ordered import assign_slices
 from dwell.sources.tables import read_detections
@@ -23,6 +24,7 @@ OPERATORS = {
     "wake_sessions": lambda df, target_rows: sessions.wake_sessions(df, target_rows=target_rows),
     "battery_replacements": lambda df, target_rows: battery.battery_replacements(df, target_rows=target_rows),
     "daily_device_report": rollups.daily_device_report,
+    "report_corrections": report_corrections,
     "device_report": lambda df, target_rows: rep.device_report(df, "2026-11-01 00:00:00", "2026-12-31 23:59:59",
                                                                target_rows=target_rows),
 }
