@@ -1,18 +1,15 @@
 """Benchmark decontamination with one multi-pattern automaton.
 
 Benchmark texts are normalised to lower-case words and cut into windows of
-consecutive words. An Aho-Corasick automaton over all windows, whose letters are
-whole words, reads every normalised document once, and matches are mapped back
-to the original text.
+consecutive words. An Aho-Corasick automaton over all windows reads every
+normalised document once, and matches are mapped back to the original text.
 """
 
 from __future__ import annotations
 
 import math
 import re
-import uuid
 from collections.abc import Iterator
-from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -26,8 +23,10 @@ from dwell.session import ensure_checkpoint_dir
 WORD = re.compile(rb"[0-9A-Za-z\x80-\xff]+")
 _NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if WORD.match(bytes([c])) else 32 for c in range(256))
 
-#: Benchmark text that one automaton holds; in windows of ten words, each byte takes about 60 bytes of every Python worker.
-AUTOMATON_BYTES = 1 << 22
+#: Benchmark text that one automaton holds; each byte takes up to ``width`` nodes of about 30 bytes.
+AUTOMATON_BYTES = 1 << 19
+
+_automata: dict[int, tuple[ahocorasick.Automaton, list]] = {}
 
 
 def normal_words(text: str | None) -> list[bytes]:
@@ -35,50 +34,25 @@ def normal_words(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_NORMAL).split()
 
 
+def _phrase(words: list[bytes]) -> str:
+    return f" {b' '.join(words).decode('latin-1')} "
+
+
 def windows(text: str | None, width: int) -> list[list[bytes]]:
     words = normal_words(text)
     return [words[i : i + width] for i in range(max(len(words) - width, 0) + 1)] if words else []
 
 
-class _Windows:
-    """All distinct windows of some items, each with its length and the items it is from."""
-
-    def __init__(self, items: list[tuple[str | None, str]], width: int):
-        self.words: dict[bytes, int] = {}
-        self.lengths: list[int] = []
-        self.owners: list[set[str]] = []
-        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-        for item, text in items:
-            for window in windows(text, width):
-                key = tuple(self.words.setdefault(word, len(self.words) + 1) for word in window)
-                number = self.automaton.get(key, len(self.lengths))
-                if number == len(self.lengths):
-                    self.automaton.add_word(key, number)
-                    self.lengths.append(len(key))
-                    self.owners.append(set())
-                if item is not None:
-                    self.owners[number].add(item)
-        self.automaton.make_automaton()
-
-    def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
-        """Ranges of words inside windows, and the items that these windows are from."""
-        if not words or not self.lengths:
-            return [], set()
-        found = list(self.automaton.iter(tuple(map(self.words.get, words, repeat(0)))))
-        spans = [(last + 1 - self.lengths[number], last + 1) for last, number in found]
-        return spans, set().union(*(self.owners[number] for number in {number for _, number in found}))
-
-
-_built: dict[str, _Windows] = {}
-
-
-def _windows_of(shared: Broadcast) -> _Windows:
-    """Built once per Python worker from the broadcast items."""
-    key, items, width = shared.value
-    if key not in _built:
-        _built.clear()
-        _built[key] = _Windows(items, width)
-    return _built[key]
+def _automaton(shared: Broadcast) -> tuple[ahocorasick.Automaton, list]:
+    """Built once per Python worker from the broadcast windows."""
+    if shared.value["key"] not in _automata:
+        _automata.clear()
+        found = ahocorasick.Automaton()
+        for number, (phrase, _, _) in enumerate(shared.value["windows"]):
+            found.add_word(phrase, number)
+        found.make_automaton()
+        _automata[shared.value["key"]] = found, shared.value["windows"]
+    return _automata[shared.value["key"]]
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -93,12 +67,18 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def _scan(shared: Broadcast, last: bool):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = _windows_of(shared)
+        automaton, known = _automaton(shared)
         for batch in batches:
             counts, hits, items = [], [], []
             for text, old_hits, old_items in zip(*(batch.column(c) for c in ("text", "hits", "items"))):
                 words = normal_words(text.as_py())
-                spans, named = known.find(words)
+                phrase, spans, named, last_word, read = _phrase(words), [], set(), 0, 0
+                for end, number in automaton.iter(phrase) if words else ():
+                    _, length, owners = known[number]
+                    last_word += phrase.count(" ", read, end)
+                    read = end
+                    spans.append((last_word - length, last_word))
+                    named.update(owners)
                 counts.append(len(words))
                 hits.append(_merged(spans + [(s["first"], s["end"]) for s in old_hits.as_py()]))
                 items.append(sorted(named.union(old_items.as_py())))
@@ -129,20 +109,24 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, id_col: str = "do
     with fewer words is one window); ``items`` are the distinct item ids as
     sorted strings; ``bytes`` are the matched byte ranges of the original text.
     Null and empty texts have no words; an empty benchmark matches nothing; an
-    item without an id marks words but is not listed. Texts of any length are
-    read whole. The items are broadcast; a benchmark beyond ``AUTOMATON_BYTES``
-    is dealt over several automata, and the documents are read once for each.
+    item without an id marks words but is not listed. Texts of any length are read whole. The automaton is
+    broadcast; a benchmark beyond ``AUTOMATON_BYTES`` is dealt over several
+    automata, and the documents are read once for each.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_id_col).cast("string").alias("item"), F.col(item_text_col).alias("text"))
-    items = items.filter(F.length("text") > 0).distinct()
+    items = items.filter(F.length("text") > 0)
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(1, math.ceil(total / AUTOMATON_BYTES))
     found = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"),
                         F.array().cast(_SPANS).alias("hits"), F.array().cast("array<string>").alias("items"))
     for part in range(n):
-        chosen = [tuple(row) for row in items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == part).toLocalIterator()]
-        shared = spark.sparkContext.broadcast((uuid.uuid4().hex, chosen, width))
+        known: dict[str, tuple[int, set[str]]] = {}
+        for item, text in items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == part).toLocalIterator():
+            for window in windows(text, width):
+                known.setdefault(_phrase(window), (len(window), set()))[1].update([item] if item is not None else [])
+        listed = [(phrase, length, sorted(owners)) for phrase, (length, owners) in sorted(known.items())]
+        shared = spark.sparkContext.broadcast({"key": (part, n, hash(tuple(known))), "windows": listed or [(" \0 ", 1, [])]})
         found = found.select("doc_id", "text", "hits", "items").mapInArrow(_scan(shared, part == n - 1), SCANNED)
         if part < n - 1:
             ensure_checkpoint_dir(spark)
