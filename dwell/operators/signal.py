@@ -6,42 +6,74 @@ firmware accepts an edge when it is at least ``min_gap_ms`` after the last
 *accepted* edge, has a new level and the 20-slot buffer is not full.
 Rejected edges change nothing, so acceptance is a fold over the wake cycle
 in order, not a comparison with the previous raw edge. The fold runs as a
-Spark higher-order ``aggregate`` over the wake cycle's sorted edges, whose
-state (at most ``cap`` accepted events) is bounded by the buffer size.
-Wake cycles too large to hold as one array follow "next acceptable edge"
-pointers instead (see :func:`wake_cycles`).
+Spark higher-order ``aggregate`` over those edges of a wake cycle that could
+be accepted at all, a number bounded by the gap and the buffer size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwell.functions.battery import battery_percent, centivolts
-from dwell.operators.ordered import DEFAULT_SLICE_ROWS, next_match
-from dwell.session import ensure_checkpoint_dir
 
 MIN_GAP_MS = 400
 CAP = 20
-# Raw edges up to which a wake cycle is folded as one in-memory array.
-FOLD_LIMIT = 100_000
 WAKE = ["mac", "wake_id"]
 
 _EVENT = "struct<src_seq:bigint,t_ms:bigint,level:int>"
 
 
-def distinct_edges(edges: DataFrame) -> DataFrame:
-    """Edges with exact repeats removed (rows equal in mac, wake_id, seq are copies)."""
-    return edges.dropDuplicates(["mac", "wake_id", "seq"])
+def _spans(edges: DataFrame, width: int) -> DataFrame:
+    """Edges summed up per wake cycle and span of ``width`` ms, copies counted once.
 
+    A span keeps the first edge of each level at each of its milliseconds, so
+    its array is bounded by ``width`` however often the contact bounced. Edges
+    are shuffled once, by span, which spreads a busy wake cycle over many tasks.
+    """
+    span = [*WAKE, "span"]
+    spread = edges.select(*WAKE, F.floor(F.col("t_ms") / F.lit(width)).alias("span"), "seq", "t_ms", "level").repartition(*span)
+    moments = spread.distinct().groupBy(*span, "t_ms", "level").agg(F.min("seq").alias("seq"), F.count(F.lit(1)).alias("n"))
+    return moments.groupBy(*span).agg(F.sum("n").alias("n"),
+                                      F.array_sort(F.collect_list(F.struct("seq", "t_ms", "level", "n"))).alias("moments"))
+
+
+def _acceptable(spans: DataFrame, cap: int) -> DataFrame:
+    """Per wake cycle its number of edges and, as ``raw``, a bounded part of them that holds every accepted one.
+
+    Call a span in which the level changes a turn; the first span is one too.
+    An edge in a later span without a turn has the level of all edges since the
+    last turn. It can be accepted in the span right after that turn, or as the
+    first edge behind it, when the gap is over for certain. Of four turns in a
+    row, the last three bring at least one accepted edge, so the buffer is full
+    after ``3 * cap`` turns. All other spans are left out.
+    """
+    in_order = Window.partitionBy(*WAKE).orderBy("span")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    first, last = F.element_at("moments", 1).getField("level"), F.col("_last_level")
+    turn = ~F.lag(last).over(in_order).eqNullSafe(first) | F.exists("moments", lambda e: e.getField("level") != first)
+    marked = (spans.withColumn("_last_level", F.element_at("moments", -1).getField("level"))
+              .withColumn("_turn", turn)
+              .withColumn("_turns", F.count_if("_turn").over(so_far))
+              .withColumn("_last_turn", F.max(F.when(F.col("_turn"), F.col("span"))).over(so_far))
+              .withColumn("_previous", F.lag("span").over(in_order))
+              .withColumn("_before", F.sum("n").over(so_far) - F.col("n")))
+    keep = (F.col("_turns") <= 3 * cap) & (F.col("_previous").isNull() | (F.col("_previous") <= F.col("_last_turn") + 1))
+    edges = F.transform("moments", lambda e: e.withField("before", F.col("_before")))
+    return marked.groupBy(*WAKE).agg(F.sum("n").alias("raw_edges"),
+                                     F.array_sort(F.flatten(F.collect_list(F.when(keep, edges)))).alias("raw"))
+
+
+def wake_cycles(edges: DataFrame, min_gap_ms: int = MIN_GAP_MS, cap: int = CAP) -> DataFrame:
+    """One row per wake cycle: its accepted events and raw-edge counts.
 
-def _fold_small(edges: DataFrame, min_gap_ms: int, cap: int) -> DataFrame:
-    """The acceptance fold over each wake cycle's sorted edges, as one array.
-
-    Copies are removed inside the array, so this path shuffles the edges once.
+    Columns: mac, wake_id, raw_edges (distinct edges), accepted (array of
+    ``struct<src_seq, t_ms, level>`` in acceptance order, at most ``cap``)
+    and edges_after (raw edges later than the last accepted one). Times must
+    not decrease with seq, as they come from one clock.
     """
-    grouped = (edges.groupBy(*WAKE)
-               .agg(F.array_sort(F.array_distinct(F.collect_list(F.struct("seq", "t_ms", "level")))).alias("raw")))
+    if min_gap_ms < 1 or cap < 1:
+        raise ValueError("min_gap_ms and cap must be at least 1")
     fold = F.expr(f"""
         aggregate(
           raw,
@@ -55,106 +87,14 @@ def _fold_small(edges: DataFrame, min_gap_ms: int, cap: int) -> DataFrame:
             acc),
           acc -> acc.out)
     """)
-    cycles = grouped.withColumn("accepted", fold)
-    last_t = F.element_at("accepted", -1).getField("t_ms")
-    return cycles.select(
-        *WAKE, F.size("raw").cast("long").alias("raw_edges"), "accepted",
-        F.size(F.filter("raw", lambda e: e.getField("t_ms") > last_t)).cast("long").alias("edges_after"))
-
-
-def _next_acceptable(edges: DataFrame, min_gap_ms: int, target_rows: int) -> DataFrame:
-    """For every edge, the first later edge the fold would accept right after it.
-
-    That is the first edge at least ``min_gap_ms`` later with the other level
-    (levels are 0 or 1). Each edge sends a probe at ``t_ms + min_gap_ms``;
-    a descending running minimum of seq per level, over edges and probes
-    together, answers every probe in one sliced pass.
-    """
-    marks = edges.select(*WAKE, F.col("t_ms").alias("_t"), F.lit(0).alias("_probe"), "seq", "level",
-                         F.lit(None).cast("long").alias("_from"), F.lit(None).cast("int").alias("_from_level"))
-    probes = edges.select(*WAKE, (F.col("t_ms") + F.lit(min_gap_ms)).alias("_t"), F.lit(1).alias("_probe"),
-                          F.lit(None).cast("long").alias("seq"), F.lit(None).cast("int").alias("level"),
-                          F.col("seq").alias("_from"), F.col("level").alias("_from_level"))
-    rows = marks.unionByName(probes)
-    order = [F.desc("_t"), F.asc("_probe")]
-    is_mark = F.col("_probe") == 0
-    for lv in (0, 1):
-        rows = next_match(rows, WAKE, order, F.when(is_mark & (F.col("level") == lv), F.col("seq")),
-                          f"_next{lv}", slice_order=F.col("_t"), target_rows=target_rows)
-    nxt = F.when(F.col("_from_level") == 0, F.col("_next1")).otherwise(F.col("_next0"))
-    return (rows.where(F.col("_probe") == 1)
-            .select(*WAKE, F.col("_from").alias("seq"), nxt.alias("to"))
-            .where(F.col("to").isNotNull()))
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the cluster's checkpoint folder."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def _follow(jump: DataFrame, seeds: DataFrame, cap: int) -> DataFrame:
-    """Positions 0..cap-1 of each seed's orbit under ``jump``, by pointer doubling.
-
-    ``jump`` maps (wake, seq) to the next seq. Jumps of 2, 4, 8 ... steps are
-    composed by joins on (wake, seq), and the visited set doubles each round,
-    so ``cap`` positions take about 2 * log2(cap) joins whatever the size of
-    the wake cycle. Every round is checkpointed: each one reads the previous
-    result twice, so without it the plan would double in size per round.
-    """
-    jumps, span = [_materialize(jump)], 1
-    while span * 2 < cap:
-        j = jumps[-1]
-        twice = (j.join(j.select(*WAKE, F.col("seq").alias("to"), F.col("to").alias("_to2")), WAKE + ["to"])
-                 .select(*WAKE, "seq", F.col("_to2").alias("to")))
-        jumps.append(_materialize(twice))
-        span *= 2
-    visited = _materialize(seeds.select(*WAKE, F.lit(0).alias("k"), "seq"))
-    span = 1
-    for j in jumps:
-        step = (visited.join(j, WAKE + ["seq"])
-                .select(*WAKE, (F.col("k") + F.lit(span)).alias("k"), F.col("to").alias("seq"))
-                .where(F.col("k") < cap))
-        visited = _materialize(visited.unionByName(step))
-        span *= 2
-    return visited
-
-
-def _fold_large(edges: DataFrame, min_gap_ms: int, cap: int, target_rows: int) -> DataFrame:
-    """The same acceptance for wake cycles too large to hold as one array."""
-    distinct = distinct_edges(edges).select(*WAKE, "seq", "t_ms", "level")
-    seeds = distinct.groupBy(*WAKE).agg(F.min("seq").alias("seq"))
-    visited = _follow(_next_acceptable(distinct, min_gap_ms, target_rows), seeds, cap)
-    accepted_rows = visited.join(distinct, WAKE + ["seq"])
-    per_wake = accepted_rows.groupBy(*WAKE).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("k", "seq", "t_ms", "level"))),
-                    lambda e: F.struct(e.getField("seq").alias("src_seq"), e.getField("t_ms").alias("t_ms"),
-                                       e.getField("level").alias("level"))).alias("accepted"))
-    last_t = per_wake.select(*WAKE, F.element_at("accepted", -1).getField("t_ms").alias("_last_t"))
-    counts = (distinct.join(last_t, WAKE)
-              .groupBy(*WAKE).agg(F.count(F.lit(1)).alias("raw_edges"),
-                                  F.count_if(F.col("t_ms") > F.col("_last_t")).alias("edges_after")))
-    return per_wake.join(counts, WAKE).select(*WAKE, "raw_edges", "accepted", "edges_after")
-
-
-def wake_cycles(edges: DataFrame, min_gap_ms: int = MIN_GAP_MS, cap: int = CAP,
-                fold_limit: int = FOLD_LIMIT, target_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
-    """One row per wake cycle: its accepted events and raw-edge counts.
-
-    Columns: mac, wake_id, raw_edges (distinct edges), accepted (array of
-    ``struct<src_seq, t_ms, level>`` in acceptance order, at most ``cap``)
-    and edges_after (raw edges later than the last accepted one). Wake
-    cycles with at most ``fold_limit`` raw edges are folded as one array;
-    larger ones take the pointer-following path, which never gathers a
-    wake cycle in one task. Both give the same answer.
-    """
-    sizes = edges.groupBy(*WAKE).agg(F.count(F.lit(1)).alias("_n"))
-    large = sizes.where(F.col("_n") > F.lit(fold_limit)).select(*WAKE)
-    if large.isEmpty():
-        return _fold_small(edges, min_gap_ms, cap)
-    small_part = _fold_small(edges.join(large, WAKE, "left_anti"), min_gap_ms, cap)
-    large_part = _fold_large(edges.join(large, WAKE, "left_semi"), min_gap_ms, cap, target_rows)
-    return small_part.unionByName(large_part)
+    # Edges up to the last accepted one: those before its span, and those of its span up to its time.
+    edges_upto = F.expr("""
+        aggregate(filter(raw, e -> e.t_ms <= element_at(accepted, -1).t_ms), named_struct('before', -1L, 'n', 0L),
+                  (acc, e) -> named_struct('before', e.before, 'n', e.n + IF(e.before = acc.before, acc.n, 0L)),
+                  acc -> acc.before + acc.n)
+    """)
+    return (_acceptable(_spans(edges, min_gap_ms), cap).withColumn("accepted", fold)
+            .select(*WAKE, "raw_edges", "accepted", (F.col("raw_edges") - edges_upto).alias("edges_after")))
 
 
 def _with_gaps(accepted: str = "accepted"):

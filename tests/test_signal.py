@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from itertools import accumulate
 
 from conftest import assert_same_rows, rows_of, tables_dir
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -88,21 +91,44 @@ def test_replay_offsets_are_seconds_between_elements(spark):
     assert doc.received_at == t0 and doc.n_events == 2
 
 
-def test_large_wake_path_equals_fold(spark):
-    edges = read_edges(spark, tables_dir("odd"))
-    cols = ["mac", "wake_id", "raw_edges", F.to_json("accepted").alias("accepted"), "edges_after"]
-    folded = rows_of(sig.wake_cycles(edges).select(*cols))
-    followed = rows_of(sig.wake_cycles(edges, fold_limit=5, target_rows=7).select(*cols))
-    assert_same_rows(followed, folded)
-
-
-def test_large_wake_path_on_hand_cases(spark):
-    edges = _edges(spark, [(0, 1), (500, 0), (700, 1), (900, 1), (2600, 1), (2800, 0)])
-    out = sig.wake_cycles(edges, fold_limit=1, target_rows=2).first()
-    assert [(e.src_seq, e.t_ms) for e in out.accepted] == [(0, 0), (1, 500), (3, 900), (5, 2800)]
-    capped = _edges(spark, [(0, 0)] + [(1000 * i, i % 2) for i in range(1, 26)])
-    out = sig.wake_cycles(capped, fold_limit=1, target_rows=3).first()
-    assert len(out.accepted) == 20 and out.accepted[-1].t_ms == 19000 and out.edges_after == 6
+def _accept(rows, min_gap_ms, cap):
+    """The firmware's rule, edge by edge, and the edges later than the last accepted one."""
+    out = []
+    for seq, (t, level) in enumerate(rows):
+        if not out or (len(out) < cap and t - out[-1][1] >= min_gap_ms and level != out[-1][2]):
+            out.append((seq, t, level))
+    return out, sum(t > out[-1][1] for t, _ in rows)
+
+
+# Made-up wake cycles: bursts, long rests and several edges within a millisecond.
+steps = st.lists(st.tuples(st.sampled_from([0, 0, 1, 2, 3, 5, 9, 10, 11, 25, 100]), st.integers(0, 1)), min_size=1, max_size=80)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(steps, min_size=1, max_size=30), st.integers(1, 12), st.integers(1, 6))
+def test_wake_cycles_equal_the_rule_applied_edge_by_edge(spark, cycles, min_gap_ms, cap):
+    cycles = [list(zip(accumulate(gap for gap, _ in c), [level for _, level in c])) for c in cycles]
+    rows = [("A", wake, seq, t, level) for wake, c in enumerate(cycles) for seq, (t, level) in enumerate(c)]
+    got = sig.wake_cycles(spark.createDataFrame(rows + rows[::3], schemas.EDGES), min_gap_ms, cap).collect()
+    assert len(got) == len(cycles)
+    for r in got:
+        accepted, after = _accept(cycles[r.wake_id], min_gap_ms, cap)
+        assert [tuple(e) for e in r.accepted] == accepted
+        assert (r.raw_edges, r.edges_after) == (len(cycles[r.wake_id]), after)
+
+
+def test_a_huge_wake_cycle_is_never_gathered(spark):
+    # A contact that rests for long, then bounces three times a millisecond without end.
+    edges = spark.range(600_000).select(
+        F.lit("A").alias("mac"), F.lit(1).cast("long").alias("wake_id"), F.col("id").alias("seq"),
+        F.when(F.col("id") < 300_000, F.col("id") * 7).otherwise(2_100_000 + F.floor((F.col("id") - 300_000) / 3)).alias("t_ms"),
+        F.when(F.col("id") < 300_000, 0).otherwise(F.col("id") % 2).cast("int").alias("level"))
+    kept = sig._acceptable(sig._spans(edges, 400), 20).select("raw_edges", F.size("raw").alias("n")).first()
+    assert kept.raw_edges == 600_000 and kept.n <= 3 * 20 * 3 * 800
+    got = sig.wake_cycles(edges).first()
+    rows = [(i * 7, 0) if i < 300_000 else (2_100_000 + (i - 300_000) // 3, i % 2) for i in range(600_000)]
+    accepted, after = _accept(rows, 400, 20)
+    assert [tuple(e) for e in got.accepted] == accepted and got.edges_after == after and len(accepted) == 20
 
 
 def test_sent_wake_cycles_have_nothing_left_to_send(spark):
