@@ -19,7 +19,7 @@ from dwell import schemas
 from dwell.plans.ingest import STORED_COLUMNS, IngestTables
 from dwell.session import new_output_dir
 from dwell.sources.tables import read_detections, read_edges, read_uploads
-from dwell.streaming import alerts, debounce, live, sinks
+from dwell.streaming import alerts, dashboard, debounce, live, sinks
 from dwell.streaming.ingest import start_ingest
 from dwell.streaming.sources import in_ranges, land_end_marker, read_stream, with_end_flag
 
@@ -73,6 +73,15 @@ def stream_ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(tables.detections).select(*STORED_COLUMNS)
 
 
+def live_dashboard_job(spark: SparkSession, tables_dir: str, days: int = dashboard.DAYS) -> DataFrame:
+    """One readable card per device for the ``days`` days up to the newest upload, kept current as uploads land."""
+    root = new_output_dir(spark, "live_dashboard")
+    replay(read_uploads(spark, tables_dir), "batch_id", f"{root}/landing", lambda: dashboard.start_dashboard(
+        spark, read_stream(spark, f"{root}/landing", schemas.UPLOADS), IngestTables(f"{root}/tables"),
+        f"{root}/dashboard", f"{root}/checkpoint", days))
+    return dashboard.read_dashboard(spark, f"{root}/dashboard")
+
+
 def live_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest state and battery per device, upserted into a keyed table as readings stream."""
     root = new_output_dir(spark, "live_status")

@@ -8,6 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from dwell.plans.ingest import IngestTables, run_ingest
 
 
+def load_name(epoch_id: int) -> str:
+    """The load that a micro-batch is stored as."""
+    return f"batch-{epoch_id:012d}"
+
+
 def start_ingest(spark: SparkSession, uploads: DataFrame, tables: IngestTables, checkpoint: str,
                  **trigger) -> StreamingQuery:
     """Run batch ingest on every micro-batch of an upload stream.
@@ -18,7 +23,7 @@ def start_ingest(spark: SparkSession, uploads: DataFrame, tables: IngestTables,
     a batch replayed after a failure rewrites exactly its own output.
     """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        run_ingest(spark, batch, tables, load_id=f"batch-{epoch_id:012d}")
+        run_ingest(spark, batch, tables, load_id=load_name(epoch_id))
 
     return (uploads.writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint)
