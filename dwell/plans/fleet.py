@@ -102,12 +102,9 @@ def out_of_order_detections_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def detection_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings breaking the device contract, written to a quarantine table."""
-    det = read_detections(spark, tables_dir)
-    flagged = quality.anomalies(det)
     path = f"{new_output_dir(spark, 'detection_anomalies')}/quarantine"
-    flagged.join(det, "id", "left_semi").write.mode("overwrite").parquet(f"{path}/readings")
-    flagged.write.mode("overwrite").parquet(f"{path}/reasons")
-    return spark.read.parquet(f"{path}/reasons")
+    quality.flagged_readings(read_detections(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return quality.anomalies(spark.read.parquet(path))
 
 
 def state_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,17 +5,26 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import tables_dir
+from conftest import rows_of, tables_dir
 from pyspark.sql import functions as F
 
 from dwell import schemas
 from dwell.operators import battery, configs, fleet
 from dwell.operators.report import latest_battery
+from dwell.plans.fleet import detection_anomalies_job
 from dwell.sources.tables import read_configs, read_detections
 
 START, END = "2026-12-01 00:00:00", "2026-12-31 23:59:59"
 
 
+def test_quarantine_holds_whole_readings(spark):
+    det = read_detections(spark, tables_dir("odd"))
+    reasons = detection_anomalies_job(spark, tables_dir("odd"))
+    held = spark.read.parquet(*reasons.inputFiles()).drop("reasons")
+    assert rows_of(held) == rows_of(det.join(reasons, "id", "left_semi").select(*held.columns)) != []
+    assert set(held.columns) == set(det.columns)
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_maintenance_list_combines_its_checks(spark, scale):
     det, conf = read_detections(spark, tables_dir(scale)), read_configs(spark, tables_dir(scale))

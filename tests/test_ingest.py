@@ -212,6 +212,16 @@ def test_a_huge_offset_stops_only_its_own_upload(spark):
         ("stored", None), ("stored", None), ("rejected", "bad_offset"), ("rejected", "after_error"), ("stored", None)]
 
 
+def test_every_date_of_the_calendar_can_be_stored(spark):
+    # Made-up uploads: one event in the last second of the year 9999, one a second later.
+    received = dt.datetime(2026, 10, 1, 0, 0, 0, 900_000)
+    left = int((dt.datetime(9999, 12, 31, 23, 59, 59) - received.replace(microsecond=0)).total_seconds())
+    rows = [(i, received, json.dumps({"eventos": [_el(segundosExtra=left + i)]})) for i in (0, 1)]
+    got = ing.ingest(spark.createDataFrame(rows, "batch_id long, received_at timestamp_ntz, body string"))
+    assert [(r.outcome, str(r.created_at)) for r in got.orderBy("batch_id").collect()] == [
+        ("stored", "9999-12-31 23:59:59"), ("rejected", "None")]
+
+
 def test_a_rerun_replaces_dates_and_rejects_that_are_gone(spark, tmp_path):
     # Bodies made up for this test: the second reading breaks the contract and is then corrected away.
     good = '{"mac": "AA:BB:CC:DD:EE:01", "bateria": 80, "estatus": true, "tiempoEncendido": 7, "segundosExtra": 0}'
