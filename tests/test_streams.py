@@ -71,6 +71,28 @@ def test_a_copy_behind_the_watermark_does_not_start_an_expired_wake_cycle_anew(s
     assert spark.read.parquet(f"{root}/late").agg(F.sum("dropped_late")).first()[0] == 1
 
 
+def test_wake_cycles_with_neighbouring_ids_share_state_and_expire_one_by_one(spark):
+    root = new_output_dir(spark, "test_debounce_blocks")
+    schema = StructType([*schemas.EDGES.fields, StructField("at", TimestampType())])
+    noon = dt.datetime(2026, 12, 5, 12)
+
+    def run(*edges):
+        rows = [("A", wake_id, seq, 1000 * seq, seq % 2, noon + dt.timedelta(minutes=minute)) for wake_id, seq, minute in edges]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+        stream = read_stream(spark, f"{root}/landing", schema).withColumnRenamed("at", "event_ts").withWatermark("event_ts", "10 minutes")
+        with streams.state_partitions(spark, 2):
+            query = start_log(live_debounce(stream, idle_ms=3_600_000), f"{root}/out", f"{root}/checkpoint")
+            query.awaitTermination()
+        return query.lastProgress.stateOperators[0].numRowsTotal
+
+    assert run(*[(wake_id, 0, 0) for wake_id in range(1, 500)]) == 1
+    run((7, 1, 50))
+    run((2000, 0, 100))  # all but wake cycle 7 have expired
+    run((7, 0, 101), (7, 2, 101), (8, 0, 101))  # 7 goes on after its seq 1, 8 starts anew
+    got = [(r.wake_id, r.seq, r.src_seq) for r in spark.read.parquet(f"{root}/out").where("wake_id in (7, 8)").collect()]
+    assert sorted(got) == [(7, 0, 0), (7, 1, 1), (7, 2, 2), (8, 0, 0), (8, 0, 0)]
+
+
 def test_late_rows_of_all_runs_are_counted(spark):
     root = new_output_dir(spark, "test_late_rows")
     t0 = dt.datetime(2026, 12, 5)
