@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwell.functions.labels import battery_band
 from dwell.functions.time import duration_s, epoch_seconds
-from dwell.operators.ordered import DEFAULT_SLICE_ROWS, assign_slices, previous_value, running_before
+from dwell.operators.ordered import DEFAULT_SLICE_ROWS, SLICE, assign_slices, previous_value, running_before
 
 JUMP = 30
 # From 2000 on, further days lead beyond the year 9999 for certain; the exact end is checked on the date.
@@ -63,6 +63,28 @@ def drain_forecast(detections: DataFrame, start: str, end: str,
     return fit.select("mac", "readings", "intercept", "slope_per_day", storable.alias("empty_at"))
 
 
+def _runs_without_swap(rows: DataFrame) -> DataFrame:
+    """Readings of each slice summed up per run in which no battery was swapped.
+
+    ``created_at`` and ``id`` are those of the run's first reading, ``first``
+    and ``last`` its first and last battery level. All sums are plain numbers,
+    so that the readings are sorted once and then held in memory no more.
+    """
+    inner = Window.partitionBy("mac", SLICE).orderBy("created_at", "id")
+    rise = F.col("battery") - F.lag("battery").over(inner)
+    rows = rows.withColumn("_rise", rise).withColumn("_starts", F.col("_rise").isNull() | (F.col("_rise") >= JUMP))
+    rows = rows.withColumn("_run", F.count_if("_starts").over(inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    of_first = {c: F.max(F.when(F.col("_starts"), F.col(c))) for c in ("created_at", "id", "battery")}
+    runs = rows.groupBy("mac", SLICE, "_run").agg(
+        of_first["created_at"].alias("_at"), of_first["id"].alias("id"), of_first["battery"].alias("first"),
+        F.sum(F.when(~F.col("_starts"), F.col("_rise"))).alias("_change"),
+        F.max("created_at").alias("ended_at"), F.count(F.lit(1)).alias("events"))
+    last = (F.col("first") + F.coalesce("_change", F.lit(0))).cast("int")
+    # Dealt out anew, the few runs are computed once for all steps that read them.
+    return runs.select("mac", SLICE, "id", F.col("_at").alias("created_at"), "first", last.alias("last"), "ended_at",
+                       "events").repartition(SLICE, "mac")
+
+
 def battery_use(detections: DataFrame, capacity_mah: float = 3000.0, active_ma: float = 80.0, standby_ma: float = 0.1,
                 wake_s: int = 7, target_rows: int = DEFAULT_SLICE_ROWS) -> DataFrame:
     """Per device and battery charge, the charge used against what the door's activity explains.
@@ -71,17 +93,18 @@ def battery_use(detections: DataFrame, capacity_mah: float = 3000.0, active_ma:
     swap. ``ratio`` above 1 means that the battery drained faster than its
     wakes and standby time account for; it is null for a charge of one moment.
     """
-    rows = valid_battery(detections).select("id", "mac", "created_at", "battery")
+    rows = assign_slices(valid_battery(detections).select("id", "mac", "created_at", "battery"), ["mac"],
+                         epoch_seconds("created_at"), target_rows)
+    runs = _runs_without_swap(rows)
     place, order = epoch_seconds("created_at"), [F.col("created_at"), F.col("id")]
-    rows = assign_slices(rows, ["mac"], place, target_rows)
-    rows = previous_value(rows, ["mac"], order, F.col("battery"), "_before", place, target_rows)
-    begins = F.col("_before").isNull() | (F.col("battery") - F.col("_before") >= JUMP)
-    rows = rows.withColumn("_begin", F.when(begins, F.struct("created_at", "id")))
-    rows = running_before(rows, ["mac"], order, F.col("_begin"), "max", "_earlier", place, target_rows)
+    runs = previous_value(runs, ["mac"], order, F.col("last"), "_before", place, target_rows)
+    begins = F.col("_before").isNull() | (F.col("first") - F.col("_before") >= JUMP)
+    runs = runs.withColumn("_begin", F.when(begins, F.struct("created_at", "id")))
+    runs = running_before(runs, ["mac"], order, F.col("_begin"), "max", "_earlier", place, target_rows)
     at = F.struct("created_at", "id")
-    charges = rows.groupBy("mac", F.coalesce("_begin", "_earlier").alias("_charge")).agg(
-        F.max("created_at").alias("ended_at"), F.count(F.lit(1)).alias("events"),
-        (F.min_by("battery", at) - F.max_by("battery", at)).alias("used_percent"))
+    charges = runs.groupBy("mac", F.coalesce("_begin", "_earlier").alias("_charge")).agg(
+        F.max("ended_at").alias("ended_at"), F.sum("events").alias("events"),
+        (F.min_by("first", at) - F.max_by("last", at)).alias("used_percent"))
     elapsed = duration_s("_charge.created_at", "ended_at")
     active = F.least(F.lit(wake_s) * F.col("events"), elapsed)
     measured = F.lit(capacity_mah) * F.col("used_percent") / 100

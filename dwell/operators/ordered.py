@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 # Rows per slice of a hot key: large enough that ordinary devices never split,
 # small enough that one slice sorts comfortably inside one task.
-DEFAULT_SLICE_ROWS = 2_000_000
+DEFAULT_SLICE_ROWS = 250_000
 
 SLICE = "_slice"
 
