@@ -32,8 +32,8 @@ from dwell.streaming.sources import drop_end_marker, event_time
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 INTERVAL_SCHEMA = "id bigint, mac string, opened_at timestamp_ntz, closed_at timestamp_ntz, duration_s bigint"
-PAIR_STATE = ("buf_id array<bigint>, buf_us array<bigint>, buf_state array<int>, "
-              "open_id array<bigint>, open_us array<bigint>")
+PAIR_STATE = "open_us binary, open_id binary, close_us binary"
+OUTPUT_ROWS = 20_000
 
 
 def live_status(stream: DataFrame) -> DataFrame:
@@ -48,51 +48,39 @@ def live_status(stream: DataFrame) -> DataFrame:
 
 
 def _pair_device(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Buffer a device's readings; pair those the watermark has passed, in order."""
-    if state.exists:
-        buf_id, buf_us, buf_state, open_id, open_us = state.get
-        buf = pd.DataFrame({"id": list(buf_id), "us": list(buf_us), "state": list(buf_state)})
-        pending_id, pending_us = list(open_id), list(open_us)
-    else:
-        buf = pd.DataFrame({"id": [], "us": [], "state": []})
-        pending_id, pending_us = [], []
-    fresh = [b[["id", "ts_us", "state"]].rename(columns={"ts_us": "us"}) for b in batches]
-    frames = [f for f in [buf] + fresh if len(f)]
-    buf = pd.concat(frames, ignore_index=True) if frames else buf
-    buf = buf[buf["state"].isin([0, 1])]
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    ready = buf[buf["us"] <= watermark_us]
-    waiting = buf[buf["us"] > watermark_us]
-    out_id, out_open, out_close = [], [], []
-    if len(ready):
-        # Event-time order; at equal times closings first, so they do not
-        # close an opening of the same second.
-        ready = ready.assign(is_open=(ready["state"] == 1).astype("int8")).sort_values(["us", "is_open", "id"])
-        for rid, us, st in zip(ready["id"].to_numpy(), ready["us"].to_numpy(), ready["state"].to_numpy()):
-            if st == 1:
-                pending_id.append(int(rid))
-                pending_us.append(int(us))
-            elif pending_id:
-                out_id.extend(pending_id)
-                out_open.extend(pending_us)
-                out_close.extend([int(us)] * len(pending_id))
-                pending_id, pending_us = [], []
-    if len(waiting) or pending_id:
-        state.update((waiting["id"].astype("int64").tolist(), waiting["us"].astype("int64").tolist(),
-                      waiting["state"].astype("int32").tolist(), pending_id, pending_us))
+    """Hold a device's openings until the watermark has passed the closing that follows them.
+
+    Times and ids are kept as packed 64-bit integers: a busy device can have
+    millions of readings within the lateness allowance.
+    """
+    open_us, open_id, close_us = ([np.frombuffer(packed, "int64")] for packed in (state.get if state.exists else (b"", b"", b"")))
+    for batch in filter(len, batches):  # a timer passes an empty one
+        opens, closes = batch[batch["state"] == 1], batch[batch["state"] == 0]
+        open_us.append(opens["ts_us"].to_numpy("int64"))
+        open_id.append(opens["id"].to_numpy("int64"))
+        close_us.append(closes["ts_us"].unique().astype("int64"))
+    open_us, open_id, close_us = np.concatenate(open_us), np.concatenate(open_id), np.unique(np.concatenate(close_us))
+    watermark_ms = state.getCurrentWatermarkMs()
+    settled, waiting = np.split(close_us, [np.searchsorted(close_us, watermark_ms * 1000, "right")])
+    # The first closing strictly later; one of the same second does not close an opening.
+    closing = np.searchsorted(settled, open_us, "right")
+    paired = closing < len(settled)
+    if len(waiting) or not paired.all():
+        state.update((open_us[~paired].tobytes(), open_id[~paired].tobytes(), waiting.tobytes()))
         if len(waiting):
-            state.setTimeoutTimestamp(max(int(waiting["us"].min()) // 1000, watermark_us // 1000 + 1))
-    else:
+            state.setTimeoutTimestamp(max(int(waiting[0]) // 1000, watermark_ms + 1))
+    elif state.exists:
         state.remove()
-    if out_id:
-        opened = pd.to_datetime(np.array(out_open, dtype="int64"), unit="us")
-        closed = pd.to_datetime(np.array(out_close, dtype="int64"), unit="us")
+    open_us, open_id, closing = open_us[paired], open_id[paired], closing[paired]
+    for low in range(0, len(open_us), OUTPUT_ROWS):
+        part = slice(low, low + OUTPUT_ROWS)
+        opened, closed = open_us[part], settled[closing[part]]
         yield pd.DataFrame({
-            "id": np.array(out_id, dtype="int64"),
+            "id": open_id[part],
             "mac": key[0],
-            "opened_at": opened,
-            "closed_at": closed,
-            "duration_s": (np.array(out_close, dtype="int64") - np.array(out_open, dtype="int64")) // 1_000_000,
+            "opened_at": pd.to_datetime(opened, unit="us"),
+            "closed_at": pd.to_datetime(closed, unit="us"),
+            "duration_s": (closed - opened) // 1_000_000,
         })
 
 
