@@ -13,8 +13,9 @@ a reading at that time, although late readings are still accepted.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -34,59 +35,56 @@ LIMIT_S = 1800
 DELAY_DAYS = 14
 KEYS = ["mac", "opened_at"]
 ALERTS = "mac string, opened_at timestamp_ntz, alert_at timestamp_ntz, active boolean"
-STATE = "times array<bigint>, opens array<boolean>, since array<bigint>, raised array<bigint>"
+STATE = "readings binary, since array<bigint>, raised array<bigint>"
+NEVER = 2**62
 
 
-def openings(since: int | None, readings: Iterable[tuple[int, bool]]) -> Iterator[tuple[int, int | None]]:
-    """Openings as (first open reading, closing or None), from sorted readings after an opening at ``since``.
+def openings(since: int | None, readings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Times of first open readings and of their closings or ``NEVER``, from readings after an opening at ``since``.
 
-    At equal times closings sort first, so a closing never ends an opening of its own instant.
+    A reading is twice its time, plus one if the door is open. At equal times
+    closings sort first, so a closing never ends an opening of its own instant.
     """
-    for at, is_open in readings:
-        if is_open and since is None:
-            since = at
-        elif not is_open and since is not None:
-            yield since, at
-            since = None
+    at, is_open = readings >> 1, (readings & 1).astype(bool)
+    was_open = np.concatenate(([since is not None], is_open))[:-1]
+    opened, closed = at[is_open & ~was_open], at[~is_open & was_open]
     if since is not None:
-        yield since, None
+        opened = np.concatenate(([since], opened))
+    return opened, np.concatenate((closed, np.full(len(opened) - len(closed), NEVER)))
 
 
 def _watch(limit_us: int, delay_us: int):
     def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        times, opens, since, raised = state.get if state.exists else ([], [], [], [])
-        readings, raised = set(zip(map(int, times), map(bool, opens))), set(map(int, raised))
-        since = int(since[0]) if len(since) else None
+        packed, since, raised = state.get if state.exists else (b"", [], [])
+        readings, since = [np.frombuffer(packed, "int64")], int(since[0]) if len(since) else None
         watermark = state.getCurrentWatermarkMs() * 1000
         clock = watermark + delay_us
         for batch in filter(len, batches):  # a timer passes an empty one
             clock = max(clock, int(batch["ts_us"].max()))
             known = batch[batch["state"].isin([0, 1])]
-            readings.update(zip(known["ts_us"].tolist(), (known["state"] == 1).tolist()))
-        readings = sorted(readings)
-        found = list(openings(since, readings))
-        due = {opened: closed for opened, closed in found
-               if opened + limit_us <= clock and (closed is None or closed - opened > limit_us)}
-        changes = [(opened, True) for opened in due.keys() - raised] + [(opened, False) for opened in raised - due.keys()]
+            readings.append(np.unique(known["ts_us"].to_numpy("int64") * 2 + (known["state"] == 1).to_numpy()))
+        readings = np.unique(np.concatenate(readings))
+        opened, closed = openings(since, readings)
+        is_due = (opened + limit_us <= clock) & (closed - opened > limit_us)
+        due = opened[is_due]
+        changes = [(at, True) for at in np.setdiff1d(due, raised).tolist()] + [(at, False) for at in np.setdiff1d(raised, due).tolist()]
 
         # Readings up to the watermark are settled: only whether they leave the door open still matters.
-        settled = [r for r in readings if r[0] <= watermark]
-        if settled:
-            *_, (opened, closed) = [(None, 0), *openings(since, settled)]
-            since = opened if closed is None else None
-        waiting = readings[len(settled):]
-        raised = [opened for opened, closed in due.items() if closed is None or closed > watermark]
-        if waiting or raised or since is not None:
-            state.update(([at for at, _ in waiting], [is_open for _, is_open in waiting], [] if since is None else [since], raised))
-            if found and found[-1][1] is None and found[-1][0] not in due:
-                alert_ms = (found[-1][0] + limit_us - delay_us) // 1000
+        settled, waiting = np.split(readings, [np.searchsorted(readings, watermark * 2 + 1, "right")])
+        before, ends = openings(since, settled)
+        since = [int(before[-1])] if len(ends) and ends[-1] == NEVER else []
+        raised = opened[is_due & (closed > watermark)].tolist()
+        if len(waiting) or raised or since:
+            state.update((waiting.tobytes(), since, raised))
+            if len(opened) and closed[-1] == NEVER and not is_due[-1]:
+                alert_ms = (int(opened[-1]) + limit_us - delay_us) // 1000
                 state.setTimeoutTimestamp(max(alert_ms - 1, watermark // 1000 + 1))
         elif state.exists:
             state.remove()
         if changes:
-            opened = pd.Series([opened for opened, _ in changes], dtype="int64")
-            yield pd.DataFrame({"mac": key[0], "opened_at": pd.to_datetime(opened, unit="us"),
-                                "alert_at": pd.to_datetime(opened + limit_us, unit="us"), "active": [active for _, active in changes]})
+            at = pd.Series([at for at, _ in changes], dtype="int64")
+            yield pd.DataFrame({"mac": key[0], "opened_at": pd.to_datetime(at, unit="us"),
+                                "alert_at": pd.to_datetime(at + limit_us, unit="us"), "active": [active for _, active in changes]})
     return step
 
 

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from dwell.streaming import live
+from dwell.streaming import alerts, live
 
 READINGS, BATCH = 200_000, 10_000
 
@@ -34,7 +34,7 @@ def batches():
         yield pd.DataFrame({"id": n, "ts_us": 1_790_000_000_000_000 + n * 1_000_000, "state": n % 2})
 
 
-@pytest.mark.parametrize("step", [live._pair_device], ids=["pairing"])
+@pytest.mark.parametrize("step", [live._pair_device, alerts._watch(1_800_000_000, 14 * 86_400_000_000)], ids=["pairing", "alerts"])
 def test_held_readings_take_few_bytes_each(step):
     state = State()
     tracemalloc.start()
