@@ -24,6 +24,7 @@ from dwell.streaming.ingest import start_ingest
 from dwell.streaming.sources import in_ranges, land_end_marker, read_stream, with_end_flag
 
 LANDINGS = 3
+STATE_ROWS = 2_000_000  # of the replayed table for each state partition
 DELAY = "6 days"
 
 
@@ -46,9 +47,12 @@ def state_partitions(spark: SparkSession, partitions: int | None = None):
 
 
 def replay(table: DataFrame, order_col: str, folder: str, start: Callable[[], StreamingQuery], end_marker: bool = False) -> None:
-    """Land ``table`` in ``folder`` part by part, each followed by a run of the query that ``start`` starts."""
+    """Land ``table`` in ``folder`` part by part, each followed by a run of the query that ``start`` starts.
+
+    A Python worker can hold the state of a whole partition at once, so large tables get more state partitions.
+    """
     spark = table.sparkSession
-    with state_partitions(spark):
+    with state_partitions(spark, max(spark.sparkContext.defaultParallelism, table.count() // STATE_ROWS)):
         for part in in_ranges(table, order_col, LANDINGS):
             part.write.mode("append").parquet(folder)
             start().awaitTermination()

@@ -110,6 +110,20 @@ def test_late_rows_of_all_runs_are_counted(spark):
     assert [(r.id, r.duration_s) for r in spark.read.parquet(f"{root}/intervals").collect()] == [(0, 30 * 86400)]
 
 
+def test_large_tables_get_more_state_partitions(spark, monkeypatch):
+    monkeypatch.setattr(streams, "STATE_ROWS", 5)
+    root, t0 = new_output_dir(spark, "test_state_partitions"), dt.datetime(2026, 12, 5)
+    table = spark.createDataFrame([(i, t0, t0, f"D{i}", 1, 50, 7) for i in range(45)], schemas.DETECTIONS)
+    runs = []
+
+    def start():
+        runs.append(start_log(live_intervals(read_stream(spark, f"{root}/landing", with_end_flag(schemas.DETECTIONS))), f"{root}/out", f"{root}/checkpoint"))
+        return runs[-1]
+
+    streams.replay(table, "id", f"{root}/landing", start)
+    assert {q.lastProgress.stateOperators[0].numShufflePartitions for q in runs} == {9}
+
+
 def test_stream_sessions_equal_batch(spark):
     d = tables_dir("sf0.001")
     got = rows_of(streams.stream_sessions_job(spark, d))
